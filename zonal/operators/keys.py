@@ -16,17 +16,12 @@ def asc_key(c: str | Column, nulls_last: bool = True) -> Column:
 
 
 def desc_key(c: str | Column, nulls_last: bool = True) -> Column:
-    """Sort key ordering a numeric or timestamp column descending (NULL last by
-    default).  Timestamps are compared by their microseconds since the epoch."""
+    """Sort key ordering a numeric column descending (NULL last by default)."""
     col = F.col(c) if isinstance(c, str) else c
     flag = col.isNull() if nulls_last else col.isNotNull()
     return F.struct(flag.alias("n"), (-col).alias("v"))
 
 
-def desc_time_key(c: str) -> Column:
-    return desc_key(F.unix_micros(F.col(c)))
-
-
 def one_row_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep, per key, the first row by ``order`` (sort keys from :func:`asc_key` /
     :func:`desc_key`, which together should break every tie).
@@ -44,7 +39,9 @@ def latest_per_key(df: DataFrame, key: Sequence[str], version: str) -> DataFrame
     """Per key, the row with the latest timestamp ``version``; rows equal in key and
     version must be identical copies.  Re-applying it, or applying it to the union of
     extracts in any order, gives the same table."""
-    return one_row_per_key(df, key, [desc_time_key(version)])
+    others = [c for c in df.columns if c not in key]
+    best = df.groupBy(*key).agg(F.max_by(F.struct(*others), F.col(version)).alias("_r"))
+    return best.select(*key, *[F.col("_r")[c].alias(c) for c in others]).select(*df.columns)
 
 
 def history_intervals(df: DataFrame, key: Sequence[str], version: str) -> DataFrame:
