@@ -242,3 +242,24 @@ SELECT facility_id, extracted_at AS valid_from,
        lead(extracted_at) OVER (PARTITION BY facility_id ORDER BY extracted_at) AS valid_to,
        lead(extracted_at) OVER (PARTITION BY facility_id ORDER BY extracted_at) IS NULL AS is_current,
        facility_name, zip_code, latitude, longitude FROM v"""
+
+
+def calls_per_zip_per_capita(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct emergency calls per ZIP and per thousand residents.  A call belongs
+    to a ZIP when its zip text is exactly five digits."""
+    calls = distinct_calls(spark, base_dir).filter(F.col("zip").rlike(r"^[0-9]{5}$")) \
+        .select("call_id", F.col("zip").cast("int").alias("zip"))
+    per = calls.groupBy("zip").agg(F.count_distinct("call_id").alias("calls"))
+    pop = read_table(spark, base_dir, "zip_population").groupBy("zip").agg(F.max("zpop").alias("population")) \
+        .filter(F.col("population").isNotNull() & (F.col("population") != 0))
+    j = per.join(pop, "zip")
+    return j.select("zip", "calls", F.col("population").cast("bigint"),
+                    (F.col("calls") * F.lit(1000.0) / F.col("population")).alias("rate"))
+
+
+CALLS_PER_ZIP_PER_CAPITA_SQL = """WITH c AS (SELECT DISTINCT call_id, CAST(zip AS INTEGER) AS zip FROM incident_calls
+                                  WHERE regexp_full_match(zip, '[0-9]{5}')),
+p AS (SELECT zip, max(zpop) AS population FROM zip_population GROUP BY zip
+      HAVING max(zpop) IS NOT NULL AND max(zpop) <> 0)
+SELECT c.zip, count(DISTINCT call_id) AS calls, p.population, count(DISTINCT call_id) * 1000.0 / p.population AS rate
+FROM c JOIN p ON c.zip = p.zip GROUP BY c.zip, p.population"""

@@ -76,32 +76,21 @@ def active_areas(nodes: DataFrame, e: DataFrame, threshold: int, max_rounds: int
     raise RuntimeError(f"greedy merge did not finish in {max_rounds} rounds")
 
 
-def absorption(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, int]:
-    """(state, pairs, edges, T) of the greedy merge."""
-    T = threshold_value(spark, base_dir)
-    e = zone_edges(spark, base_dir).checkpoint()
-    nodes = zone_pop(spark, base_dir)
-    if T is None:
-        empty = nodes.select("zip", "pop").withColumn("small", F.lit(False)).withColumn("active", F.lit(True))
-        return empty, e.limit(0).select(F.col("src").alias("zip"), F.col("dst").alias("absorbed")), e, T
-    state = active_areas(nodes, e, T)
+def absorb_pairs(nodes: DataFrame, e: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame]:
+    """(state, pairs) of the greedy merge over ``nodes (zip, pop)`` and symmetric
+    ``edges (src, dst)``: pairs are the edges from an active area to a small one."""
+    state = active_areas(nodes, e, threshold)
     act = state.filter("active").select(F.col("zip").alias("src"))
     sm = state.filter("small").select(F.col("zip").alias("dst"))
     pairs = e.join(act, "src", "left_semi").join(sm, "dst", "left_semi") \
         .select(F.col("src").alias("zip"), F.col("dst").alias("absorbed"))
-    return state, pairs, e, T
-
-
-def absorb_small_neighbors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pairs (zip, absorbed): active area and touching small area."""
-    return absorption(spark, base_dir)[1]
+    return state, pairs
 
 
-def absorb_small_neighbors_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Areas ending above the average population, with their neighbour lists.  Each
-    pairing overwrites the area's population with its own plus the absorbed area's,
-    so the last (highest-code) absorbed area decides."""
-    state, pairs, e, T = absorption(spark, base_dir)
+def absorb_report(state: DataFrame, pairs: DataFrame, e: DataFrame, threshold: int) -> DataFrame:
+    """Areas ending above ``threshold`` with their neighbour lists.  Each pairing
+    overwrites the area's population with its own plus the absorbed area's, so the
+    last (highest-code) absorbed area decides."""
     pops = state.select(F.col("zip").alias("absorbed"), F.col("pop").alias("bpop"))
     last = pairs.groupBy("zip").agg(F.max("absorbed").alias("absorbed")).join(pops, "absorbed")
     final = state.join(last, "zip", "left").select(
@@ -110,8 +99,28 @@ def absorb_small_neighbors_report(spark: SparkSession, base_dir: str) -> DataFra
         .otherwise(F.col("pop")).cast("bigint").alias("final"),
     )
     lists = neighbor_lists(e)
-    out = final.join(lists, "zip").filter(F.col("final").isNotNull() & (F.col("final") > F.lit(T)))
-    return out.select("zip", F.col("final").alias("pop"), "neighbors", F.lit(T).cast("bigint").alias("aver"))
+    out = final.join(lists, "zip").filter(F.col("final").isNotNull() & (F.col("final") > F.lit(threshold)))
+    return out.select("zip", F.col("final").alias("pop"), "neighbors", F.lit(threshold).cast("bigint").alias("aver"))
+
+
+def _absorption(spark: SparkSession, base_dir: str):
+    T = threshold_value(spark, base_dir)
+    if T is None:
+        raise ValueError("the population table has no population values")
+    e = zone_edges(spark, base_dir).checkpoint()
+    state, pairs = absorb_pairs(zone_pop(spark, base_dir), e, T)
+    return state, pairs, e, T
+
+
+def absorb_small_neighbors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs (zip, absorbed): an active area and a touching area below average."""
+    return _absorption(spark, base_dir)[1]
+
+
+def absorb_small_neighbors_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Areas ending above the average population, with their neighbour lists."""
+    state, pairs, e, T = _absorption(spark, base_dir)
+    return absorb_report(state, pairs, e, T)
 
 
 def contract_regions(nodes: DataFrame, e: DataFrame, threshold: int, max_rounds: int = 64) -> tuple[DataFrame, int]:
@@ -154,24 +163,34 @@ def contract_regions(nodes: DataFrame, e: DataFrame, threshold: int, max_rounds:
     raise RuntimeError(f"region merge did not finish in {max_rounds} rounds")
 
 
-def regions_of(spark: SparkSession, base_dir: str) -> tuple[DataFrame, int, int]:
-    T = threshold_value(spark, base_dir)
-    nodes = zone_pop(spark, base_dir)
-    e = zone_edges(spark, base_dir)
-    member, rounds = contract_regions(nodes, e, T if T is not None else 0)
+def region_table(nodes: DataFrame, e: DataFrame, threshold: int) -> tuple[DataFrame, int]:
+    """``(zip, region_id, region_pop, members, meets_threshold)`` and the rounds."""
+    member, rounds = contract_regions(nodes, e, threshold)
     pops = nodes.select("zip", F.coalesce(F.col("pop"), F.lit(0)).alias("pop"))
     rp = member.join(pops, "zip").groupBy("rid").agg(F.sum("pop").cast("bigint").alias("region_pop"),
                                                      F.count(F.lit(1)).alias("members"))
     out = member.join(rp, "rid").select(
         "zip", F.col("rid").alias("region_id"), "region_pop", "members",
-        (F.col("region_pop") > F.lit(T if T is not None else 0)).alias("meets_threshold"))
+        (F.col("region_pop") > F.lit(threshold)).alias("meets_threshold"))
+    return out, rounds
+
+
+def regions_of(spark: SparkSession, base_dir: str) -> tuple[DataFrame, int, int]:
+    T = threshold_value(spark, base_dir)
+    if T is None:
+        raise ValueError("the population table has no population values")
+    out, rounds = region_table(zone_pop(spark, base_dir), zone_edges(spark, base_dir), T)
     return out, rounds, T
 
 
 def merge_regions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each area's region, the region's population and whether it passes."""
     return regions_of(spark, base_dir)[0].select("zip", "region_id", "region_pop", "meets_threshold")
 
 
 def region_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per region: members, population, whether it passes."""
     r = regions_of(spark, base_dir)[0]
-    return r.select("region_id", "members", "region_pop", "meets_threshold").distinct()
+    return r.groupBy("region_id").agg(
+        F.count(F.lit(1)).alias("members"), F.first("region_pop").alias("region_pop"),
+        F.first("meets_threshold").alias("meets_threshold"))
