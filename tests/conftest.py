@@ -19,7 +19,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[*]", shuffle_partitions=8, app="zonal-tests")
+    s = build_session("local[*]", shuffle_partitions=8, app="zonal-tests", driver_memory="6g")
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None):
         work = tempfile.mkdtemp(prefix="zonal-test-")

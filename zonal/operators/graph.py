@@ -46,30 +46,29 @@ def connected_components(nodes: DataFrame, edges: DataFrame, key: str = "node",
                          max_rounds: int = 1000) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
-    Each round, a node takes the least label among itself and its neighbours
-    (hooking), then the label of its label (pointer jumping), which shortens chains
-    geometrically instead of one hop per round.  Labels only decrease and stay
-    inside the component, so the fixed point is the component minimum.
+    Every node points at the root of its tree (initially itself).  Each round, every
+    root whose tree touches a tree with a smaller root hooks onto the smallest such
+    root, then pointers are shortened by pointer jumping until every node points at
+    a root again.  Roots only decrease and pointers never form cycles, so when no
+    tree touches a smaller one, each component is one tree rooted at its minimum.
+    Trees merge along whole frontiers at once, so a long path does not cost one
+    round per hop.
     """
     spark = nodes.sparkSession
     _ensure_checkpoint_dir(spark)
     edges = edges.select("src", "dst").checkpoint()
-    labels = nodes.select(F.col(key).alias("v")).distinct().withColumn("l", F.col("v")).checkpoint()
+    parent = nodes.select(F.col(key).alias("v")).distinct().withColumn("p", F.col("v")).checkpoint()
     for _ in range(max_rounds):
-        nb = edges.join(labels, edges["dst"] == labels["v"]).groupBy(F.col("src").alias("v")) \
-            .agg(F.min("l").alias("m"))
-        hooked = labels.join(nb, "v", "left").select("v", F.least("l", F.coalesce("m", "l")).alias("l"))
-        look = hooked.select(F.col("v").alias("lv"), F.col("l").alias("ll"))
-        jumped = hooked.join(look, hooked["l"] == look["lv"], "left") \
-            .select("v", F.least("l", F.coalesce("ll", "l")).alias("l")).checkpoint()
-        changed = jumped.join(labels.select("v", F.col("l").alias("old")), "v") \
-            .filter(F.col("l") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("v").alias(key), F.col("l").alias("component"))
+        ps = parent.select(F.col("v").alias("src"), F.col("p").alias("ps"))
+        pd = parent.select(F.col("v").alias("dst"), F.col("p").alias("pd"))
+        hooks = (edges.join(ps, "src").join(pd, "dst").filter(F.col("ps") < F.col("pd"))
+                 .groupBy(F.col("pd").alias("v")).agg(F.min("ps").alias("m"))).checkpoint()
+        if hooks.isEmpty():
+            return parent.select(F.col("v").alias(key), F.col("p").alias("component"))
+        hooked = parent.join(hooks, "v", "left").select("v", F.least("p", F.coalesce("m", "p")).alias("p"))
+        roots = resolve_roots(hooked.select("v", F.when(F.col("p") != F.col("v"), F.col("p")).alias("p")))
+        parent = roots.select("v", F.col("r").alias("p")).checkpoint()
+    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def resolve_roots(parent: DataFrame, max_rounds: int = 64) -> DataFrame:

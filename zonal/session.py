@@ -11,10 +11,14 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "zonal") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "zonal",
+                  driver_memory: str | None = None) -> SparkSession:
     """A session configured the way the jobs expect: UTC, ANSI, AQE on, no UI."""
+    b = SparkSession.builder
+    if driver_memory:
+        b = b.config("spark.driver.memory", driver_memory)
     return (
-        SparkSession.builder.master(master)
+        b.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
