@@ -39,13 +39,12 @@ def test_shipment_audit_and_warnings(spark):
         shipment_row(dosage_unit="2.5", mme="", drug_code="ABCDE"),
         shipment_row(dosage_unit="2.5", mme="", drug_code="ABCDE"),
     ], RAW42)
-    conformed = conform_columns(raw.withColumn("_row_file", F.lit("f")).withColumn("_row_index", F.lit(0)),
-                                shipments.SHIPMENT_SPEC)
-    a = audit_frame(conformed, shipments.SHIPMENT_SPEC).first()
+    with_ids = raw.withColumn("_row_file", F.lit("f")).withColumn("_row_index", F.lit(0))
+    a = audit_frame(raw, shipments.SHIPMENT_SPEC).first()
     assert (a.rows_read, a.rows_skipped, a.rows_loaded, a.rows_rejected, a.rows_deleted, a.rows_committed) == \
         (3, 0, 3, 0, 0, 3)
     assert (a.values_nulled, a.values_cut) == (1, 3)
-    w = {(r.column, r.kind) for r in load_warnings(conformed).collect()}
+    w = {(r.column, r.kind) for r in load_warnings(with_ids, shipments.SHIPMENT_SPEC).collect()}
     assert w == {("dosage_unit", "nulled"), ("buyer_zip", "cut"), ("drug_code", "cut")}
 
 

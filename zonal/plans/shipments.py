@@ -66,10 +66,20 @@ def bulk_load(spark: SparkSession, raw: DataFrame, target: str) -> dict[str, str
     warnings and audit are computed from the same conformed plan; each output is one
     distributed job with no data passing through the driver.
     """
-    conformed = conform_columns(with_row_ids(raw), SHIPMENT_SPEC)
-    write_typed(conformed.select(*SHIPMENT_COLUMNS), f"{target}/table")
-    write_typed(load_warnings(conformed), f"{target}/warnings")
-    write_typed(audit_frame(conformed, SHIPMENT_SPEC).coalesce(1), f"{target}/audit")
+    write_typed(typed_shipments(raw), f"{target}/table")
+    write_typed(load_warnings(with_row_ids(raw), SHIPMENT_SPEC), f"{target}/warnings")
+    # The audit needs only counts: rows from the written table's metadata, values
+    # from the (small) warnings table, so the input is not scanned a third time.
+    spark = raw.sparkSession
+    n = spark.read.parquet(f"{target}/table").count()
+    w = spark.read.parquet(f"{target}/warnings").agg(
+        F.count_if(F.col("kind") == "nulled").alias("nulled"), F.count_if(F.col("kind") == "cut").alias("cut"))
+    audit = w.select(
+        F.lit(n).cast("bigint").alias("rows_read"), F.lit(0).cast("bigint").alias("rows_skipped"),
+        F.lit(n).cast("bigint").alias("rows_loaded"), F.lit(0).cast("bigint").alias("rows_rejected"),
+        F.lit(0).cast("bigint").alias("rows_deleted"), F.lit(n).cast("bigint").alias("rows_committed"),
+        F.col("nulled").cast("bigint").alias("values_nulled"), F.col("cut").cast("bigint").alias("values_cut"))
+    write_typed(audit.coalesce(1), f"{target}/audit")
     return {k: f"{target}/{k}" for k in ("table", "warnings", "audit")}
 
 
@@ -82,8 +92,7 @@ def shipments_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def shipments_load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of the bulk load: rows read/skipped/loaded/rejected/deleted/committed and
     values nulled or cut."""
-    raw = read_table(spark, base_dir, "shipments")
-    return audit_frame(conform_columns(raw, SHIPMENT_SPEC), SHIPMENT_SPEC)
+    return audit_frame(read_table(spark, base_dir, "shipments"), SHIPMENT_SPEC)
 
 
 def total_dosage_units(spark: SparkSession, base_dir: str) -> DataFrame:

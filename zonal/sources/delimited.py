@@ -102,11 +102,22 @@ def with_row_ids(raw: DataFrame) -> DataFrame:
     )
 
 
-def load_warnings(conformed: DataFrame) -> DataFrame:
-    """One row per nulled or cut value, naming the row, the column and the kind."""
-    return conformed.filter(F.size("issues") > 0).select(
-        "_row_file", "_row_index", F.explode("issues").alias("i")
-    ).select("_row_file", "_row_index", F.col("i.column").alias("column"), F.col("i.kind").alias("kind"))
+def any_issue(spec: LoadSpec) -> Column:
+    """True when some value of the raw row would be nulled or cut (a cheap test that
+    lets the warning array be built only for the few rows that need it)."""
+    cond = F.lit(False)
+    for c in spec.columns:
+        r = F.col(c.name)
+        cond = cond | value_issue(r, typed_value(r, c), c).isNotNull()
+    return cond
+
+
+def load_warnings(raw: DataFrame, spec: LoadSpec) -> DataFrame:
+    """One row per nulled or cut value, naming the row (``_row_file``,
+    ``_row_index``), the column and the kind."""
+    flagged = conform_columns(raw.filter(any_issue(spec)), spec)
+    return flagged.select("_row_file", "_row_index", F.explode("issues").alias("i")).select(
+        "_row_file", "_row_index", F.col("i.column").alias("column"), F.col("i.kind").alias("kind"))
 
 
 def audit_counts(spark: SparkSession, read: int, skipped: int, rejected: int, deleted: int,
@@ -124,17 +135,33 @@ def audit_counts(spark: SparkSession, read: int, skipped: int, rejected: int, de
     return spark.createDataFrame([tuple(int(v) for v in cols.values())], schema)
 
 
-def audit_frame(conformed: DataFrame, spec: LoadSpec, skipped: Column | None = None) -> DataFrame:
-    """The audit as a single aggregate over the conformed rows (one pass, no driver
-    loop).  ``skipped`` marks rows that are headers loaded as data."""
+def issue_counts(raw: DataFrame, spec: LoadSpec) -> DataFrame:
+    """Typed columns plus per-row counts ``_nulled`` and ``_cut`` of value issues,
+    as plain arithmetic (cheaper than building the warning array)."""
+    typed, nulled, cut = [], [], []
+    for c in spec.columns:
+        r = F.col(c.name)
+        t = typed_value(r, c)
+        typed.append(t.alias(c.name))
+        flag = value_issue(r, t, c).isNotNull().cast("int")
+        (cut if c.kind == "text" else nulled).append(flag)
+
+    def total(xs):
+        return sum(xs[1:], xs[0]) if xs else F.lit(0)
+    return raw.select(*typed, total(nulled).alias("_nulled"), total(cut).alias("_cut"))
+
+
+def audit_frame(raw: DataFrame, spec: LoadSpec, skipped: Column | None = None) -> DataFrame:
+    """The audit as a single aggregate over the raw rows (one pass, no driver loop).
+    ``skipped`` marks rows that are headers loaded as data."""
     skipped = skipped if skipped is not None else F.lit(False)
     rejected = required_missing(spec) & ~skipped
-    agg = conformed.agg(
+    agg = issue_counts(raw, spec).agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(skipped).alias("rows_skipped"),
         F.count_if(rejected).alias("rows_rejected"),
-        F.sum(F.size(F.filter("issues", lambda i: i["kind"] == "nulled"))).alias("values_nulled"),
-        F.sum(F.size(F.filter("issues", lambda i: i["kind"] == "cut"))).alias("values_cut"),
+        F.sum("_nulled").alias("values_nulled"),
+        F.sum("_cut").alias("values_cut"),
     )
     return agg.select(
         "rows_read",

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonal.sources.tables import spread
+
 CORRUPT = "_corrupt_record"
 
 
@@ -30,7 +32,7 @@ def parse_documents(docs: DataFrame, xml: str, root: str, schema: str) -> tuple[
     """
     full_schema = f"{schema}, {CORRUPT} STRING"
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "ignoreSurroundingSpaces": "false"}
-    parsed = docs.withColumn("doc", F.from_xml(F.col(xml), full_schema, opts))
+    parsed = spread(docs).withColumn("doc", F.from_xml(F.col(xml), full_schema, opts))
     reason = (
         F.when(F.col(xml).isNull(), F.lit("missing document"))
         .when(~root_is(xml, root), F.lit(f"root element is not {root}"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from zonal.plans.epidemic import checked_reports
 from zonal.plans.facilities import nearest_er_for_calls
 from zonal.plans.shipments import SHIPMENT_COLUMNS, SHIPMENT_SPEC
-from zonal.sources.delimited import conform_columns
+from zonal.sources.delimited import conform_columns, load_warnings
 from zonal.streaming.common import (
     batch_writer, file_stream, latest_versions, read_batches, run_until_caught_up,
 )
@@ -36,18 +36,15 @@ def ingest_shipments(spark: SparkSession, directory: str, file_glob: str, target
     raw = file_stream(spark, directory, _schema(spark, directory, file_glob), file_glob, max_files_per_trigger)
     rows = raw.select("*", F.col("_metadata.file_path").alias("_row_file"),
                       F.col("_metadata.row_index").alias("_row_index"))
-    conformed = conform_columns(rows, SHIPMENT_SPEC)
 
     def write(df: DataFrame, batch_id: int) -> None:
         df.persist()
-        df.select(*SHIPMENT_COLUMNS).write.mode("overwrite").parquet(f"{target}/table/batch_id={batch_id}")
-        (df.filter(F.size("issues") > 0)
-         .select("_row_file", "_row_index", F.explode("issues").alias("i"))
-         .select("_row_file", "_row_index", "i.column", "i.kind")
-         .write.mode("overwrite").parquet(f"{target}/warnings/batch_id={batch_id}"))
+        conform_columns(df, SHIPMENT_SPEC).select(*SHIPMENT_COLUMNS) \
+            .write.mode("overwrite").parquet(f"{target}/table/batch_id={batch_id}")
+        load_warnings(df, SHIPMENT_SPEC).write.mode("overwrite").parquet(f"{target}/warnings/batch_id={batch_id}")
         df.unpersist()
 
-    run_until_caught_up(conformed.writeStream.foreachBatch(write), f"{target}/_checkpoint")
+    run_until_caught_up(rows.writeStream.foreachBatch(write), f"{target}/_checkpoint")
     typed_schema = conform_columns(spark.createDataFrame([], raw.schema), SHIPMENT_SPEC).select(*SHIPMENT_COLUMNS).schema
     return read_batches(spark, f"{target}/table", typed_schema).drop("batch_id")
 
