@@ -25,12 +25,12 @@ def top_k_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], k
     shared-tie ``RANK()`` by ``rank_order``.
 
     The filter on ``row_number`` lets Spark insert a group limit before the shuffle,
-    so each task sends at most ``k`` rows per group.  The rank of a kept row only
-    depends on rows ahead of it, which are kept too, so computing it over the same
-    window is exact.
+    so each task sends at most ``k`` rows per group.  The rank is computed after the
+    limit: a kept row's rank only depends on rows ahead of it in ``order``, which are
+    kept too, so ranking the kept rows is exact.
     """
     w = Window.partitionBy(*by).orderBy(*order)
-    out = df.withColumn("_rn", F.row_number().over(w))
+    top = df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k).drop("_rn")
     if rank_col:
-        out = out.withColumn(rank_col, F.rank().over(Window.partitionBy(*by).orderBy(*(rank_order or order))))
-    return out.filter(F.col("_rn") <= k).drop("_rn")
+        top = top.withColumn(rank_col, F.rank().over(Window.partitionBy(*by).orderBy(*(rank_order or order))))
+    return top

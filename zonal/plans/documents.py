@@ -112,7 +112,8 @@ def customers_with_assistant_in_city(spark: SparkSession, base_dir: str, city: s
 
 def catalogue_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     """One price per product id.  The catalogue is a reference table (one row per
-    product), so the joins below broadcast it."""
+    product); Spark's size check makes the joins below broadcast joins while it is
+    small and sort-merge joins otherwise."""
     p = products(spark, base_dir)
     return p.groupBy("pid").agg(F.min("price").alias("catalogue_price"), F.min("name").alias("name"))
 
@@ -124,8 +125,8 @@ def order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
         "po_num", "customer_id", (F.col("pos") + 1).cast("int").alias("line"),
         F.col("item.partid").alias("partid"), F.col("item.quantity").alias("quantity"),
     )
-    prices = F.broadcast(catalogue_prices(spark, base_dir).select(
-        F.col("pid").alias("partid"), F.col("catalogue_price").alias("price")))
+    prices = catalogue_prices(spark, base_dir).select(
+        F.col("pid").alias("partid"), F.col("catalogue_price").alias("price"))
     j = lines.join(prices, "partid", "left")
     return j.withColumn("line_total", (F.col("quantity") * F.col("price")).cast("decimal(38,2)"))
 

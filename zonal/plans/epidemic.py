@@ -34,14 +34,15 @@ def checked_reports(raw: DataFrame) -> DataFrame:
 def valid_reports(raw: DataFrame) -> DataFrame:
     """One typed row per report_id among rows with a valid date.
 
-    Copies of a report are identical, so ``dropDuplicates`` keeps any one of them;
-    it aggregates per task before the shuffle, so a location resending many reports
-    costs no more than one row per report per task."""
+    Copies of a report are identical rows, so collapsing whole identical rows keeps
+    one per report_id.  That is a hash aggregate keyed by the row with partial
+    aggregation before the shuffle, so a location resending many reports costs no
+    more than one row per report per task."""
     c = checked_reports(raw).filter(F.col("reject_reason").isNull())
     return (
         c.select("report_id", F.col("_date").alias("date"), "location", "district",
                  "new_cases", "new_deaths", "reported_at")
-        .dropDuplicates(["report_id"])
+        .distinct()
     )
 
 
@@ -114,8 +115,8 @@ def death_totals_in_date_range(spark: SparkSession, base_dir: str, start: str =
 
 def location_population(spark: SparkSession, base_dir: str) -> DataFrame:
     """One usable population per location: the largest non-null value; locations whose
-    value is NULL or 0 are left out.  The table has one row per location of the world
-    (a few hundred), so it is broadcast to the joins that use it."""
+    value is NULL or 0 are left out.  It has one row per location of the world, so
+    Spark's size check plans the joins with it as broadcast joins."""
     pop = read_table(spark, base_dir, "location_population")
     return (
         pop.groupBy("location").agg(F.max("pop_data_2019").alias("population"))
@@ -126,7 +127,7 @@ def location_population(spark: SparkSession, base_dir: str) -> DataFrame:
 def cases_per_million(spark: SparkSession, base_dir: str) -> DataFrame:
     """(total / population) * 1e6 per location; no row without a usable population."""
     totals = totals_by_location(load_reports(spark, base_dir), "new_cases")
-    j = totals.join(F.broadcast(location_population(spark, base_dir)), "location")
+    j = totals.join(location_population(spark, base_dir), "location")
     return j.filter(F.col("total").isNotNull()).select(
         "location", ((F.col("total").cast("double") / F.col("population")) * F.lit(1000000.0)).alias("rate")
     )
@@ -136,7 +137,7 @@ def cases_per_million_filled(spark: SparkSession, base_dir: str, default: float
     """1e6 * total / population for every location, ``default`` where the population
     is missing; sorted by location."""
     totals = totals_by_location(load_reports(spark, base_dir), "new_cases")
-    j = totals.join(F.broadcast(location_population(spark, base_dir)), "location", "left")
+    j = totals.join(location_population(spark, base_dir), "location", "left")
     rate = F.when(F.col("population").isNull(), F.lit(default)).otherwise(
         (F.lit(1000000.0) * F.col("total").cast("double")) / F.col("population")
     )
@@ -165,7 +166,7 @@ def location_continent(spark: SparkSession, base_dir: str) -> DataFrame:
 def weekly_cases_by_continent(spark: SparkSession, base_dir: str) -> DataFrame:
     """New cases per continent and Monday-starting week."""
     r = load_reports(spark, base_dir)
-    j = r.join(F.broadcast(location_continent(spark, base_dir)), "location")
+    j = r.join(location_continent(spark, base_dir), "location")
     return (
         j.groupBy("continent", F.date_trunc("week", "date").cast("date").alias("week_start"))
         .agg(F.sum("new_cases").cast("bigint").alias("cases"))

@@ -62,8 +62,15 @@ def facilities_audit(rows: DataFrame) -> DataFrame:
     )
 
 
-def facilities_current(spark: SparkSession, base_dir: str) -> DataFrame:
-    return current_facilities(read_table(spark, base_dir, "facilities"))
+def facilities_current(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The current facility table; ``columns`` limits it (and the scan) to the
+    columns a job needs, since the latest version per key does not depend on the
+    other columns."""
+    rows = read_table(spark, base_dir, "facilities")
+    if columns:
+        keep = list(dict.fromkeys(["facility_id", *columns, "extracted_at"]))
+        return current_facilities(rows.select(*keep)).select(*dict.fromkeys(["facility_id", *columns]))
+    return current_facilities(rows)
 
 
 def facilities_load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,13 +78,13 @@ def facilities_load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def facility_points(spark: SparkSession, base_dir: str) -> DataFrame:
-    cur = facilities_current(spark, base_dir)
+    cur = facilities_current(spark, base_dir, ["facility_name", "zip_code", "longitude", "latitude"])
     return cur.select("facility_id", "facility_name", "zip_code",
                       make_point("longitude", "latitude").alias("geolocation"))
 
 
 def facility_zip5(spark: SparkSession, base_dir: str) -> DataFrame:
-    cur = facilities_current(spark, base_dir)
+    cur = facilities_current(spark, base_dir, ["zip_code"])
     return cur.select("facility_id", "zip_code", zip5("zip_code").alias("zip5"))
 
 
@@ -103,7 +110,7 @@ def facility_service_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum(F.when(beds, F.col("measure_value"))).alias("beds"),
         F.max(F.col("attribute_value") == ER_SERVICE).alias("has_er"),
     )
-    cur = facilities_current(spark, base_dir).select("facility_id")
+    cur = facilities_current(spark, base_dir, ["facility_id"])
     return cur.join(per, "facility_id", "left").select(
         "facility_id",
         F.coalesce("services", F.lit(0)).cast("bigint").alias("services"),
@@ -113,7 +120,7 @@ def facility_service_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def facilities_per_zip(spark: SparkSession, base_dir: str) -> DataFrame:
-    cur = facilities_current(spark, base_dir).select("facility_id", zip5("zip_code").alias("zip5"))
+    cur = facilities_current(spark, base_dir, ["zip_code"]).select("facility_id", zip5("zip_code").alias("zip5"))
     er = er_facility_ids(spark, base_dir).withColumn("is_er", F.lit(True))
     j = cur.filter(F.col("zip5").isNotNull()).join(er, "facility_id", "left")
     return j.groupBy("zip5").agg(
@@ -124,7 +131,7 @@ def facilities_per_zip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def er_facilities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current facilities with an emergency department and both coordinates."""
-    cur = facilities_current(spark, base_dir)
+    cur = facilities_current(spark, base_dir, ["facility_name", "longitude", "latitude"])
     return (
         cur.join(er_facility_ids(spark, base_dir), "facility_id", "left_semi")
         .filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())

@@ -62,7 +62,7 @@ def zone_populations(spark: SparkSession, base_dir: str) -> DataFrame:
 def served_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """ZIP codes (five digits) of current facilities with an emergency department,
     whatever their coordinates."""
-    cur = facilities_current(spark, base_dir).select("facility_id", zip5("zip_code").alias("code"))
+    cur = facilities_current(spark, base_dir, ["zip_code"]).select("facility_id", zip5("zip_code").alias("code"))
     return cur.join(er_facility_ids(spark, base_dir), "facility_id", "left_semi") \
         .filter(F.col("code").isNotNull()).select("code").distinct()
 
@@ -79,7 +79,7 @@ def uncovered(spark: SparkSession, base_dir: str, candidates: DataFrame) -> Data
 def uncovered_facility_zips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Areas holding a current facility with no emergency department inside or in a
     touching area (membership by ZIP text)."""
-    codes = facilities_current(spark, base_dir).select(zip5("zip_code").alias("code")).distinct()
+    codes = facilities_current(spark, base_dir, ["zip_code"]).select(zip5("zip_code").alias("code")).distinct()
     z = zones(spark, base_dir).select(F.col(KEY).alias("zip"))
     cand = z.join(codes, z["zip"] == codes["code"], "left_semi")
     return uncovered(spark, base_dir, cand)
