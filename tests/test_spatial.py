@@ -90,6 +90,10 @@ CASES = [
     ("L", [square(41, 1, 42, 2)]),                       # fills K's hole exactly
     ("M", [[ring((50, 0), (52, 0), (52, 1), (50, 1))]]),
     ("N", [[ring((51, 1), (51.5, 2), (50.5, 2))]]),      # vertex on M's edge (T-junction)
+    ("O", [square(60, 0, 61, 1)]),
+    ("P", [square(60, 0, 61, 1)]),                       # identical to O
+    ("Q", [square(70, 0, 73, 3)]),
+    ("R", [square(70, 1, 71, 2)]),                       # inside Q, sharing part of its west edge
 ]
 
 

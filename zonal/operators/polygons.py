@@ -10,10 +10,16 @@ pair of segments is tested with orientation arithmetic:
 * *contact*: the segments properly cross, or an endpoint of one lies within ``eps``
   of the other (shared vertices, shared edges, corners and T-junctions where one
   ring has an extra vertex mid-edge),
-* *crossing*: the segments properly cross, which means the interiors overlap.
-
-Two areas touch when some pair is in contact and no pair crosses.  For layers that
-tile the plane (ZIP areas), interiors never overlap, so this is exact.
+* *overlap*: the segments properly cross, or they are collinear, share a stretch of
+  positive length and run in the same direction.  With outer rings
+  counter-clockwise and holes clockwise, a polygon's interior lies left of every
+  boundary segment, so a shared stretch traversed the same way has both interiors
+  on the same side (identical shapes, a shape inside another sharing an edge),
+  while neighbours traverse their shared edges in opposite directions.
+
+Two areas touch when some pair is in contact and no pair overlaps.  A shape inside
+another that meets its boundary only at single points is not detected as
+overlapping.
 """
 
 from __future__ import annotations
@@ -63,7 +69,7 @@ def ring_segments(zones: DataFrame, key: str, shape: str) -> DataFrame:
     return rings.filter(F.size("ring") >= 2).select(key, F.explode(segs).alias("s")).select(key, "s.*")
 
 
-def segment_cell_size(segments: DataFrame, factor: float = 2.0) -> float:
+def segment_cell_size(segments: DataFrame, factor: float = 1.0) -> float:
     """A grid size from the data: ``factor`` times the mean segment extent."""
     ext = F.greatest(F.abs(F.col("x2") - F.col("x1")), F.abs(F.col("y2") - F.col("y1")))
     mean = segments.agg(F.avg(ext)).first()[0]
@@ -109,13 +115,22 @@ def touching_pairs(zones: DataFrame, key: str, shape: str, cell: float | None =
     d4 = _orient(ax1, ay1, ax2, ay2, bx2, by2)
     crossing = (d1 * d2 < 0) & (d3 * d4 < 0)
     e2 = eps * eps
+    adx, ady = ax2 - ax1, ay2 - ay1
+    bdx, bdy = bx2 - bx1, by2 - by1
+    alen = F.sqrt(adx * adx + ady * ady)
+    collinear = (F.abs(d3) <= eps * alen) & (F.abs(d4) <= eps * alen) & (alen > 0)
+    # Projections of b's endpoints on a's direction give the shared stretch.
+    t1 = ((bx1 - ax1) * adx + (by1 - ay1) * ady) / (alen * alen)
+    t2 = ((bx2 - ax1) * adx + (by2 - ay1) * ady) / (alen * alen)
+    shared = F.least(F.lit(1.0), F.greatest(t1, t2)) - F.greatest(F.lit(0.0), F.least(t1, t2))
+    same_way = collinear & (shared * alen > eps) & (adx * bdx + ady * bdy > 0)
     near = (
         (_point_segment_dist2(ax1, ay1, bx1, by1, bx2, by2) <= e2)
         | (_point_segment_dist2(ax2, ay2, bx1, by1, bx2, by2) <= e2)
         | (_point_segment_dist2(bx1, by1, ax1, ay1, ax2, ay2) <= e2)
         | (_point_segment_dist2(bx2, by2, ax1, ay1, ax2, ay2) <= e2)
     )
-    flags = j.select("a", "b", (crossing | near).alias("contact"), crossing.alias("crossing"))
+    flags = j.select("a", "b", (crossing | near).alias("contact"), (crossing | same_way).alias("crossing"))
     per_pair = flags.groupBy("a", "b").agg(F.max("contact").alias("contact"), F.max("crossing").alias("crossing"))
     return per_pair.filter(F.col("contact") & ~F.col("crossing")).select("a", "b")
 

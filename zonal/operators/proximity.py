@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonal.functions.columns import EARTH_RADIUS_MILES, haversine_miles
+from zonal.session import materialize
 
 
 def grid_size_for(radius_miles: float) -> float:
@@ -103,13 +104,13 @@ def nearest_unbounded(probes: DataFrame, sites: DataFrame, probe_key: Sequence[s
         pairs = within_radius(pending, sites, r, probe_lon, probe_lat, site_lon, site_lat, out=out)
         best = nearest_per_probe(pairs, probe_key, site_key, out)
         if checkpoint:
-            best = best.checkpoint()
+            best = best.transform(materialize)
         found = best if found is None else found.unionByName(best)
         if last:
             break
         pending = pending.join(best.select(*probe_key), list(probe_key), "left_anti")
         if checkpoint:
-            pending = pending.checkpoint()
+            pending = pending.transform(materialize)
         if pending.isEmpty():
             break
         radius *= 2

@@ -76,3 +76,19 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialize(df):
+    """Cut the lineage of ``df`` with a reliable checkpoint to the checkpoint folder.
+
+    Each round of an iterative job starts from stored state, so a lost executor
+    costs only the current round.  The input is persisted while it is checkpointed:
+    an unpersisted ``Dataset.checkpoint`` computes its input twice (once to count
+    it, once to write it)."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(work_dir(spark))
+    cached = df.persist()
+    out = cached.checkpoint()
+    cached.unpersist()
+    return out
