@@ -190,3 +190,65 @@ def read_delimited(spark: SparkSession, path: str, spec: LoadSpec, sep: str = ",
 def write_typed(df: DataFrame, path: str, compression: str = "zstd") -> None:
     """Replace the table at ``path`` with ``df``, compressed."""
     df.write.mode("overwrite").option("compression", compression).parquet(path)
+
+
+def header_rows(spec: LoadSpec) -> Column:
+    """True for a row that repeats the column names (a file header read as data);
+    names compare without case or surrounding blanks."""
+    cond = F.lit(True)
+    for c in spec.columns:
+        cond = cond & (F.lower(F.trim(F.col(c.name))) == F.lit(c.name.lower()))
+    return F.coalesce(cond, F.lit(False))
+
+
+def enforce_key(df: DataFrame, key: list[str], order: list[Column]) -> tuple[DataFrame, DataFrame]:
+    """(kept, deleted): one row per key, the first by ``order``; the other rows of
+    the key are the deleted ones.  A window per key, so no key's rows leave its
+    task; a key's rows are all sorted together only within that key."""
+    from pyspark.sql import Window
+    w = Window.partitionBy(*key).orderBy(*order)
+    ranked = df.withColumn("_key_rank", F.row_number().over(w))
+    return (ranked.filter(F.col("_key_rank") == 1).drop("_key_rank"),
+            ranked.filter(F.col("_key_rank") > 1).drop("_key_rank"))
+
+
+def load_delimited(spark: SparkSession, path: str, spec: LoadSpec, target: str, sep: str = ",",
+                   order: list[Column] | None = None) -> DataFrame:
+    """Load delimited files into a typed table at ``target/table``, the way a
+    database bulk loader does, and return the audit row.
+
+    Header lines (rows repeating the column names) are skipped when ``spec.header``
+    is set; a row whose required column cannot be typed is rejected to
+    ``target/rejected``; bad values in nullable columns become NULL and long text is
+    cut (``target/warnings``, for loaded rows); duplicate keys after the load are deleted to
+    ``target/deleted``.  ``read = skipped + loaded + rejected = committed``, and
+    ``loaded`` counts rows later deleted.
+    """
+    raw = read_delimited(spark, path, LoadSpec(spec.columns, header=False, key=spec.key), sep)
+    raw = raw.select("*", F.col("_metadata.file_path").alias("_row_file"),
+                     F.monotonically_increasing_id().alias("_row_index"))
+    skip = header_rows(spec) if spec.header else F.lit(False)
+    marked = raw.withColumn("_skip", skip)
+    data = marked.filter(~F.col("_skip")).drop("_skip")
+    conformed = conform_columns(data, spec)
+    bad = required_missing(spec)
+    good = conformed.filter(~bad)
+    conformed.filter(bad).drop("issues").write.mode("overwrite").parquet(f"{target}/rejected")
+    typed_required = F.lit(False)
+    for c in spec.columns:
+        if c.required:
+            typed_required = typed_required | typed_value(F.col(c.name), c).isNull()
+    load_warnings(data.filter(~typed_required), spec).write.mode("overwrite").parquet(f"{target}/warnings")
+    if spec.key:
+        kept, deleted = enforce_key(good, list(spec.key), order or [F.col("_row_index")])
+        deleted.drop("issues").write.mode("overwrite").parquet(f"{target}/deleted")
+    else:
+        kept = good
+    kept.select(*spec.names).write.mode("overwrite").parquet(f"{target}/table")
+    counts = marked.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if("_skip").alias("rows_skipped")).first()
+    rejected = spark.read.parquet(f"{target}/rejected").count()
+    deleted_n = spark.read.parquet(f"{target}/deleted").count() if spec.key else 0
+    w = spark.read.parquet(f"{target}/warnings")
+    nulled = w.filter(F.col("kind") == "nulled").count()
+    cut = w.filter(F.col("kind") == "cut").count()
+    return audit_counts(spark, counts["rows_read"], counts["rows_skipped"], rejected, deleted_n, nulled, cut)
