@@ -152,3 +152,14 @@ def test_uncovered_matches_model(spark, sf001):
     assert got == {z for z in pops if z in codes and not covered(z)}
     got = {r.zip for r in zones.uncovered_zips_in_range(spark, sf001).collect()}
     assert got == {z for z in pops if z.isdigit() and 10000 < int(z) <= 14975 and not covered(z)}
+
+
+def test_written_merge_tables(spark, sf0001, tmp_path):
+    regions.write_absorption(spark, sf0001, str(tmp_path / "a"))
+    pops = {r.zip: r.pop for r in spark.read.parquet(str(tmp_path / "a" / "populations")).collect()}
+    report = {r.zip: r.pop for r in regions.absorb_small_neighbors_report(spark, sf0001).collect()}
+    assert all(pops[z] == p for z, p in report.items())
+    lists = spark.read.parquet(str(tmp_path / "a" / "neighbors")).count()
+    assert lists == zones.zip_neighbor_lists(spark, sf0001).count()
+    rounds = regions.write_regions(spark, sf0001, str(tmp_path / "r"))
+    assert spark.read.parquet(str(tmp_path / "r" / "run")).first().rounds == rounds >= 1

@@ -54,3 +54,16 @@ def history_intervals(df: DataFrame, key: Sequence[str], version: str) -> DataFr
         .withColumn("valid_to", F.lead(version).over(w))
         .withColumn("is_current", F.col("valid_to").isNull())
     )
+
+
+def update_by_key(df: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Overwrite the columns present in ``changes`` on the rows whose key matches;
+    other rows and columns are unchanged (Parquet tables have no UPDATE, so the new
+    table is a left join).  ``changes`` must hold at most one row per key."""
+    cols = [c for c in changes.columns if c not in key]
+    ch = changes.select(*key, *[F.col(c).alias(f"_new_{c}") for c in cols], F.lit(True).alias("_hit"))
+    j = df.join(ch, list(key), "left")
+    return j.select(*[
+        F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in cols else F.col(c)
+        for c in df.columns
+    ])

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonal.operators.graph import _ensure_checkpoint_dir, resolve_roots
+from zonal.operators.keys import update_by_key
 from zonal.plans.zones import edges as zone_edges
 from zonal.plans.zones import neighbor_lists, zone_pop
 from zonal.session import materialize
@@ -195,3 +196,27 @@ def region_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return r.groupBy("region_id").agg(
         F.count(F.lit(1)).alias("members"), F.first("region_pop").alias("region_pop"),
         F.first("meets_threshold").alias("meets_threshold"))
+
+
+def write_absorption(spark: SparkSession, base_dir: str, target: str) -> None:
+    """Run the greedy merge and write its tables: the neighbour list of every area
+    (``target/neighbors``), the pairs (``target/pairs``) and the area populations
+    with the merged values written back by key (``target/populations``)."""
+    state, pairs, e, T = _absorption(spark, base_dir)
+    neighbor_lists(e).write.mode("overwrite").parquet(f"{target}/neighbors")
+    pairs.write.mode("overwrite").parquet(f"{target}/pairs")
+    pops = state.select(F.col("zip").alias("absorbed"), F.col("pop").alias("bpop"))
+    last = pairs.groupBy("zip").agg(F.max("absorbed").alias("absorbed")).join(pops, "absorbed")
+    merged = last.join(state.select("zip", "pop"), "zip").select(
+        "zip", (F.coalesce(F.col("pop"), F.lit(0)) + F.col("bpop")).cast("bigint").alias("pop"))
+    update_by_key(zone_pop(spark, base_dir), merged, ["zip"]).write.mode("overwrite").parquet(f"{target}/populations")
+
+
+def write_regions(spark: SparkSession, base_dir: str, target: str) -> int:
+    """Run the region merge, write the membership table (``target/regions``) and a
+    run record with the round count and threshold (``target/run``); returns the
+    round count."""
+    out, rounds, T = regions_of(spark, base_dir)
+    out.write.mode("overwrite").parquet(f"{target}/regions")
+    spark.createDataFrame([(rounds, T)], "rounds int, threshold bigint").write.mode("overwrite").parquet(f"{target}/run")
+    return rounds

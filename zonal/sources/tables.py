@@ -23,3 +23,16 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as one row per line (column ``value``)."""
+    return spark.read.text(path)
+
+
+def read_xml_files(spark: SparkSession, path: str, row_tag: str, schema: str) -> DataFrame:
+    """XML files as one row per ``row_tag`` element, at any depth, with a declared
+    schema (attributes as ``_name`` fields, repeated children as arrays).  Large
+    files are split between tasks by the reader."""
+    return (spark.read.format("xml").option("rowTag", row_tag).option("ignoreSurroundingSpaces", "false")
+            .schema(schema).load(path))
