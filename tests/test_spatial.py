@@ -166,3 +166,16 @@ def test_spatial_plans_use_equi_joins(spark, sf001):
     for df in (zones.zip_adjacency_edges(spark, sf001), facilities.nearest_er_per_call(spark, sf001)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_er_distance_per_zone_matches_brute_force(spark, sf001):
+    from zonal.plans import facilities, zones
+    sites = [(r.facility_id, r.lon, r.lat) for r in facilities.er_facilities(spark, sf001).collect()]
+    z = spark.read.parquet(f"{sf001}/zip_zones.parquet").collect()
+    exp = {}
+    for r in z:
+        x, y = float(r.intptlon10), float(r.intptlat10)
+        best = min(sites, key=lambda s: (hav(x, y, s[1], s[2]), s[0]))
+        exp[r.zcta5ce10] = (best[0], round(hav(x, y, best[1], best[2]), 6))
+    got = {r.zip: (r.facility_id, round(r.distance_miles, 6)) for r in zones.er_distance_per_zone(spark, sf001).collect()}
+    assert got == exp

@@ -1,9 +1,9 @@
 """Iterative graph operators over edge DataFrames ``(src, dst)``.
 
 Each round is a few distributed joins; the driver only learns a convergence count.
-Every round's state is written as a table in the session's work folder (the
-checkpoint folder), so lineage stays short and a lost executor only costs the
-current round.
+Round state is persisted every round and reliably checkpointed to the session's
+checkpoint folder every few rounds (:class:`zonal.session.RoundState`), so lineage
+stays short and a lost executor only costs the rounds since the last checkpoint.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonal.session import materialize, work_dir
+from zonal.session import RoundState, materialize, work_dir
 
 
 def _ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -26,16 +26,17 @@ def bfs_hops(nodes: DataFrame, edges: DataFrame, sources: DataFrame, key: str =
     spark = nodes.sparkSession
     _ensure_checkpoint_dir(spark)
     edges = edges.select("src", "dst").transform(materialize)
-    visited = sources.select(F.col(key).alias("v")).distinct().withColumn("h", F.lit(0)).transform(materialize)
+    state = RoundState()
+    visited = state.keep(sources.select(F.col(key).alias("v")).distinct().withColumn("h", F.lit(0)))
     frontier = visited.select("v")
     level = 0
     while level < max_rounds:
         reached = edges.join(frontier, edges["src"] == frontier["v"]).select(F.col("dst").alias("v")).distinct()
-        new = reached.join(visited.select("v"), "v", "left_anti").transform(materialize)
+        new = state.keep(reached.join(visited.select("v"), "v", "left_anti"))
         if new.isEmpty():
             break
         level += 1
-        visited = visited.unionByName(new.withColumn("h", F.lit(level))).transform(materialize)
+        visited = state.keep(visited.unionByName(new.withColumn("h", F.lit(level))))
         frontier = new
     else:
         raise RuntimeError(f"breadth-first search did not finish in {max_rounds} rounds")
@@ -58,17 +59,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, key: str = "node",
     spark = nodes.sparkSession
     _ensure_checkpoint_dir(spark)
     edges = edges.select("src", "dst").transform(materialize)
-    parent = nodes.select(F.col(key).alias("v")).distinct().withColumn("p", F.col("v")).transform(materialize)
+    state = RoundState()
+    parent = state.keep(nodes.select(F.col(key).alias("v")).distinct().withColumn("p", F.col("v")))
     for _ in range(max_rounds):
         ps = parent.select(F.col("v").alias("src"), F.col("p").alias("ps"))
         pd = parent.select(F.col("v").alias("dst"), F.col("p").alias("pd"))
         hooks = (edges.join(ps, "src").join(pd, "dst").filter(F.col("ps") < F.col("pd"))
-                 .groupBy(F.col("pd").alias("v")).agg(F.min("ps").alias("m"))).transform(materialize)
+                 .groupBy(F.col("pd").alias("v")).agg(F.min("ps").alias("m"))).transform(state.keep)
         if hooks.isEmpty():
             return parent.select(F.col("v").alias(key), F.col("p").alias("component"))
         hooked = parent.join(hooks, "v", "left").select("v", F.least("p", F.coalesce("m", "p")).alias("p"))
         roots = resolve_roots(hooked.select("v", F.when(F.col("p") != F.col("v"), F.col("p")).alias("p")))
-        parent = roots.select("v", F.col("r").alias("p")).transform(materialize)
+        parent = roots.select("v", F.col("r").alias("p")).transform(state.keep)
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
@@ -76,13 +78,15 @@ def resolve_roots(parent: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Follow ``(v, p)`` pointers (``p`` NULL at a root) to the root of each chain by
     pointer jumping: each round replaces a pointer by its pointer's pointer, so a
     chain of length n needs about log2(n) rounds.  Pointers must form no cycles."""
-    cur = parent.select("v", F.coalesce("p", "v").alias("r")).transform(materialize)
+    state = RoundState()
+    cur = parent.select("v", F.coalesce("p", "v").alias("r")).transform(state.keep)
     for _ in range(max_rounds):
         look = cur.select(F.col("v").alias("rv"), F.col("r").alias("rr"))
-        nxt = cur.join(look, cur["r"] == look["rv"], "left").select("v", F.coalesce("rr", "r").alias("r")).transform(materialize)
+        nxt = cur.join(look, cur["r"] == look["rv"], "left").select("v", F.coalesce("rr", "r").alias("r")) \
+            .transform(state.keep)
         changed = nxt.join(cur.select("v", F.col("r").alias("old")), "v").filter(F.col("r") != F.col("old")) \
             .limit(1).count()
         cur = nxt
         if changed == 0:
-            return cur
+            return materialize(cur)
     raise RuntimeError(f"pointer chains did not resolve in {max_rounds} rounds")

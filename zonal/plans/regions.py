@@ -25,7 +25,7 @@ from zonal.operators.graph import _ensure_checkpoint_dir, resolve_roots
 from zonal.operators.keys import update_by_key
 from zonal.plans.zones import edges as zone_edges
 from zonal.plans.zones import neighbor_lists, zone_pop
-from zonal.session import materialize
+from zonal.session import RoundState, materialize
 from zonal.sources.tables import read_table
 
 
@@ -54,12 +54,14 @@ def active_areas(nodes: DataFrame, e: DataFrame, threshold: int, max_rounds: int
     _ensure_checkpoint_dir(spark)
     small = F.col("pop").isNotNull() & (F.col("pop") < F.lit(threshold))
     n = nodes.withColumn("small", small)
-    lower = e.filter(F.col("dst") < F.col("src")).select(F.col("src").alias("zip"), F.col("dst").alias("lo")).transform(materialize)
+    lower = e.filter(F.col("dst") < F.col("src")).select(F.col("src").alias("zip"), F.col("dst").alias("lo")) \
+        .transform(materialize)
+    rounds = RoundState()
     has_lower = lower.select("zip").distinct().withColumn("has_lower", F.lit(True))
     state = n.join(has_lower, "zip", "left").select(
         "zip", "pop", "small",
         F.when(~F.col("small") | F.col("has_lower").isNull(), F.lit(True)).alias("active"),
-    ).transform(materialize)
+    ).transform(rounds.keep)
     for _ in range(max_rounds):
         pending = state.filter(F.col("active").isNull()).select("zip")
         if pending.isEmpty():
@@ -74,7 +76,7 @@ def active_areas(nodes: DataFrame, e: DataFrame, threshold: int, max_rounds: int
             F.when(F.col("any_active"), F.lit(False)).when(F.col("not_inactive") == 0, F.lit(True)).alias("new"),
         )
         state = state.join(decided, "zip", "left").select(
-            "zip", "pop", "small", F.coalesce("active", "new").alias("active")).transform(materialize)
+            "zip", "pop", "small", F.coalesce("active", "new").alias("active")).transform(rounds.keep)
     raise RuntimeError(f"greedy merge did not finish in {max_rounds} rounds")
 
 
@@ -139,6 +141,7 @@ def contract_regions(nodes: DataFrame, e: DataFrame, threshold: int, max_rounds:
     pops = nodes.select("zip", F.coalesce(F.col("pop"), F.lit(0)).cast("bigint").alias("pop")).transform(materialize)
     member = pops.select("zip", F.col("zip").alias("rid")).transform(materialize)
     node_edges = e.select("src", "dst").transform(materialize)
+    state = RoundState()
     for rounds in range(max_rounds + 1):
         regions = member.join(pops, "zip").groupBy("rid").agg(F.sum("pop").alias("rpop"))
         m1 = member.select(F.col("zip").alias("src"), F.col("rid").alias("a"))
@@ -148,7 +151,8 @@ def contract_regions(nodes: DataFrame, e: DataFrame, threshold: int, max_rounds:
         nb = redges.join(regions.select(F.col("rid").alias("b"), F.col("rpop").alias("bpop")), "b")
         small = regions.filter(F.col("rpop") <= F.lit(threshold)).select(F.col("rid").alias("a"))
         choice = nb.join(small, "a", "left_semi").groupBy("a").agg(
-            F.min(F.struct("bpop", "b")).alias("c")).select(F.col("a").alias("v"), F.col("c.b").alias("p")).transform(materialize)
+            F.min(F.struct("bpop", "b")).alias("c")).select(F.col("a").alias("v"), F.col("c.b").alias("p")) \
+            .transform(state.keep)
         if choice.isEmpty():
             return member, rounds
         if rounds == max_rounds:
@@ -161,7 +165,7 @@ def contract_regions(nodes: DataFrame, e: DataFrame, threshold: int, max_rounds:
         roots = resolve_roots(all_regions)
         new_id = roots.groupBy("r").agg(F.min("v").alias("nid"))
         remap = roots.join(new_id, "r").select(F.col("v").alias("rid"), "nid")
-        member = member.join(remap, "rid").select("zip", F.col("nid").alias("rid")).transform(materialize)
+        member = member.join(remap, "rid").select("zip", F.col("nid").alias("rid")).transform(state.keep)
     raise RuntimeError(f"region merge did not finish in {max_rounds} rounds")
 
 

@@ -92,3 +92,34 @@ def materialize(df):
     out = cached.checkpoint()
     cached.unpersist()
     return out
+
+
+class RoundState:
+    """Keeps the state of an iterative job across rounds.
+
+    Each round's state is persisted (memory, spilling to disk); every ``every``-th
+    round it is also reliably checkpointed, so lineage never spans more than
+    ``every`` rounds and a lost executor recomputes at most that many rounds.
+    States older than the last checkpoint are released.  The default checkpoints
+    every round: round states here are small, and plans over several cached rounds
+    were measured to cost more than the checkpoint writes they save."""
+
+    def __init__(self, every: int = 1):
+        self.every = every
+        self.rounds = 0
+        self.held = []
+
+    def keep(self, df):
+        self.rounds += 1
+        if self.rounds % self.every == 0:
+            out = materialize(df)
+            self.release()
+        else:
+            out = df.persist()
+            self.held.append(out)
+        return out
+
+    def release(self) -> None:
+        for d in self.held:
+            d.unpersist()
+        self.held = []
