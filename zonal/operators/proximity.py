@@ -115,3 +115,20 @@ def nearest_unbounded(probes: DataFrame, sites: DataFrame, probe_key: Sequence[s
             break
         radius *= 2
     return found
+
+
+UNITS_IN_MILES = {"mile": 1.0, "km": 1000.0 / 1609.344, "metre": 1.0 / 1609.344}
+
+
+def nearest_sites(probes: DataFrame, sites: DataFrame, probe_key: Sequence[str], site_key: str,
+                  radius: float, unit: str = "mile", k: int = 1, probe_lon: str = "plon",
+                  probe_lat: str = "plat", site_lon: str = "lon", site_lat: str = "lat") -> DataFrame:
+    """The ``k`` nearest sites strictly within ``radius`` (in ``unit``: mile, km or
+    metre) of each probe, ordered by distance then site key, with ``distance`` in
+    that unit and ``rank`` 1..k.  Probes without a site in range give no row."""
+    from pyspark.sql import Window
+    miles = radius * UNITS_IN_MILES[unit]
+    pairs = within_radius(probes, sites, miles, probe_lon, probe_lat, site_lon, site_lat, out="_miles")
+    w = Window.partitionBy(*probe_key).orderBy("_miles", site_key)
+    ranked = pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return ranked.withColumn("distance", F.col("_miles") / UNITS_IN_MILES[unit]).drop("_miles")

@@ -29,3 +29,13 @@ def centred_mean(df: DataFrame, order: Column, value: str, by: Sequence[str] = (
     else:
         mean = F.avg(value).over(w)
     return df.withColumn(out, mean)
+
+
+def monthly_smoothed(df: DataFrame, date: str, value: str, by: Sequence[str] = (), before: int = 1,
+                     after: int = 1, truncate: bool = True) -> DataFrame:
+    """Sum of ``value`` per calendar month (``time`` as ``yyyyMM`` text, NULL dates as
+    one last group) and its centred moving mean over the neighbouring months that
+    have rows, per ``by`` group.  Columns: ``*by, time, total, smooth``."""
+    g = df.groupBy(*by, F.date_format(F.col(date), "yyyyMM").alias("time")).agg(
+        F.sum(value).cast("bigint").alias("total"))
+    return centred_mean(g, F.col("time").asc_nulls_last(), "total", by, "smooth", before, after, truncate)

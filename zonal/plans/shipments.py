@@ -130,8 +130,12 @@ def zip_population_max(pop: DataFrame) -> DataFrame:
     )
 
 
-def zip_mme_per_capita(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every buyer ZIP with mme per resident (truncated) and its rank."""
+def zip_mme_per_capita(spark: SparkSession, base_dir: str, duplicates: str = "max") -> DataFrame:
+    """Every buyer ZIP with mme per resident (truncated).
+
+    ``duplicates="max"`` uses one population per ZIP (the largest).  ``"fanout"``
+    reproduces a plain join to a population table with repeated ZIP rows: each of a
+    ZIP's n rows gives a result row whose sum is multiplied by n."""
     s = load_shipments(spark, base_dir)
     per_zip = (
         s.select(zip_as_int("buyer_zip").alias("zip"), "mme")
@@ -140,11 +144,16 @@ def zip_mme_per_capita(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     # Both sides hold at most one row per 5-digit code (<= 100,000 rows) after the
     # aggregation, so this join is small whatever the shipment volume.
-    pop = zip_population_max(read_table(spark, base_dir, "zip_population"))
-    j = per_zip.join(pop, "zip").select(
-        "zip", truncating_divide("mme_sum", "population").alias("normalized"), "mme_sum"
-    )
-    return j
+    raw_pop = read_table(spark, base_dir, "zip_population")
+    if duplicates == "fanout":
+        rows = raw_pop.select("zip", F.col("zpop").alias("population")) \
+            .filter(F.col("population").isNotNull() & (F.col("population") != 0))
+        n = F.count(F.lit(1)).over(Window.partitionBy("zip"))
+        j = per_zip.join(rows, "zip").withColumn("mme_sum", (F.col("mme_sum") * n).cast("bigint"))
+        return j.select("zip", truncating_divide("mme_sum", "population").alias("normalized"), "mme_sum")
+    pop = zip_population_max(raw_pop)
+    return per_zip.join(pop, "zip").select(
+        "zip", truncating_divide("mme_sum", "population").alias("normalized"), "mme_sum")
 
 
 def zip_mme_per_capita_ranked(spark: SparkSession, base_dir: str) -> DataFrame:
