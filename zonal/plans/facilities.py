@@ -159,7 +159,9 @@ def nearest_er_facility(spark: SparkSession, base_dir: str, lon: float = PROBE_L
 
 
 def distinct_calls(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "incident_calls").dropDuplicates(["call_id"])
+    """Each call once.  Repeated deliveries are identical rows, so collapsing whole
+    rows (a hash aggregate with partial aggregation) keeps one row per call_id."""
+    return read_table(spark, base_dir, "incident_calls").distinct()
 
 
 def nearest_er_for_calls(calls: DataFrame, sites: DataFrame, radius: float = RADIUS_MILES) -> DataFrame:
