@@ -27,19 +27,26 @@ def bfs_hops(nodes: DataFrame, edges: DataFrame, sources: DataFrame, key: str =
     _ensure_checkpoint_dir(spark)
     edges = edges.select("src", "dst").transform(materialize)
     state = RoundState()
-    visited = state.keep(sources.select(F.col(key).alias("v")).distinct().withColumn("h", F.lit(0)))
-    frontier = visited.select("v")
+    frontier = state.keep(sources.select(F.col(key).alias("v")).distinct())
+    # Each level is stored once; the visited set is the union of the stored levels.
+    levels = [frontier.withColumn("h", F.lit(0))]
     level = 0
     while level < max_rounds:
         reached = edges.join(frontier, edges["src"] == frontier["v"]).select(F.col("dst").alias("v")).distinct()
-        new = state.keep(reached.join(visited.select("v"), "v", "left_anti"))
+        seen = levels[0].select("v")
+        for lv in levels[1:]:
+            seen = seen.unionByName(lv.select("v"))
+        new = state.keep(reached.join(seen, "v", "left_anti"))
         if new.isEmpty():
             break
         level += 1
-        visited = state.keep(visited.unionByName(new.withColumn("h", F.lit(level))))
+        levels.append(new.withColumn("h", F.lit(level)))
         frontier = new
     else:
         raise RuntimeError(f"breadth-first search did not finish in {max_rounds} rounds")
+    visited = levels[0]
+    for lv in levels[1:]:
+        visited = visited.unionByName(lv)
     return nodes.select(F.col(key).alias("v")).join(visited, "v", "left").select(
         F.col("v").alias(key), F.col("h").cast("int").alias(out))
 
@@ -70,7 +77,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, key: str = "node",
             return parent.select(F.col("v").alias(key), F.col("p").alias("component"))
         hooked = parent.join(hooks, "v", "left").select("v", F.least("p", F.coalesce("m", "p")).alias("p"))
         roots = resolve_roots(hooked.select("v", F.when(F.col("p") != F.col("v"), F.col("p")).alias("p")))
-        parent = roots.select("v", F.col("r").alias("p")).transform(state.keep)
+        parent = roots.select("v", F.col("r").alias("p"))
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
@@ -88,5 +95,5 @@ def resolve_roots(parent: DataFrame, max_rounds: int = 64) -> DataFrame:
             .limit(1).count()
         cur = nxt
         if changed == 0:
-            return materialize(cur)
+            return cur
     raise RuntimeError(f"pointer chains did not resolve in {max_rounds} rounds")
