@@ -5,6 +5,7 @@ from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
+import pytest
 
 from zonal.plans import documents as D
 
@@ -77,7 +78,12 @@ def parsed_orders(path):
     return out
 
 
-def test_against_standard_parser(spark, sf001):
+
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_against_standard_parser(spark, which, request):
+    sf001 = request.getfixturevalue(which)
     orders = parsed_orders(f"{sf001}/purchase_orders.parquet")
     got = {r.po_num for r in D.shipped_orders_with_part(spark, sf001).collect()}
     assert got == {po for po, st, items in orders.values() if st == "Shipped" and any(p == "100-201-01" for p, _ in items)}

@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from zonal.operators.graph import bfs_hops, connected_components
@@ -95,13 +97,17 @@ def real_graph(spark, base):
     return T, pops, adj
 
 
-def test_absorb_matches_sequential_model(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_absorb_matches_sequential_model(spark, which, request):
+    sf001 = request.getfixturevalue(which)
     T, pops, adj = real_graph(spark, sf001)
     got = {tuple(r) for r in regions.absorb_small_neighbors(spark, sf001).collect()}
     assert got == sequential_absorb(pops, adj, T)
 
 
-def test_merge_matches_model_and_laws(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_merge_matches_model_and_laws(spark, which, request):
+    sf001 = request.getfixturevalue(which)
     T, pops, adj = real_graph(spark, sf001)
     rows = regions.merge_regions(spark, sf001).collect()
     got = {r.zip: r.region_id for r in rows}
