@@ -11,7 +11,8 @@ from zonal.operators.graph import bfs_hops, connected_components
 from zonal.operators.polygons import adjacency_edges, grid_cells
 from zonal.operators.proximity import nearest_unbounded
 from zonal.plans.facilities import er_facilities, er_facility_ids, facilities_current
-from zonal.sources.tables import read_table
+from zonal.session import run_dir
+from zonal.sources.tables import read_table, table_path
 
 KEY = "zcta5ce10"
 GRID_SIZE = 0.85
@@ -21,8 +22,37 @@ def zones(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "zip_zones")
 
 
+# Adjacency tables already computed in this application: version of the zone
+# table -> stored location.
+_STORED_EDGES: dict[tuple, str] = {}
+
+
+def table_version(spark: SparkSession, path: str) -> tuple:
+    """Identity of a stored table's content: qualified path, modification time,
+    total size and file count, from the file system (works for any Hadoop path)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(p)
+    summary = fs.getContentSummary(p)
+    return (fs.makeQualified(p).toString(), status.getModificationTime(), summary.getLength(),
+            summary.getFileCount())
+
+
 def edges(spark: SparkSession, base_dir: str) -> DataFrame:
-    return adjacency_edges(zones(spark, base_dir).select(KEY, "shape"), KEY, "shape")
+    """The touching pairs of ZIP areas, both directions.
+
+    The adjacency depends only on the zone table, so it is computed once per
+    version of that table within an application and stored in the work folder;
+    later jobs read the stored table (as a database reuses a spatial index)."""
+    version = (spark.sparkContext.applicationId, table_version(spark, table_path(base_dir, "zip_zones")))
+    path = _STORED_EDGES.get(version)
+    if path is None:
+        path = run_dir(spark, "zone-edges")
+        adjacency_edges(zones(spark, base_dir).select(KEY, "shape"), KEY, "shape") \
+            .write.mode("overwrite").parquet(path)
+        _STORED_EDGES[version] = path
+    return spark.read.parquet(path)
 
 
 def zip_adjacency_edges(spark: SparkSession, base_dir: str) -> DataFrame:
