@@ -19,7 +19,7 @@ from zonal.session import run_dir
 from zonal.sources.delimited import (
     ColumnSpec, LoadSpec, audit_frame, conform_columns, load_warnings, with_row_ids, write_typed,
 )
-from zonal.sources.tables import read_table
+from zonal.sources.tables import read_table, spread
 
 # Column order of the shipment file; widths and numeric types of the typed table.
 SHIPMENT_COLUMNS = [
@@ -66,8 +66,9 @@ def bulk_load(spark: SparkSession, raw: DataFrame, target: str) -> dict[str, str
     warnings and audit are computed from the same conformed plan; each output is one
     distributed job with no data passing through the driver.
     """
-    write_typed(typed_shipments(raw), f"{target}/table")
-    write_typed(load_warnings(with_row_ids(raw), SHIPMENT_SPEC), f"{target}/warnings")
+    rows = spread(with_row_ids(raw))
+    write_typed(typed_shipments(rows), f"{target}/table")
+    write_typed(load_warnings(rows, SHIPMENT_SPEC), f"{target}/warnings")
     # The audit needs only counts: rows from the written table's metadata, values
     # from the (small) warnings table, so the input is not scanned a third time.
     spark = raw.sparkSession
