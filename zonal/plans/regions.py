@@ -42,13 +42,33 @@ def threshold_value(spark: SparkSession, base_dir: str) -> int | None:
     return None if row is None else row["T"]
 
 
-def active_areas(nodes: DataFrame, e: DataFrame, threshold: int, max_rounds: int = 100000) -> DataFrame:
+def _decide_step(state: DataFrame, lower: DataFrame) -> DataFrame:
+    """Decide the undecided areas whose lower neighbours allow it: one active lower
+    neighbour makes an area inactive, all lower neighbours inactive make it active."""
+    pending = state.filter(F.col("active").isNull()).select("zip")
+    looks = lower.join(pending, "zip", "left_semi").join(
+        state.select(F.col("zip").alias("lo"), F.col("active").alias("lo_active")), "lo")
+    decided = looks.groupBy("zip").agg(
+        F.max(F.coalesce(F.col("lo_active"), F.lit(False))).alias("any_active"),
+        F.count_if(F.col("lo_active").isNull() | F.col("lo_active")).alias("not_inactive"),
+    ).select(
+        "zip",
+        F.when(F.col("any_active"), F.lit(False)).when(F.col("not_inactive") == 0, F.lit(True)).alias("new"),
+    )
+    return state.join(decided, "zip", "left").select(
+        "zip", "pop", "small", F.coalesce("active", "new").alias("active"))
+
+
+def active_areas(nodes: DataFrame, e: DataFrame, threshold: int, max_rounds: int = 100000,
+                 steps_per_round: int = 2) -> DataFrame:
     """``(zip, pop, small, active)`` for every area.
 
     An area is active unless it is small and touches an active area with a lower
     code.  Non-small areas and small areas without lower neighbours are decided
-    first; then each round decides the small areas whose lower neighbours are
+    first; then each step decides the small areas whose lower neighbours are
     decided enough (one active makes it inactive; all inactive make it active).
+    ``steps_per_round`` steps run in one plan between stored states, which halves
+    the checkpoints while keeping plans short.
     """
     spark = nodes.sparkSession
     _ensure_checkpoint_dir(spark)
@@ -63,20 +83,11 @@ def active_areas(nodes: DataFrame, e: DataFrame, threshold: int, max_rounds: int
         F.when(~F.col("small") | F.col("has_lower").isNull(), F.lit(True)).alias("active"),
     ).transform(rounds.keep)
     for _ in range(max_rounds):
-        pending = state.filter(F.col("active").isNull()).select("zip")
-        if pending.isEmpty():
+        if state.filter(F.col("active").isNull()).isEmpty():
             return state
-        looks = lower.join(pending, "zip", "left_semi").join(
-            state.select(F.col("zip").alias("lo"), F.col("active").alias("lo_active")), "lo")
-        decided = looks.groupBy("zip").agg(
-            F.max(F.coalesce(F.col("lo_active"), F.lit(False))).alias("any_active"),
-            F.count_if(F.col("lo_active").isNull() | F.col("lo_active")).alias("not_inactive"),
-        ).select(
-            "zip",
-            F.when(F.col("any_active"), F.lit(False)).when(F.col("not_inactive") == 0, F.lit(True)).alias("new"),
-        )
-        state = state.join(decided, "zip", "left").select(
-            "zip", "pop", "small", F.coalesce("active", "new").alias("active")).transform(rounds.keep)
+        for _ in range(steps_per_round):
+            state = _decide_step(state, lower)
+        state = state.transform(rounds.keep)
     raise RuntimeError(f"greedy merge did not finish in {max_rounds} rounds")
 
 
