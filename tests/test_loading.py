@@ -144,3 +144,35 @@ def test_facility_merge_is_idempotent_and_audited(spark, tables):
         [("1", t2, False), ("1", None, True)]
     z = {r.facility_id: r.zip5 for r in facilities.facility_zip5(spark, base).collect()}
     assert z == {"1": "12345", "2": "12345"}
+
+
+def test_clustered_copy_prunes(spark, sf001, tmp_path):
+    import pyarrow.parquet as pq
+    from pathlib import Path
+    path = str(tmp_path / "clustered")
+    typed = shipments.load_shipments(spark, sf001)
+    shipments.write_clustered(typed, path)
+    back = shipments.read_clustered(spark, path)
+    assert sorted(map(repr, back.select(*typed.columns).collect())) == sorted(map(repr, typed.collect()))
+    lo, hi = dt.date(2012, 1, 1), dt.date(2012, 3, 31)
+    dated = back.filter(F.col("transaction_date").between(lo, hi))
+    assert "GreaterThanOrEqual(transaction_date,2012-01-01)" in dated._jdf.queryExecution().executedPlan().toString()
+    ranged = shipments.read_clustered_dates(spark, path, lo, hi)
+    plan = ranged._jdf.queryExecution().executedPlan().toString()
+    assert "transaction_month" in plan.split("PartitionFilters: [")[1][:300]
+    assert sorted(map(repr, ranged.collect())) == sorted(map(repr, typed.filter(F.col("transaction_date").between(lo, hi)).collect()))
+    zipped = back.filter(F.col("buyer_zip") == "10001")
+    assert "EqualTo(buyer_zip,10001)" in zipped._jdf.queryExecution().executedPlan().toString()
+    # Within a month folder, files hold disjoint ZIP ranges, so a ZIP filter can skip
+    # every file whose range does not contain the value.
+    for month in Path(path).glob("transaction_month=*"):
+        ranges = []
+        for f in month.glob("*.parquet"):
+            md = pq.ParquetFile(f).metadata
+            col = [i for i in range(md.num_columns) if md.schema.column(i).name == "buyer_zip"][0]
+            for g in range(md.num_row_groups):
+                st = md.row_group(g).column(col).statistics
+                if st is not None and st.has_min_max:
+                    ranges.append((st.min, st.max))
+        ranges.sort()
+        assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))

@@ -242,9 +242,22 @@ def write_clustered(typed: DataFrame, path: str, files_per_month: int = 4) -> No
 
 
 def read_clustered(spark: SparkSession, path: str) -> DataFrame:
+    """The clustered copy with its 42 typed columns.  Filters on transaction_date or
+    buyer_zip are pushed to the Parquet reader, which skips row groups whose
+    statistics exclude the value."""
     return spark.read.parquet(path).drop("transaction_month")
 
 
+def read_clustered_dates(spark: SparkSession, path: str, start, end) -> DataFrame:
+    """Rows of the clustered copy with ``start <= transaction_date <= end``; the month
+    folders outside the range are not listed or opened at all."""
+    lo, hi = start.strftime("%Y%m"), end.strftime("%Y%m")
+    df = spark.read.parquet(path)
+    return (df.filter(F.col("transaction_month").between(lo, hi))
+            .filter(F.col("transaction_date").between(F.lit(start), F.lit(end)))
+            .drop("transaction_month"))
+
+
 def shipments_clustered_copy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the clustered copy and return its key columns read back."""
     path = run_dir(spark, "shipments-clustered")
