@@ -176,3 +176,17 @@ def test_clustered_copy_prunes(spark, sf001, tmp_path):
                     ranges.append((st.min, st.max))
         ranges.sort()
         assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_history_merge(spark, sf001, tmp_path):
+    rows = spark.read.parquet(f"{sf001}/facilities.parquet")
+    times = sorted({r.extracted_at for r in rows.select("extracted_at").distinct().collect()})
+    cut = times[len(times) // 2]
+    first, second = rows.filter(F.col("extracted_at") <= cut), rows.filter(F.col("extracted_at") > cut)
+    h1 = facilities.merge_history(spark, None, first, str(tmp_path / "h1"))
+    h2 = facilities.merge_history(spark, str(tmp_path / "h1"), second, str(tmp_path / "h2"))
+    h3 = facilities.merge_history(spark, str(tmp_path / "h2"), second, str(tmp_path / "h3"))
+    full = sorted(map(tuple, facilities.facilities_history(spark, sf001).collect()), key=repr)
+    assert sorted(map(tuple, h2.collect()), key=repr) == full
+    assert sorted(map(tuple, h3.collect()), key=repr) == full
+    assert h1.filter("is_current").count() == h1.select("facility_id").distinct().count()

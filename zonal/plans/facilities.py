@@ -176,11 +176,35 @@ def nearest_er_per_call(spark: SparkSession, base_dir: str) -> DataFrame:
         .select("call_id", "facility_id", "distance_miles")
 
 
+HISTORY_COLUMNS = ["facility_id", "valid_from", "valid_to", "is_current", "facility_name", "zip_code",
+                   "latitude", "longitude"]
+
+
+def history_of(rows: DataFrame) -> DataFrame:
+    """Versions with validity intervals from register rows (header rows dropped)."""
+    h = history_intervals(rows.filter(F.col("facility_id") != HEADER_ID), ["facility_id"], "extracted_at")
+    return h.select(*HISTORY_COLUMNS)
+
+
+def merge_history(spark: SparkSession, history_path: str | None, extract: DataFrame, target: str) -> DataFrame:
+    """Merge an extract into the history table at ``history_path`` and write the
+    result to ``target``: new versions are added, the version they supersede gets
+    its ``valid_to`` and stops being current.  Merging an extract twice changes
+    nothing.  Returns the merged history."""
+    incoming = extract.select("facility_id", F.col("extracted_at"), "facility_name", "zip_code",
+                              "latitude", "longitude")
+    if history_path is not None:
+        old = spark.read.parquet(history_path).select(
+            "facility_id", F.col("valid_from").alias("extracted_at"), "facility_name", "zip_code",
+            "latitude", "longitude")
+        incoming = old.unionByName(incoming)
+    history_of(incoming).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def facilities_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every version of each facility with the interval during which it was current."""
-    h = history_intervals(facility_rows(spark, base_dir), ["facility_id"], "extracted_at")
-    return h.select("facility_id", "valid_from", "valid_to", "is_current", "facility_name", "zip_code",
-                    "latitude", "longitude")
+    return history_of(read_table(spark, base_dir, "facilities"))
 
 
 CURRENT_FACILITIES_DUCKDB = """cur AS (
