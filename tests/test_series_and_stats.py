@@ -82,3 +82,16 @@ def test_profile(spark):
     df = spark.createDataFrame([(1, None), (1, 20), (3, 20)], "a int, b bigint")
     got = {r.column_name: tuple(r)[1:] for r in profile_table(df).collect()}
     assert got == {"a": (3, 0, 2, "1", "3"), "b": (3, 1, 1, "20", "20")}
+
+
+def test_recorded_statistics(spark, sf0001, tmp_path):
+    from zonal.plans.population import record_statistics, zip_population_profile
+    from zonal.sources.tables import read_table
+    stats = {r.column_name: r for r in record_statistics(
+        spark, read_table(spark, sf0001, "zip_population"), str(tmp_path / "zp"), "zip_population_stats").collect()}
+    prof = {r.column_name: r for r in zip_population_profile(spark, sf0001).collect()}
+    for c in ("zip", "county", "geoid", "zpop"):
+        assert stats[c].min_value == prof[c].min_value and stats[c].max_value == prof[c].max_value
+        assert int(stats[c].nulls) == prof[c].nulls
+    info = {r.col_name: r.data_type for r in spark.sql("DESCRIBE TABLE EXTENDED zip_population_stats").collect()}
+    assert f"{prof['zip'].rows} rows" in info["Statistics"]

@@ -21,10 +21,21 @@ def zip_population_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile_table(read_table(spark, base_dir, "zip_population"), ["zip", "county", "geoid", "zpop"])
 
 
-def record_statistics(spark: SparkSession, df: DataFrame, table: str) -> None:
-    """Save ``df`` as a catalog table and record column statistics for the planner."""
-    df.write.mode("overwrite").saveAsTable(table)
+def record_statistics(spark: SparkSession, df: DataFrame, path: str, table: str) -> DataFrame:
+    """Store ``df`` at ``path``, register it as catalog table ``table`` and record
+    row and column statistics (counts, NULLs, distinct values, min, max) that the
+    cost-based planner uses for join ordering and broadcast decisions.  Returns the
+    recorded column statistics as rows."""
+    df.write.mode("overwrite").parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=path, source="parquet")
     spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR ALL COLUMNS")
+    rows = []
+    for c in df.columns:
+        info = {r.info_name: r.info_value for r in spark.sql(f"DESCRIBE EXTENDED {table} {c}").collect()}
+        rows.append((c, info.get("min"), info.get("max"), info.get("num_nulls"), info.get("distinct_count")))
+    return spark.createDataFrame(rows, "column_name string, min_value string, max_value string, nulls string, "
+                                       "distinct_values string")
 
 
 ZIP_POPULATION_ONE_PER_ZIP_SQL = """SELECT zip, county, geoid, zpop FROM (
