@@ -20,9 +20,11 @@ from zonal.streaming.common import (
     batch_writer, file_stream, latest_versions, read_batches, run_until_caught_up,
 )
 
-# Delay for event-time state eviction on arrival timestamps.  Copies of a record
-# carry the same arrival time and arrive together, so a short delay is exact.
-ARRIVAL_DELAY = "1 hour"
+# Delay for evicting deduplication state, on arrival timestamps.  Copies of a
+# record carry the same arrival time and arrive together, so any delay finds them;
+# rows older than the watermark are dropped by the deduplication, so the delay also
+# bounds how far out of order files may arrive.  One day of record keys is kept.
+ARRIVAL_DELAY = "1 day"
 
 
 def _schema(spark: SparkSession, directory: str, file_glob: str):
