@@ -66,13 +66,11 @@ def write_case_reports(spark: SparkSession, raw: DataFrame, target: str) -> Data
     counts = checked.agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("rows_rejected"),
-    )
-    kept = spark.read.parquet(f"{target}/reports").agg(F.count(F.lit(1)).alias("rows_kept"))
-    return counts.crossJoin(kept).select(
-        "rows_read", "rows_rejected",
-        (F.col("rows_read") - F.col("rows_rejected") - F.col("rows_kept")).alias("rows_collapsed"),
-        "rows_kept",
-    )
+    ).first()
+    kept = spark.read.parquet(f"{target}/reports").count()
+    read, rejected = counts["rows_read"], counts["rows_rejected"]
+    return spark.createDataFrame([(read, rejected, read - rejected - kept, kept)],
+                                 "rows_read bigint, rows_rejected bigint, rows_collapsed bigint, rows_kept bigint")
 
 
 def totals_by_location(reports: DataFrame, value: str, include_world: bool = True) -> DataFrame:
