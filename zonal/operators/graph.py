@@ -81,16 +81,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, key: str = "node",
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
+def _jump(cur: DataFrame) -> DataFrame:
+    look = cur.select(F.col("v").alias("rv"), F.col("r").alias("rr"))
+    return cur.join(look, cur["r"] == look["rv"], "left").select("v", F.coalesce("rr", "r").alias("r"))
+
+
 def resolve_roots(parent: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Follow ``(v, p)`` pointers (``p`` NULL at a root) to the root of each chain by
-    pointer jumping: each round replaces a pointer by its pointer's pointer, so a
-    chain of length n needs about log2(n) rounds.  Pointers must form no cycles."""
+    pointer jumping: each jump replaces a pointer by its pointer's pointer, so a
+    chain of length n needs about log2(n) jumps.  Two jumps run in one plan between
+    stored states.  Pointers must form no cycles."""
     state = RoundState()
     cur = parent.select("v", F.coalesce("p", "v").alias("r")).transform(state.keep)
     for _ in range(max_rounds):
-        look = cur.select(F.col("v").alias("rv"), F.col("r").alias("rr"))
-        nxt = cur.join(look, cur["r"] == look["rv"], "left").select("v", F.coalesce("rr", "r").alias("r")) \
-            .transform(state.keep)
+        nxt = _jump(_jump(cur)).transform(state.keep)
         changed = nxt.join(cur.select("v", F.col("r").alias("old")), "v").filter(F.col("r") != F.col("old")) \
             .limit(1).count()
         cur = nxt
