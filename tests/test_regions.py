@@ -169,3 +169,13 @@ def test_written_merge_tables(spark, sf0001, tmp_path):
     assert lists == zones.zip_neighbor_lists(spark, sf0001).count()
     rounds = regions.write_regions(spark, sf0001, str(tmp_path / "r"))
     assert spark.read.parquet(str(tmp_path / "r" / "run")).first().rounds == rounds >= 1
+
+
+def test_uncovered_population_matches_model(spark, sf001):
+    served = {r.code for r in zones.served_codes(spark, sf001).collect()}
+    _, pops, adj = real_graph(spark, sf001)
+    covered = {z for z in pops if z in served or any(n in served for n in adj[z])}
+    row = zones.uncovered_population(spark, sf001).first()
+    assert row.zones == len(pops) and row.zones_uncovered == len(pops) - len(covered)
+    assert row.population == sum(p or 0 for p in pops.values())
+    assert row.population_uncovered == sum(pops[z] or 0 for z in pops if z not in covered)

@@ -229,3 +229,20 @@ PEAK_DAY_PER_LOCATION_SQL = f"""WITH {VALID_REPORTS_DUCKDB},
 d AS (SELECT location, date, CAST(sum(new_cases) AS BIGINT) AS cases FROM valid GROUP BY location, date),
 r AS (SELECT *, row_number() OVER (PARTITION BY location ORDER BY cases DESC, date) AS rn FROM d WHERE cases IS NOT NULL)
 SELECT location, date AS peak_date, cases FROM r WHERE rn = 1"""
+
+
+def case_fatality_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per location over valid reports: total cases, total deaths and the case
+    fatality ratio deaths / cases (NULL when cases are NULL or not positive)."""
+    r = load_reports(spark, base_dir)
+    g = r.groupBy("location").agg(F.sum("new_cases").cast("bigint").alias("cases"),
+                                  F.sum("new_deaths").cast("bigint").alias("deaths"))
+    ratio = F.when(F.col("cases") > 0, F.col("deaths").cast("double") / F.col("cases").cast("double"))
+    return g.select("location", "cases", "deaths", ratio.alias("fatality"))
+
+
+CASE_FATALITY_BY_LOCATION_SQL = f"""WITH {VALID_REPORTS_DUCKDB},
+g AS (SELECT location, CAST(sum(new_cases) AS BIGINT) AS cases, CAST(sum(new_deaths) AS BIGINT) AS deaths
+      FROM valid GROUP BY location)
+SELECT location, cases, deaths,
+       CASE WHEN cases > 0 THEN CAST(deaths AS DOUBLE) / CAST(cases AS DOUBLE) END AS fatality FROM g"""

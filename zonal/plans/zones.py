@@ -147,3 +147,29 @@ def er_distance_per_zone(spark: SparkSession, base_dir: str) -> DataFrame:
     sites = er_facilities(spark, base_dir).select("facility_id", "lon", "lat")
     best = nearest_unbounded(z, sites, ["zip"], "facility_id")
     return best.select("zip", "facility_id", "distance_miles")
+
+
+def coverage_by_zone(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every area with its population (NULL as 0) and whether an emergency
+    department is inside it or in a touching area."""
+    served = served_codes(spark, base_dir)
+    e = edges(spark, base_dir)
+    near = e.join(served, e["src"] == served["code"], "left_semi").select(F.col("dst").alias("code"))
+    covered = served.unionByName(near).distinct().withColumn("covered", F.lit(True))
+    z = zone_pop(spark, base_dir)
+    return z.join(covered, z["zip"] == covered["code"], "left").select(
+        "zip", F.coalesce(F.col("pop"), F.lit(0)).alias("pop"), F.coalesce("covered", F.lit(False)).alias("covered"))
+
+
+def uncovered_population(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many areas and residents have no emergency department inside their ZIP area
+    or a touching one: one row with totals and the uncovered share."""
+    c = coverage_by_zone(spark, base_dir)
+    a = c.agg(
+        F.count(F.lit(1)).alias("zones"),
+        F.count_if(~F.col("covered")).alias("zones_uncovered"),
+        F.sum("pop").cast("bigint").alias("population"),
+        F.sum(F.when(~F.col("covered"), F.col("pop")).otherwise(F.lit(0))).cast("bigint").alias("population_uncovered"),
+    )
+    share = F.when(F.col("population") > 0, F.col("population_uncovered") / F.col("population"))
+    return a.select("*", share.alias("uncovered_share"))
