@@ -7,8 +7,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from zonal.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -19,6 +17,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from zonal.session import build_session
     s = build_session("local[*]", shuffle_partitions=8, app="zonal-tests", driver_memory="6g")
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None):
