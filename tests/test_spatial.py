@@ -179,3 +179,32 @@ def test_er_distance_per_zone_matches_brute_force(spark, sf001):
         exp[r.zcta5ce10] = (best[0], round(hav(x, y, best[1], best[2]), 6))
     got = {r.zip: (r.facility_id, round(r.distance_miles, 6)) for r in zones.er_distance_per_zone(spark, sf001).collect()}
     assert got == exp
+
+
+def test_uncovered_row_of_four(spark, tables):
+    """Areas A-B-C-D in a row, a facility in each, the emergency service only in A:
+    B is covered by touching A, C and D are not."""
+    import datetime as dt
+    from zonal.plans import zones
+    codes = ["10001", "10002", "10003", "10004"]
+    zone_rows = [(c, c, "B5", "G6350", "S", 1, 0, "+0.5", f"+{i}.5", [square(i, 0, i + 1, 1)])
+                 for i, c in enumerate(codes)]
+    fac_schema = ("facility_id string, facility_name string, description string, address1 string, "
+                  "address2 string, city string, state string, zip_code string, county_code string, "
+                  "county string, latitude double, longitude double, extracted_at timestamp")
+    t = dt.datetime(2020, 1, 1)
+    fac_rows = [(str(i), f"F{i}", "Hospital", "a", None, "c", "NY", c, "1", "X", 0.5, i + 0.5, t)
+                for i, c in enumerate(codes)]
+    base = tables(
+        zip_zones=(zone_rows, "zcta5ce10 string, geoid10 string, classfp10 string, mtfcc10 string, "
+                              "funcstat10 string, aland10 bigint, awater10 bigint, intptlat10 string, "
+                              "intptlon10 string, shape array<array<array<struct<lon:double,lat:double>>>>"),
+        facilities=(fac_rows, fac_schema),
+        certifications=([("0", "F0", "Hospital", "Inpatient Services", "Emergency Department", None, "X"),
+                         ("1", "F1", "Hospital", "Beds", "Medical", 10, "X")],
+                        "facility_id string, facility_name string, description string, attribute_type string, "
+                        "attribute_value string, measure_value bigint, county string"),
+    )
+    assert sorted(r.zip for r in zones.uncovered_facility_zips(spark, base).collect()) == ["10003", "10004"]
+    hops = {r.zip: r.hops for r in zones.er_hops_per_zip(spark, base).collect()}
+    assert hops == {"10001": 0, "10002": 1, "10003": 2, "10004": 3}
