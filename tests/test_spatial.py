@@ -94,6 +94,10 @@ CASES = [
     ("P", [square(60, 0, 61, 1)]),                       # identical to O
     ("Q", [square(70, 0, 73, 3)]),
     ("R", [square(70, 1, 71, 2)]),                       # inside Q, sharing part of its west edge
+    ("S", [square(80, 0, 84, 4)]),
+    ("T", [[ring((80, 2), (82, 1), (83, 2), (82, 3))]]),  # inside S, meeting its edge at one point
+    ("U", [[ring((90, 0), (96, 0), (96, 6), (90, 6)), ring((92, 2), (92, 4), (94, 4), (94, 2))]]),
+    ("V", [[ring((92, 3), (93, 2.5), (93.5, 3), (93, 3.5))]]),  # in U's hole, meeting its rim at one point
 ]
 
 
@@ -101,7 +105,7 @@ def test_touching_cases(spark):
     z = spark.createDataFrame(CASES, SHAPE)
     got = {tuple(r) for r in touching_pairs(z, "key", "shape").collect()}
     assert got == {("A", "B"), ("A", "C"), ("B", "C"), ("A", "D"), ("B", "D"), ("C", "D"), ("I", "J"), ("K", "L"),
-                   ("M", "N")}
+                   ("M", "N"), ("U", "V")}
     e = adjacency_edges(z, "key", "shape")
     assert e.filter(F.col("src") == F.col("dst")).count() == 0
     fwd = {tuple(r) for r in e.collect()}

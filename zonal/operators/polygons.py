@@ -17,9 +17,9 @@ pair of segments is tested with orientation arithmetic:
   on the same side (identical shapes, a shape inside another sharing an edge),
   while neighbours traverse their shared edges in opposite directions.
 
-Two areas touch when some pair is in contact and no pair overlaps.  A shape inside
-another that meets its boundary only at single points is not detected as
-overlapping.
+Two areas touch when some pair is in contact and no pair overlaps, and neither
+area has a test point strictly inside the other (a shape nested in another that
+meets its boundary only at points).
 """
 
 from __future__ import annotations
@@ -132,7 +132,47 @@ def touching_pairs(zones: DataFrame, key: str, shape: str, cell: float | None =
     )
     flags = j.select("a", "b", (crossing | near).alias("contact"), (crossing | same_way).alias("crossing"))
     per_pair = flags.groupBy("a", "b").agg(F.max("contact").alias("contact"), F.max("crossing").alias("crossing"))
-    return per_pair.filter(F.col("contact") & ~F.col("crossing")).select("a", "b")
+    candidates = per_pair.filter(F.col("contact") & ~F.col("crossing")).select("a", "b")
+    nested = nested_pairs(zones, key, shape, segs, candidates, size, eps)
+    return candidates.join(nested, ["a", "b"], "left_anti")
+
+
+def ring_test_points(zones: DataFrame, key: str, shape: str) -> DataFrame:
+    """A few points on every ring: its first vertex and the midpoints of its first two
+    segments."""
+    rings = zones.select(key, F.explode(F.flatten(F.col(shape))).alias("r")).filter(F.size("r") >= 3)
+    r = F.col("r")
+    pts = F.array(
+        F.struct(r[0]["lon"].alias("px"), r[0]["lat"].alias("py")),
+        F.struct(((r[0]["lon"] + r[1]["lon"]) / 2).alias("px"), ((r[0]["lat"] + r[1]["lat"]) / 2).alias("py")),
+        F.struct(((r[1]["lon"] + r[2]["lon"]) / 2).alias("px"), ((r[1]["lat"] + r[2]["lat"]) / 2).alias("py")),
+    )
+    return rings.select(key, F.explode(pts).alias("p")).select(key, "p.px", "p.py")
+
+
+def nested_pairs(zones: DataFrame, key: str, shape: str, segs: DataFrame, pairs: DataFrame, size: float,
+                 eps: float) -> DataFrame:
+    """Pairs ``(a, b)`` where a test point of one area lies strictly inside the other
+    (the interiors overlap although the boundaries only meet at points).
+
+    Inside is decided by casting a ray east from the point and counting the other
+    area's boundary segments it crosses; only segments in the point's latitude band
+    of the grid can cross it, so the join is on (area, band)."""
+    bands = segs.withColumn("cy", F.explode(F.sequence(
+        F.floor((F.least("y1", "y2") - eps) / size), F.floor((F.greatest("y1", "y2") + eps) / size))))
+    pts = ring_test_points(zones, key, shape)
+    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    probes = both.join(pts.withColumnRenamed(key, "a"), "a").withColumn("cy", F.floor(F.col("py") / size))
+    j = probes.join(bands.withColumnRenamed(key, "b"), ["b", "cy"])
+    px, py = F.col("px"), F.col("py")
+    x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
+    crosses = ((y1 > py) != (y2 > py)) & (px < x1 + (py - y1) * (x2 - x1) / (y2 - y1))
+    on_edge = _point_segment_dist2(px, py, x1, y1, x2, y2) <= eps * eps
+    per_point = j.groupBy("a", "b", "px", "py").agg(
+        F.max(on_edge).alias("on_edge"), F.count_if(crosses).alias("crossings"))
+    inside = per_point.filter(~F.col("on_edge") & (F.col("crossings") % 2 == 1))
+    hit = inside.select("a", "b").distinct()
+    return hit.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def adjacency_edges(zones: DataFrame, key: str, shape: str, cell: float | None = None) -> DataFrame:
