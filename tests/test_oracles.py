@@ -13,7 +13,7 @@ CASES = [
     (epidemic, ["case_reports_load", "case_totals_by_location", "case_totals_excluding_world",
                 "death_totals_in_date_range", "cases_per_million", "cases_per_million_filled",
                 "daily_cases_smoothed", "weekly_cases_by_continent", "peak_day_per_location",
-                "case_fatality_by_location"]),
+                "case_fatality_by_location", "deaths_per_million"]),
     (salaries, ["salary_population_stddev", "salary_moments", "salary_stddev_by_dept"]),
     (population, ["zip_population_one_per_zip", "zip_population_profile"]),
     (facilities, ["facilities_current", "facilities_load_audit", "facility_zip5", "certifications_orphans",

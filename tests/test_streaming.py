@@ -80,3 +80,15 @@ def test_shipment_ingest_equals_bulk_load(spark, sf0001, tmp_path):
     exp = shipments.load_shipments(spark, sf0001)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, exp.collect()), key=repr)
     assert spark.read.parquet(f"{target}/warnings").count() > 0
+
+
+def test_hourly_calls_survive_restart(spark, sf001, tmp_path):
+    files = split_table(f"{sf001}/incident_calls.parquet", str(tmp_path / "in"), "calls", "logged_at", 4)
+    target = str(tmp_path / "h")
+    arrive(files[:2])
+    jobs.hourly_calls_per_zip(spark, str(tmp_path / "in"), "calls-*.parquet", target, max_files_per_trigger=1)
+    arrive(files[2:])
+    got = jobs.hourly_calls_per_zip(spark, str(tmp_path / "in"), "calls-*.parquet", target, max_files_per_trigger=1)
+    calls = facilities.distinct_calls(spark, sf001).filter(F.col("zip") != "")
+    exp = calls.groupBy("zip", F.date_trunc("hour", "received_at").alias("w")).agg(F.count(F.lit(1)))
+    assert set(map(tuple, got.collect())) == set(map(tuple, exp.collect()))

@@ -246,3 +246,18 @@ g AS (SELECT location, CAST(sum(new_cases) AS BIGINT) AS cases, CAST(sum(new_dea
       FROM valid GROUP BY location)
 SELECT location, cases, deaths,
        CASE WHEN cases > 0 THEN CAST(deaths AS DOUBLE) / CAST(cases AS DOUBLE) END AS fatality FROM g"""
+
+
+def deaths_per_million(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(total deaths / population) * 1e6 per location, under the same population
+    rules as :func:`cases_per_million`; no row without a usable population or total."""
+    totals = totals_by_location(load_reports(spark, base_dir), "new_deaths")
+    j = totals.join(location_population(spark, base_dir), "location")
+    return j.filter(F.col("total").isNotNull()).select(
+        "location", ((F.col("total").cast("double") / F.col("population")) * F.lit(1000000.0)).alias("rate"))
+
+
+DEATHS_PER_MILLION_SQL = f"""WITH {VALID_REPORTS_DUCKDB}, {LOCATION_POPULATION_DUCKDB},
+t AS (SELECT location, CAST(sum(new_deaths) AS BIGINT) AS total FROM valid GROUP BY location)
+SELECT t.location, (CAST(t.total AS DOUBLE) / lp.population) * 1000000.0 AS rate
+FROM t JOIN lp ON t.location = lp.location WHERE t.total IS NOT NULL"""
