@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonal.functions.columns import month_key, truncating_divide, zip_as_int
-from zonal.operators.keys import one_row_per_key
 from zonal.operators.ranking import rank_desc, top_k_per_group
 from zonal.operators.timeseries import centred_mean
 from zonal.session import run_dir
