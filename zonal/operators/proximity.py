@@ -28,9 +28,15 @@ def grid_size_for(radius_miles: float) -> float:
     return 360.0 / cells
 
 
+def _lon_cell(lon, cell: float, nx: int):
+    """Longitude cell on a grid anchored at -180 degrees, wrapped into [0, nx)."""
+    return F.pmod(F.floor((lon + F.lit(180.0)) / cell), F.lit(nx)).cast("int")
+
+
 def site_cells(sites: DataFrame, lon: str, lat: str, cell: float) -> DataFrame:
     """Each site with the one cell holding it."""
-    return sites.withColumn("_cx", F.floor(F.col(lon) / cell).cast("int")) \
+    nx = int(round(360.0 / cell))
+    return sites.withColumn("_cx", _lon_cell(F.col(lon), cell, nx)) \
         .withColumn("_cy", F.floor(F.col(lat) / cell).cast("int"))
 
 
@@ -45,11 +51,10 @@ def probe_cells(probes: DataFrame, lon: str, lat: str, radius_miles: float, cell
     sin_ang = math.sin(min(ang, math.pi / 2))
     dlon = F.degrees(F.asin(F.least(F.lit(1.0), F.lit(sin_ang) / F.cos(F.radians(la)))))
     full = polar | (dlon >= 180.0)
-    x_lo = F.when(full, F.lit(0)).otherwise(F.floor((lo - dlon) / cell)).cast("int")
-    x_hi = F.when(full, F.lit(nx - 1)).otherwise(F.floor((lo + dlon) / cell)).cast("int")
+    shifted = lo + F.lit(180.0)
+    x_lo = F.when(full, F.lit(0)).otherwise(F.floor((shifted - dlon) / cell)).cast("int")
+    x_hi = F.when(full, F.lit(nx - 1)).otherwise(F.floor((shifted + dlon) / cell)).cast("int")
     xs = F.array_distinct(F.transform(F.sequence(x_lo, x_hi), lambda x: F.pmod(x, F.lit(nx))))
-    # Cell indices are taken on the (-180, 180] longitude range used by the sites.
-    xs = F.transform(xs, lambda x: F.when(x >= nx // 2, x - nx).otherwise(x))
     ys = F.sequence(F.floor(lat_lo / cell).cast("int"), F.floor(lat_hi / cell).cast("int"))
     return probes.withColumn("_cx", F.explode(xs)).withColumn("_cy", F.explode(ys))
 
@@ -61,7 +66,12 @@ def within_radius(probes: DataFrame, sites: DataFrame, radius_miles: float,
     """Every (probe, site) pair strictly closer than ``radius_miles``, with the
     great-circle distance.  Probe and site coordinate columns must have different
     names.  Rows with a NULL coordinate match nothing."""
-    cell = cell or grid_size_for(radius_miles)
+    # A cell much smaller than the radius would list a huge number of cells per probe;
+    # the size is kept at least a quarter of the radius's latitude span.
+    auto = grid_size_for(radius_miles)
+    cell = max(cell, auto / 4) if cell else auto
+    # Longitude cells wrap at the 180th meridian, so the size must divide 360.
+    cell = 360.0 / max(1, int(round(360.0 / cell)))
     p = probe_cells(probes.filter(F.col(probe_lon).isNotNull() & F.col(probe_lat).isNotNull()),
                     probe_lon, probe_lat, radius_miles, cell)
     s = site_cells(sites.filter(F.col(site_lon).isNotNull() & F.col(site_lat).isNotNull()),
