@@ -1,6 +1,5 @@
 import os
 import sys
-import tempfile
 from pathlib import Path
 
 import pytest
@@ -20,10 +19,6 @@ def spark():
     from zonal.session import build_session
     s = build_session("local[*]", shuffle_partitions=8, app="zonal-tests", driver_memory="6g")
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        work = tempfile.mkdtemp(prefix="zonal-test-")
-        s.conf.set("spark.checkpoint.dir", work)
-        s.sparkContext.setCheckpointDir(work)
     yield s
     s.stop()
 

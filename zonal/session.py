@@ -11,23 +11,22 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "zonal",
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "zonal",
                   driver_memory: str | None = None) -> SparkSession:
-    """A session configured the way the jobs expect: UTC, ANSI, AQE on, no UI."""
-    b = SparkSession.builder
-    if driver_memory:
-        b = b.config("spark.driver.memory", driver_memory)
-    return (
-        b.master(master)
-        .appName(app)
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
-    )
+    """A session configured the way the jobs expect: UTC, AQE on, no UI.  Master,
+    partition count and memory keep the cluster's settings unless they are passed."""
+    conf = {
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.master": master,
+        "spark.sql.shuffle.partitions": shuffle_partitions,
+        "spark.driver.memory": driver_memory,
+    }
+    return SparkSession.builder.appName(app).config(
+        map={k: str(v) for k, v in conf.items() if v is not None}).getOrCreate()
 
 
 def _configured_dir(spark: SparkSession) -> str | None:
@@ -56,7 +55,6 @@ def work_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
     path = tempfile.mkdtemp(prefix="zonal-work-")
-    spark.conf.set(CHECKPOINT_KEY, path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 
