@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,13 +19,17 @@ from zonal.session import materialize
 from zonal.sources.tables import read_table
 
 END = b"\0\0\0\0"
+STOPS = (b".", b",")
+#: Byte-level vocabularies write bytes that are no printable Latin-1 letter as code points from 256 on.
+BYTE_LETTERS = {b: 256 + n for n, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 CACHED_WORDS = 400_000
 
 _encoders: dict[str, "WordEncoder"] = {}
 
 
 class WordEncoder:
-    """Token ids of texts, by a tokenizer that never merges across white space.
+    """Token ids of texts, by a byte-level tokenizer that lower-cases and never merges
+    across white space, nor between a letter or digit and a following stop or comma.
 
     Each word's ids are kept as little-endian 32-bit bytes, so a text costs one look-up
     a word.  The first ``CACHED_WORDS`` distinct words stay for the life of the worker
@@ -38,10 +43,13 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
-        split = [t.split() for t in texts]
-        new = list(set().union(*split).difference(self.known))
-        ids = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-        fresh = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, ids)}
+        # "<|" may begin a special token, which is told by its case
+        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
+        new = set().union(*split).difference(self.known)
+        stems = {w: w[:-1] if w[-1:] in STOPS and w[-2:-1].isalnum() else w for w in new}
+        fresh = self._encode(set(stems.values()).union(STOPS).difference(self.known))
+        look = _Both(fresh, self.known)
+        fresh |= {w: look[s] + look[w[-1:]] for w, s in stems.items() if s is not w}
         if len(self.known) < CACHED_WORDS:
             self.known |= fresh
             look = self.known
@@ -49,16 +57,28 @@ class WordEncoder:
             look = _Both(fresh, self.known)
         return [b"".join(map(look.__getitem__, s)) for s in split]
 
+    def _encode(self, new: set[bytes]) -> dict[bytes, bytes]:
+        """Plain lower-case Latin words go straight to the merges, as the tokenizer's
+        normalizing and splitting leave them as they are."""
+        out, rest, merge = {}, [], self.tokenizer.model.tokenize
+        for w in new:
+            word = w.decode()
+            if word.isalpha() and word.islower() and (word.isascii() or max(word) < "\u0250"):
+                out[w] = array("I", [t.id for t in merge(w.decode("latin-1").translate(BYTE_LETTERS))]).tobytes()
+            else:
+                rest.append(w)
+        ids = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
+        return out | {w: array("I", e.ids).tobytes() for w, e in zip(rest, ids)}
 
-class _Both(dict):
-    """A dict that looks missing keys up in a second one."""
+
+class _Both:
+    """Looks keys up in one dict and then in another."""
 
     def __init__(self, first: dict, second: dict):
-        super().__init__(first)
-        self.second = second
+        self.first, self.second = first, second
 
-    def __missing__(self, key):
-        return self.second[key]
+    def __getitem__(self, key: bytes) -> bytes:
+        return self.first[key] if key in self.first else self.second[key]
 
 
 def encoder(path: str) -> WordEncoder:
