@@ -77,35 +77,33 @@ def bucket_counts(df: DataFrame, hashes: Callable[[Slice], np.ndarray], bits: in
     size, piece = 1 << bits, 1 << min(bits, 17)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int64)
+        total, waiting, held = np.zeros(size, np.uint32), [], 0
         for batch in batches:
             for part in slices(batch.column(0)):
-                total += np.bincount((hashes(part) & np.uint64(size - 1)).astype(np.int64), minlength=size)
+                waiting.append((hashes(part) & np.uint64(size - 1)).astype(np.uint32))
+                held += len(waiting[-1])
+                if held > size:
+                    total += np.bincount(np.concatenate(waiting), minlength=size).astype(np.uint32)
+                    waiting, held = [], 0
+        if held:
+            total += np.bincount(np.concatenate(waiting), minlength=size).astype(np.uint32)
         if total.any():
-            blocks = total.reshape(-1, piece)
-            packed = [pa.compress(b.astype(np.uint32 if b.max() < 1 << 32 else np.uint64), "zstd", asbytes=True)
-                      for b in blocks]
-            wide = [bool(b.max() >= 1 << 32) for b in blocks]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(len(blocks)), pa.int32()), pa.array(wide), pa.array(packed, pa.binary())],
-                names=["piece", "wide", "counts"])
-
-    def unpack(packed: bytes, wide: bool) -> np.ndarray:
-        kind = np.dtype(np.uint64 if wide else np.uint32)
-        return np.frombuffer(pa.decompress(packed, piece * kind.itemsize, "zstd", asbytes=True), kind).astype(np.int64)
+            packed = [pa.compress(b, "zstd", asbytes=True) for b in total.reshape(-1, piece)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(packed)), pa.int32()), pa.array(packed, pa.binary())],
+                                             names=["piece", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for k, wide, packed in zip(*(c.to_pylist() for c in batch.columns)):
-                got = unpack(packed, wide)
-                sums[k] = sums[k] + got if k in sums else got
+            for k, packed in zip(*(c.to_pylist() for c in batch.columns)):
+                got = np.frombuffer(pa.decompress(packed, 4 * piece, "zstd", asbytes=True), np.uint32)
+                sums[k] = sums.get(k, 0) + got.astype(np.int64)
         if sums:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(sums.keys(), pa.int32()), pa.array([v.tobytes() for v in sums.values()], pa.binary())],
                 names=["piece", "counts"])
 
-    parts = df.select(text).mapInArrow(count, "piece int, wide boolean, counts binary")
+    parts = df.select(text).mapInArrow(count, "piece int, counts binary")
     found = parts.repartition(size // piece, "piece").mapInArrow(add, "piece int, counts binary").collect()
     out = np.zeros((size // piece, piece), np.int64)
     for row in found:
