@@ -68,13 +68,15 @@ def passes(words: np.ndarray, h: np.ndarray) -> np.ndarray:
 
 
 def bucket_counts(df: DataFrame, hashes: Callable[[Slice], np.ndarray], bits: int = 21,
-                  text: str = "text") -> np.ndarray:
+                  text: str = "text", finish: Callable[[np.ndarray], np.ndarray] | None = None) -> np.ndarray:
     """How many of the hashes of all texts fall in each of 2**``bits`` buckets.
 
     Each task counts into one array and hands it on in compressed pieces, which are
     added up piece by piece; the driver gets one array of fixed size.  A bucket's count is
-    never below that of any one hash in it."""
+    never below that of any one hash in it.  ``finish`` turns a piece of the counts into what
+    is wanted of it, before it leaves its task."""
     size, piece = 1 << bits, 1 << min(bits, 17)
+    finish = finish or np.asarray
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, waiting, held = np.zeros(size, np.uint32), [], 0
@@ -100,12 +102,12 @@ def bucket_counts(df: DataFrame, hashes: Callable[[Slice], np.ndarray], bits: in
                 sums[k] = sums.get(k, 0) + got.astype(np.int64)
         if sums:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(sums.keys(), pa.int32()), pa.array([v.tobytes() for v in sums.values()], pa.binary())],
+                [pa.array(sums.keys(), pa.int32()), pa.array([finish(v).tobytes() for v in sums.values()], pa.binary())],
                 names=["piece", "counts"])
 
     parts = df.select(text).mapInArrow(count, "piece int, counts binary")
     found = parts.repartition(size // piece, "piece").mapInArrow(add, "piece int, counts binary").collect()
-    out = np.zeros((size // piece, piece), np.int64)
+    out = np.tile(finish(np.zeros(piece, np.int64)), (size // piece, 1))
     for row in found:
-        out[row.piece] = np.frombuffer(row.counts, np.int64)
+        out[row.piece] = np.frombuffer(row.counts, out.dtype)
     return out.ravel()
