@@ -92,3 +92,23 @@ def test_hourly_calls_survive_restart(spark, sf001, tmp_path):
     calls = facilities.distinct_calls(spark, sf001).filter(F.col("zip") != "")
     exp = calls.groupBy("zip", F.date_trunc("hour", "received_at").alias("w")).agg(F.count(F.lit(1)))
     assert set(map(tuple, got.collect())) == set(map(tuple, exp.collect()))
+
+
+def test_files_in_any_order_give_every_call_once(spark, sf001, tmp_path):
+    files = split_table(f"{sf001}/incident_calls.parquet", str(tmp_path / "in"), "calls", "logged_at", 3)
+    target = str(tmp_path / "out")
+    for k in (2, 0, 1):  # the newest file comes first
+        arrive([files[k]])
+        out = jobs.dedup_calls(spark, str(tmp_path / "in"), "calls-*.parquet", target)
+    assert set(map(tuple, out.collect())) == set(map(tuple, facilities.distinct_calls(spark, sf001).collect()))
+    assert out.count() == facilities.distinct_calls(spark, sf001).count()
+
+
+def test_streams_read_tables_of_many_files_and_resume(spark, sf0001, tmp_path):
+    from zonal.plans import streams
+    files = split_table(f"{sf0001}/incident_calls.parquet", str(tmp_path / "incident_calls.parquet"), "part", "logged_at", 3)
+    arrive(files[:2])
+    first = streams.call_stream_dedup(spark, str(tmp_path)).count()
+    arrive(files[2:])
+    rows = streams.call_stream_dedup(spark, str(tmp_path)).collect()
+    assert len(rows) > first and set(map(tuple, rows)) == set(map(tuple, facilities.distinct_calls(spark, sf0001).collect()))

@@ -40,8 +40,10 @@ def trunc_decimal(c: str | Column, digits: int = 10) -> Column:
 
 
 def float_value(c: str | Column) -> Column:
-    """Text read as a number and stored as float; NULL when not a number."""
-    return F.trim(col_of(c)).try_cast("float")
+    """Text read as a decimal number and stored as float; NULL when not a number.  Type
+    suffixes, hexadecimal and names such as ``NaN``, which a cast accepts, are no numbers."""
+    c = F.trim(col_of(c))
+    return F.when(c.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"), c.try_cast("float"))
 
 
 def strict_date(c: str | Column, pattern: str) -> Column:

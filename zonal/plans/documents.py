@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonal.functions.columns import strict_date
+from zonal.sources.sinks import publish, write_xml_elements
 from zonal.sources.tables import read_table
 from zonal.sources.xmldocs import parse_documents
 
@@ -138,11 +139,17 @@ def order_line_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_total_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalogue price x quantity summed per product, rounded to cents, with the
     result also rendered as a ``<totalcost partid="..">..</totalcost>`` element."""
-    lines = order_lines(spark, base_dir).filter(F.col("line_total").isNotNull())
-    per = lines.groupBy("partid").agg(F.round(F.sum("line_total"), 2).cast("decimal(38,2)").alias("totalcost"))
-    xml = F.concat(F.lit('<totalcost partid="'), F.col("partid"), F.lit('">'),
-                   F.col("totalcost").cast("string"), F.lit("</totalcost>"))
-    return per.select("partid", "totalcost", xml.alias("xml"))
+    items = unique_orders(spark, base_dir).select(F.explode("items").alias("item"))
+    # Quantities are added up first, so a part in many orders meets the catalogue as one row.
+    sold = items.groupBy(F.col("item.partid").alias("partid")).agg(F.sum("item.quantity").alias("quantity"))
+    prices = catalogue_prices(spark, base_dir).select(F.col("pid").alias("partid"), F.col("catalogue_price").alias("price"))
+    cost = F.round(F.col("quantity") * F.col("price"), 2).cast("decimal(38,2)")
+    per = sold.join(prices, "partid").select("partid", cost.alias("totalcost")).filter("totalcost IS NOT NULL")
+    part = F.replace(F.replace(F.replace("partid", F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;")),
+                     F.lit('"'), F.lit("&quot;"))
+    xml = F.concat(F.lit('<totalcost partid="'), part, F.lit('">'), F.col("totalcost").cast("string"), F.lit("</totalcost>"))
+    return publish(per.select("partid", "totalcost", xml.alias("xml")), "product_total_cost", base_dir,
+                   lambda df, path: write_xml_elements(df, "xml", path, order="partid"))
 
 
 def products_never_ordered(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from zonal.functions.columns import strict_date
 from zonal.operators.keys import asc_key, desc_key, one_row_per_key
 from zonal.operators.timeseries import centred_mean
+from zonal.session import job_dir
+from zonal.sources.sinks import publish, write_key_value, write_tuples
 from zonal.sources.tables import read_table
 
 REPORT_COLUMNS = ["report_id", "date", "location", "district", "new_cases", "new_deaths", "reported_at"]
@@ -51,8 +53,12 @@ def load_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def case_reports_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validated reports: strict dates, invalid rows rejected, resent reports once."""
-    return load_reports(spark, base_dir)
+    """Validated reports: strict dates, invalid rows rejected, resent reports once.  The
+    reports, the rejected rows and the counts of both are stored."""
+    target = job_dir(spark, "case_reports_load", base_dir)
+    counts = write_case_reports(spark, read_table(spark, base_dir, "case_reports"), target)
+    counts.write.mode("overwrite").parquet(f"{target}/counts")
+    return spark.read.parquet(f"{target}/reports")
 
 
 def write_case_reports(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
@@ -81,11 +87,13 @@ def totals_by_location(reports: DataFrame, value: str, include_world: bool = Tru
 
 
 def case_totals_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
-    return totals_by_location(load_reports(spark, base_dir), "new_cases", include_world=True)
+    totals = totals_by_location(load_reports(spark, base_dir), "new_cases", include_world=True)
+    return publish(totals, "case_totals_by_location", base_dir, lambda df, path: write_key_value(df, "location", "total", path))
 
 
 def case_totals_excluding_world(spark: SparkSession, base_dir: str) -> DataFrame:
-    return totals_by_location(load_reports(spark, base_dir), "new_cases", include_world=False)
+    totals = totals_by_location(load_reports(spark, base_dir), "new_cases", include_world=False)
+    return publish(totals, "case_totals_excluding_world", base_dir, lambda df, path: write_key_value(df, "location", "total", path))
 
 
 def parse_bound(text: str) -> dt.date:
@@ -108,7 +116,9 @@ def totals_in_date_range(reports: DataFrame, value: str, start: str, end: str) -
 
 def death_totals_in_date_range(spark: SparkSession, base_dir: str, start: str = "2019-12-31",
                                end: str = "2020-04-25") -> DataFrame:
-    return totals_in_date_range(load_reports(spark, base_dir), "new_deaths", start, end)
+    totals = totals_in_date_range(load_reports(spark, base_dir), "new_deaths", start, end)
+    return publish(totals, "death_totals_in_date_range", base_dir,
+                   lambda df, path: write_tuples(df, "location", "total", path)).orderBy("location")
 
 
 def location_population(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -126,9 +136,10 @@ def cases_per_million(spark: SparkSession, base_dir: str) -> DataFrame:
     """(total / population) * 1e6 per location; no row without a usable population."""
     totals = totals_by_location(load_reports(spark, base_dir), "new_cases")
     j = totals.join(location_population(spark, base_dir), "location")
-    return j.filter(F.col("total").isNotNull()).select(
+    rates = j.filter(F.col("total").isNotNull()).select(
         "location", ((F.col("total").cast("double") / F.col("population")) * F.lit(1000000.0)).alias("rate")
     )
+    return publish(rates, "cases_per_million", base_dir, lambda df, path: write_key_value(df, "location", "rate", path))
 
 
 def cases_per_million_filled(spark: SparkSession, base_dir: str, default: float = -1.0) -> DataFrame:
@@ -139,7 +150,8 @@ def cases_per_million_filled(spark: SparkSession, base_dir: str, default: float
     rate = F.when(F.col("population").isNull(), F.lit(default)).otherwise(
         (F.lit(1000000.0) * F.col("total").cast("double")) / F.col("population")
     )
-    return j.select("location", rate.alias("rate")).orderBy("location")
+    return publish(j.select("location", rate.alias("rate")), "cases_per_million_filled", base_dir,
+                   lambda df, path: write_tuples(df, "location", "rate", path)).orderBy("location")
 
 
 def daily_cases(reports: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ from zonal.session import run_dir
 from zonal.sources.delimited import (
     ColumnSpec, LoadSpec, audit_frame, conform_columns, load_warnings, with_row_ids, write_typed,
 )
-from zonal.sources.tables import read_table, spread
+from zonal.sources.sinks import export_csv, publish
+from zonal.sources.tables import read_table
 
 # Column order of the shipment file; widths and numeric types of the typed table.
 SHIPMENT_COLUMNS = [
@@ -65,7 +66,7 @@ def bulk_load(spark: SparkSession, raw: DataFrame, target: str) -> dict[str, str
     warnings and audit are computed from the same conformed plan; each output is one
     distributed job with no data passing through the driver.
     """
-    rows = spread(with_row_ids(raw))
+    rows = with_row_ids(raw)
     write_typed(typed_shipments(rows), f"{target}/table")
     write_typed(load_warnings(rows, SHIPMENT_SPEC), f"{target}/warnings")
     # The audit needs only counts: rows from the written table's metadata, values
@@ -113,7 +114,7 @@ def monthly_dosage_smoothed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dosage units per ``yyyyMM`` month with a centred three-month mean (truncated).
     Rows without a valid date form a last group with ``time`` NULL."""
     g = _monthly(load_shipments(spark, base_dir), [])
-    return g.select("time", "dosage", "smooth")
+    return publish(g.select("time", "dosage", "smooth"), "monthly_dosage_smoothed", base_dir, export_csv)
 
 
 def monthly_dosage_smoothed_by_drug(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -163,9 +164,9 @@ def zip_mme_per_capita_ranked(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_zip_mme_per_capita(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` buyer ZIPs with the most mme per resident, ranked among all ZIPs."""
-    return zip_mme_per_capita_ranked(spark, base_dir).orderBy(
-        F.col("normalized").desc(), F.col("zip").asc()
-    ).limit(k)
+    order = [F.col("normalized").desc(), F.col("zip").asc()]
+    top = zip_mme_per_capita_ranked(spark, base_dir).orderBy(*order).limit(k)
+    return publish(top, "top_zip_mme_per_capita", base_dir, export_csv).orderBy(*order)
 
 
 def top_buyers_by_mme_per_year(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:

@@ -12,6 +12,7 @@ from zonal.operators.polygons import adjacency_edges, grid_cells
 from zonal.operators.proximity import nearest_unbounded
 from zonal.plans.facilities import er_facilities, er_facility_ids, facilities_current
 from zonal.session import run_dir
+from zonal.sources.sinks import export_csv, publish
 from zonal.sources.tables import read_table, table_path
 
 KEY = "zcta5ce10"
@@ -112,7 +113,7 @@ def uncovered_facility_zips(spark: SparkSession, base_dir: str) -> DataFrame:
     codes = facilities_current(spark, base_dir, ["zip_code"]).select(zip5("zip_code").alias("code")).distinct()
     z = zones(spark, base_dir).select(F.col(KEY).alias("zip"))
     cand = z.join(codes, z["zip"] == codes["code"], "left_semi")
-    return uncovered(spark, base_dir, cand)
+    return publish(uncovered(spark, base_dir, cand), "uncovered_facility_zips", base_dir, export_csv)
 
 
 def uncovered_zips_in_range(spark: SparkSession, base_dir: str, lo: int = 10000, hi: int = 14975) -> DataFrame:
@@ -120,7 +121,8 @@ def uncovered_zips_in_range(spark: SparkSession, base_dir: str, lo: int = 10000,
     touching area."""
     z = zones(spark, base_dir).select(F.col(KEY).alias("zip"))
     n = F.col("zip").try_cast("int")
-    return uncovered(spark, base_dir, z.filter((n > lo) & (n <= hi)))
+    found = uncovered(spark, base_dir, z.filter((n > lo) & (n <= hi)))
+    return publish(found, "uncovered_zips_in_range", base_dir, export_csv)
 
 
 def er_hops_per_zip(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -67,6 +68,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, name: str, base_dir: str) -> str:
+    """The folder under the work folder where the job ``name`` keeps what it makes of the
+    tables in ``base_dir``.  It is the same in every run: a load replaces its former
+    result there and a stream goes on where it stopped."""
+    return f"{work_dir(spark)}/{name}-{zlib.crc32(base_dir.rstrip('/').encode()):08x}"
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python code can touch a local folder."""
     if path.startswith("file:"):

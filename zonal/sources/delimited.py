@@ -176,12 +176,14 @@ def audit_frame(raw: DataFrame, spec: LoadSpec, skipped: Column | None = None) -
 
 
 def read_delimited(spark: SparkSession, path: str, spec: LoadSpec, sep: str = ",") -> DataFrame:
-    """Read delimited text with an all-text schema, by position."""
-    schema = ", ".join(f"`{n}` string" for n in spec.names)
+    """Read delimited text with an all-text schema, by position.  ``_row_text`` holds the whole
+    line where its number of fields is wrong."""
+    schema = ", ".join(f"`{n}` string" for n in [*spec.names, "_row_text"])
     return (
         spark.read.option("header", str(spec.header).lower())
         .option("sep", sep)
         .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_row_text")
         .schema(schema)
         .csv(path)
     )
@@ -218,8 +220,8 @@ def load_delimited(spark: SparkSession, path: str, spec: LoadSpec, target: str,
     database bulk loader does, and return the audit row.
 
     Header lines (rows repeating the column names) are skipped when ``spec.header``
-    is set; a row whose required column cannot be typed is rejected to
-    ``target/rejected``; bad values in nullable columns become NULL and long text is
+    is set; a row with too many or too few fields or whose required column cannot be typed
+    is rejected to ``target/rejected``; bad values in nullable columns become NULL and long text is
     cut (``target/warnings``, for loaded rows); duplicate keys after the load are deleted to
     ``target/deleted``.  ``read = skipped + loaded + rejected = committed``, and
     ``loaded`` counts rows later deleted.
@@ -231,10 +233,10 @@ def load_delimited(spark: SparkSession, path: str, spec: LoadSpec, target: str,
     marked = raw.withColumn("_skip", skip)
     data = marked.filter(~F.col("_skip")).drop("_skip")
     conformed = conform_columns(data, spec)
-    bad = required_missing(spec)
+    bad = required_missing(spec) | F.col("_row_text").isNotNull()
     good = conformed.filter(~bad)
     conformed.filter(bad).drop("issues").write.mode("overwrite").parquet(f"{target}/rejected")
-    typed_required = F.lit(False)
+    typed_required = F.col("_row_text").isNotNull()
     for c in spec.columns:
         if c.required:
             typed_required = typed_required | typed_value(F.col(c.name), c).isNull()

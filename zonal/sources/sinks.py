@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonal.session import job_dir
+
 
 def _text(c: str):
     return F.coalesce(F.col(c).cast("string"), F.lit(""))
@@ -37,3 +41,15 @@ def write_xml_elements(df: DataFrame, column: str, path: str, order: str | None
     """Write one XML element per line, optionally in ascending ``order``."""
     out = df.orderBy(order) if order else df
     out.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
+
+
+def publish(df: DataFrame, name: str, base_dir: str, export: Callable[[DataFrame, str], None] | None = None) -> DataFrame:
+    """Store a job's result under the work folder, replacing that of an earlier run, and return
+    the stored table.  ``export`` writes it out once more in the form it is handed on in,
+    to ``<job folder>/export``."""
+    target = job_dir(df.sparkSession, name, base_dir)
+    df.write.mode("overwrite").parquet(f"{target}/table")
+    stored = df.sparkSession.read.schema(df.schema).parquet(f"{target}/table")
+    if export:
+        export(stored, f"{target}/export")
+    return stored

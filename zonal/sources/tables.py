@@ -14,17 +14,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work (typing 42 text columns, parsing XML) at least one
-    task per core.  Only a scan with fewer input splits than cores is redistributed;
-    a large input already has far more splits than cores and is left as it is, so
-    no shuffle is added at scale."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as one row per line (column ``value``)."""
     return spark.read.text(path)

@@ -16,10 +16,11 @@ CORRUPT = "_corrupt_record"
 
 
 def root_is(xml: str, root: str):
-    """True when the text's root element is ``root`` (an XML declaration, comments
-    and blanks may come first)."""
-    pattern = r"^\s*(<\?xml[^>]*\?>\s*)?(<!--.*?-->\s*)*<" + root + r"[\s/>]"
-    return F.col(xml).rlike(pattern)
+    """True when the text's root element is ``root``: only a declaration, a document type,
+    comments and blanks come before it, and only comments and blanks after it."""
+    before = r"(?s)^\s*((<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)\s*)*<" + root + r"[\s/>]"
+    after = r"(?s)(</" + root + r"\s*>|/>)\s*(<!--.*?-->\s*)*$"
+    return F.col(xml).rlike(before) & F.col(xml).rlike(after)
 
 
 def parse_documents(docs: DataFrame, xml: str, root: str, schema: str) -> tuple[DataFrame, DataFrame]:

@@ -9,8 +9,7 @@ query resumes exactly where the last committed batch ended.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,20 +17,30 @@ from pyspark.sql.types import StructType
 
 
 def file_stream(spark: SparkSession, directory: str, schema: StructType, file_glob: str = "*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files matching ``file_glob`` as they arrive in ``directory``,
-    oldest first."""
+                max_files_per_trigger: int | None = None, max_bytes_per_trigger: int = 4 << 30) -> DataFrame:
+    """Stream the Parquet files matching ``file_glob`` as they arrive in ``directory`` (a
+    folder or a glob pattern), oldest first.  A backlog is taken in batches of bounded size."""
     r = spark.readStream.schema(schema).option("pathGlobFilter", file_glob).option("latestFirst", "false")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        r = r.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return r.parquet(directory)
 
 
-def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch to ``path/batch_id=<id>``."""
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return write
+def first_deliveries(batch: DataFrame, batch_id: int, store: str, key: str, arrived: str) -> DataFrame:
+    """Rows of a batch that no earlier batch brought, once each; they are kept in ``store``.
+
+    Copies of a row share their arrival time, so a row is only looked up among stored rows
+    of its arrival day, whenever that was: files may come in any order and any delay.  A
+    batch that runs again replaces what it stored before."""
+    spark = batch.sparkSession
+    rows = batch.dropDuplicates([key]).withColumn("arrival_day", F.to_date(arrived))
+    before = read_batches(spark, store, rows.schema).filter(F.col("batch_id") < batch_id)
+    path = f"{store}/batch_id={batch_id}"
+    rows.join(before.select(key, "arrival_day"), [key, "arrival_day"], "left_anti") \
+        .select(*rows.columns).write.mode("overwrite").partitionBy("arrival_day").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*batch.columns)
 
 
 def run_until_caught_up(writer, checkpoint: str) -> StreamingQuery:
@@ -42,17 +51,11 @@ def run_until_caught_up(writer, checkpoint: str) -> StreamingQuery:
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All rows written by :func:`batch_writer` (``batch_id`` column included)."""
+    """All rows written by the batches of a stream to ``path/batch_id=<id>`` (``batch_id`` column included)."""
     full = StructType(list(schema.fields)).add("batch_id", "long")
     try:
         return spark.read.schema(full).parquet(path)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":  # nothing written yet
+            raise
         return spark.createDataFrame([], full)
-
-
-def latest_versions(changes: DataFrame, key: list[str]) -> DataFrame:
-    """The final value per key of an update-mode changelog: the row of the latest
-    batch (one row per key per batch)."""
-    others = [c for c in changes.columns if c not in key and c != "batch_id"]
-    best = changes.groupBy(*key).agg(F.max_by(F.struct(*others), "batch_id").alias("_r"))
-    return best.select(*key, *[F.col("_r")[c].alias(c) for c in others])

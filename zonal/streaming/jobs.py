@@ -11,21 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from zonal.plans.epidemic import checked_reports
 from zonal.plans.facilities import nearest_er_for_calls
 from zonal.plans.shipments import SHIPMENT_COLUMNS, SHIPMENT_SPEC
 from zonal.sources.delimited import conform_columns, load_warnings
-from zonal.streaming.common import (
-    batch_writer, file_stream, latest_versions, read_batches, run_until_caught_up,
-)
-
-# Delay for evicting deduplication state, on arrival timestamps.  Copies of a
-# record carry the same arrival time and arrive together, so any delay finds them;
-# rows older than the watermark are dropped by the deduplication, so the delay also
-# bounds how far out of order files may arrive.  One day of record keys is kept.
-ARRIVAL_DELAY = "1 day"
-
+from zonal.streaming.common import file_stream, first_deliveries, read_batches, run_until_caught_up
 
 def _schema(spark: SparkSession, directory: str, file_glob: str):
     return spark.read.option("pathGlobFilter", file_glob).parquet(directory).schema
@@ -53,51 +45,49 @@ def ingest_shipments(spark: SparkSession, directory: str, file_glob: str, target
 
 def case_daily_totals(spark: SparkSession, directory: str, file_glob: str, target: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running new cases and deaths per location and date.
+    """New cases and deaths per location and date over all reports so far.
 
-    Invalid rows go to ``target/quarantine`` (exactly-once file sink).  Valid rows are
-    deduplicated by report_id (state evicted by the arrival-time watermark) and
-    aggregated per (location, date) without a watermark on the report date, so a
-    report weeks late still updates its day; each batch's changed totals are
-    written as a changelog and the latest version per key is the table."""
-    raw = file_stream(spark, directory, _schema(spark, directory, file_glob), file_glob, max_files_per_trigger)
-    checked = checked_reports(raw)
-    bad = checked.filter(F.col("reject_reason").isNotNull()).drop("_date")
-    q = (bad.writeStream.format("parquet").option("path", f"{target}/quarantine")
-         .option("checkpointLocation", f"{target}/_checkpoint_quarantine").trigger(availableNow=True).start())
-    valid = (
-        checked.filter(F.col("reject_reason").isNull())
-        .select("report_id", F.col("_date").alias("date"), "location", "new_cases", "new_deaths",
-                F.col("reported_at").cast("timestamp").alias("_arrival"))
-        .withWatermark("_arrival", ARRIVAL_DELAY)
-        .dropDuplicates(["report_id", "_arrival"])
-    )
-    totals = valid.groupBy("location", "date").agg(
-        F.sum("new_cases").alias("cases"), F.sum("new_deaths").alias("deaths"))
-    run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(batch_writer(f"{target}/totals")),
-                        f"{target}/_checkpoint_totals")
-    q.awaitTermination()
-    schema = "location string, date date, cases bigint, deaths bigint"
-    changes = read_batches(spark, f"{target}/totals", spark.createDataFrame([], schema).schema)
-    return latest_versions(changes, ["location", "date"])
-
-
-def _unique_calls(spark: SparkSession, directory: str, file_glob: str, max_files_per_trigger: int | None):
+    Of each batch, invalid rows go to ``target/quarantine``, reports not seen before to
+    ``target/reports`` and their sums per location and date to ``target/totals``.  The
+    totals are the sums over all batches, so a report weeks late still counts."""
     raw = file_stream(spark, directory, _schema(spark, directory, file_glob), file_glob, max_files_per_trigger)
-    arrival = raw.withColumn("_arrival", F.col("logged_at").cast("timestamp"))
-    return arrival.withWatermark("_arrival", ARRIVAL_DELAY).dropDuplicates(["call_id", "_arrival"]) \
-        .select(*raw.columns)
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        checked = checked_reports(df)
+        checked.filter(F.col("reject_reason").isNotNull()).drop("_date") \
+            .write.mode("overwrite").parquet(f"{target}/quarantine/batch_id={batch_id}")
+        valid = checked.filter(F.col("reject_reason").isNull()).select(
+            "report_id", F.col("_date").alias("date"), "location", "new_cases", "new_deaths", "reported_at")
+        new = first_deliveries(valid, batch_id, f"{target}/reports", "report_id", "reported_at")
+        new.groupBy("location", "date").agg(F.sum("new_cases").alias("cases"), F.sum("new_deaths").alias("deaths")) \
+            .write.mode("overwrite").parquet(f"{target}/totals/batch_id={batch_id}")
+
+    run_until_caught_up(raw.writeStream.foreachBatch(write), f"{target}/_checkpoint")
+    schema = StructType.fromDDL("location string, date date, cases bigint, deaths bigint")
+    return read_batches(spark, f"{target}/totals", schema).groupBy("location", "date").agg(
+        F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"))
+
+
+def _each_call_once(spark: SparkSession, directory: str, file_glob: str, target: str,
+                    max_files_per_trigger: int | None, use=None) -> StructType:
+    """Store every call once in ``target/calls``; ``use`` gets each batch's new calls and id."""
+    schema = _schema(spark, directory, file_glob)
+    raw = file_stream(spark, directory, schema, file_glob, max_files_per_trigger)
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        new = first_deliveries(df, batch_id, f"{target}/calls", "call_id", "logged_at")
+        if use:
+            use(new, batch_id)
+
+    run_until_caught_up(raw.writeStream.foreachBatch(write), f"{target}/_checkpoint")
+    return schema
 
 
 def dedup_calls(spark: SparkSession, directory: str, file_glob: str, target: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Each call passed through once into ``target/calls`` (exactly-once file sink;
-    deduplication state in the checkpoint survives restarts)."""
-    calls = _unique_calls(spark, directory, file_glob, max_files_per_trigger)
-    schema = calls.schema
-    run_until_caught_up(calls.writeStream.format("parquet").option("path", f"{target}/calls"),
-                        f"{target}/_checkpoint")
-    return spark.read.schema(schema).parquet(f"{target}/calls")
+    """Each call passed through once into ``target/calls``, across restarts."""
+    schema = _each_call_once(spark, directory, file_glob, target, max_files_per_trigger)
+    return read_batches(spark, f"{target}/calls", schema).select(*schema.names)
 
 
 def nearest_er_stream(spark: SparkSession, directory: str, file_glob: str, sites: DataFrame, target: str,
@@ -105,25 +95,24 @@ def nearest_er_stream(spark: SparkSession, directory: str, file_glob: str, sites
     """Assign each arriving call its nearest ER facility within 100 miles.  Each
     micro-batch of new calls is joined to the static facility table with the grid
     radius join."""
-    calls = _unique_calls(spark, directory, file_glob, max_files_per_trigger)
     fixed = sites.select("facility_id", "lon", "lat")
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        nearest_er_for_calls(df, fixed).write.mode("overwrite").parquet(f"{target}/assigned/batch_id={batch_id}")
+    def assign(calls: DataFrame, batch_id: int) -> None:
+        nearest_er_for_calls(calls, fixed).write.mode("overwrite").parquet(f"{target}/assigned/batch_id={batch_id}")
 
-    run_until_caught_up(calls.writeStream.foreachBatch(write), f"{target}/_checkpoint")
-    schema = spark.createDataFrame([], "call_id bigint, facility_id string, distance_miles double").schema
+    _each_call_once(spark, directory, file_glob, target, max_files_per_trigger, assign)
+    schema = StructType.fromDDL("call_id bigint, facility_id string, distance_miles double")
     return read_batches(spark, f"{target}/assigned", schema).drop("batch_id")
 
 
 def hourly_calls_per_zip(spark: SparkSession, directory: str, file_glob: str, target: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Distinct calls per ZIP text and hour of receipt.  Windows have no watermark on
-    the receipt time, so late calls are counted until the stream ends."""
-    calls = _unique_calls(spark, directory, file_glob, max_files_per_trigger).filter(F.col("zip") != "")
-    counts = calls.groupBy("zip", F.window("received_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("calls")).select("zip", F.col("w.start").alias("window_start"), "calls")
-    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(batch_writer(f"{target}/counts")),
-                        f"{target}/_checkpoint")
-    schema = spark.createDataFrame([], "zip string, window_start timestamp, calls bigint").schema
-    return latest_versions(read_batches(spark, f"{target}/counts", schema), ["zip", "window_start"])
+    """Distinct calls per ZIP text and hour of receipt, late calls included: the sums of what
+    each batch adds."""
+    def count(calls: DataFrame, batch_id: int) -> None:
+        calls.filter(F.col("zip") != "").groupBy("zip", F.date_trunc("hour", "received_at").alias("window_start")) \
+            .agg(F.count(F.lit(1)).alias("calls")).write.mode("overwrite").parquet(f"{target}/counts/batch_id={batch_id}")
+
+    _each_call_once(spark, directory, file_glob, target, max_files_per_trigger, count)
+    schema = StructType.fromDDL("zip string, window_start timestamp, calls bigint")
+    return read_batches(spark, f"{target}/counts", schema).groupBy("zip", "window_start").agg(F.sum("calls").alias("calls"))
