@@ -22,7 +22,7 @@ END = b"\0\0\0\0"
 STOPS = (b".", b",")
 #: Byte-level vocabularies write bytes that are no printable Latin-1 letter as code points from 256 on.
 BYTE_LETTERS = {b: 256 + n for n, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 
 _encoders: dict[str, "WordEncoder"] = {}
 

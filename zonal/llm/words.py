@@ -79,17 +79,20 @@ def slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterat
     """The texts of a string column (null as empty) in slices of about ``size`` bytes."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
         return
+    if texts.null_count:
+        texts = texts.fill_null("")
     _, ends, data = texts.buffers()
-    ends = np.frombuffer(ends, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    ends = np.frombuffer(ends, np.int64 if pa.types.is_large_string(texts.type) else np.int32)
+    ends = ends[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     lo = 0
     while lo < len(texts):
         hi = max(lo + 1, int(np.searchsorted(ends, ends[lo] + size, "right")) - 1)
         yield Slice(lo, data[ends[lo]:ends[hi]], ends[lo:hi + 1] - ends[lo])
         lo = hi
+    pa.default_memory_pool().release_unused()  # workers outlive their tasks
 
 
 @dataclass
