@@ -157,7 +157,8 @@ def toxicity(docs: DataFrame, model: Model, text: str = "text", limit: float = 0
     equally bad sentences the first is named."""
     def compute(part: Slice) -> dict[str, np.ndarray]:
         found = sentences(part)
-        p = 1 / (1 + np.exp(-np.clip(model.logits(found), -700, 700)))
+        with np.errstate(over="ignore"):
+            p = 1 / (1 + np.exp(-model.logits(found)))
         ends = np.concatenate([[0], np.cumsum(found.counts)])
         score = -np.expm1(per_text_sum(np.log1p(-np.minimum(p, 1 - 1e-15)), ends))
         score = np.clip(score, 0.0, 1.0) + 0.0  # no negative zero
