@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonal.session import materialize
 from zonal.sources.tables import read_table
 
+#: Up to so many line hashes (8 bytes each) are sent to every executor.
+BROADCAST_VALUES = 2_000_000
+
 
 def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
@@ -39,7 +43,9 @@ def drop_boilerplate(pages: DataFrame, site: str = "source", text: str = "text",
     Every page stays, if need be with an empty text; a null text stays null (0 lines).  Null
     sites form one site together with empty ones.  Columns of the names added give way."""
     pages = pages.drop("n_lines", "n_dropped")
-    found = boilerplate_lines(pages, site, text, ratio, min_pages).toDF("_site", "_lines")
+    found = materialize(boilerplate_lines(pages, site, text, ratio, min_pages).toDF("_site", "_lines"))
+    if (found.agg(F.sum(F.size("_lines") + F.octet_length("_site"))).first()[0] or 0) <= BROADCAST_VALUES:
+        found = F.broadcast(found)  # else both sides are shuffled by site
     joined = pages.withColumn("_site", F.coalesce(F.col(site).cast("string"), F.lit(""))).join(found, "_site", "left")
     lines = F.split(F.col(text), "\n")
     kept = F.when(F.col("_lines").isNull(), lines).otherwise(

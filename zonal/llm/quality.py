@@ -167,8 +167,8 @@ def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang", key: st
     own = {c: f"_{i}" for i, c in enumerate(docs.columns)}  # clear of the counts' names
     mine = docs.withColumnsRenamed(own)
     known = labels.select(F.col(key).alias(own[key]), good)
-    labelled = mine.select(own[key], own[stratum], own[text]).join(known.select(own[key]).distinct(), own[key], "left_semi")
-    cutoffs = learn_cutoffs(with_stats(labelled, own[text], [own[key], own[stratum]]), known, own[stratum], own[key], good)
+    stats = with_stats(mine, own[text], [own[key], own[stratum]])  # joined with labels as counts, not as texts
+    cutoffs = learn_cutoffs(stats, known, own[stratum], own[key], good)
     return with_stats(mine, own[text]).filter(verdict(cutoffs, own[stratum])).select(
         *[F.col(new).alias(c) for c, new in own.items()])
 
