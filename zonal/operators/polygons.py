@@ -2,9 +2,9 @@
 (``array<array<array<struct<lon, lat>>>>``: polygons, rings, vertices).
 
 Touching is found without a per-row geometry library: rings are exploded into
-segments, segments are assigned to the cells of a regular grid that their bounding
-box covers (closed bounds, so a shared corner lands in the same cell on both sides),
-and the segments of different areas meet in an equi-join on the cell.  Each candidate
+segments, segments are cut into pieces no longer than a cell of a regular grid and
+assigned to the cells that their pieces' boxes cover (closed bounds, so a shared corner
+lands in the same cell on both sides), and the segments of different areas meet in an equi-join on the cell.  Each candidate
 pair of segments is tested with orientation arithmetic:
 
 * *contact*: the segments properly cross, or an endpoint of one lies within ``eps``
@@ -17,9 +17,9 @@ pair of segments is tested with orientation arithmetic:
   on the same side (identical shapes, a shape inside another sharing an edge),
   while neighbours traverse their shared edges in opposite directions.
 
-Two areas touch when some pair is in contact and no pair overlaps, and neither
-area has a test point strictly inside the other (a shape nested in another that
-meets its boundary only at points).
+Two areas touch when some pair is in contact, no pair overlaps and no part of either
+border lies strictly inside the other area.  Borders that never properly cross can only
+change sides where they meet, so one point between each two meetings decides.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonal.session import materialize
+
 
 def vertices(shape: str | Column) -> Column:
     """All vertices of all parts and rings, flattened."""
@@ -77,12 +79,19 @@ def segment_cell_size(segments: DataFrame, factor: float = 1.0) -> float:
 
 
 def _segment_cells(segments: DataFrame, size: float, eps: float) -> DataFrame:
-    lo_x = F.floor((F.least("x1", "x2") - eps) / size)
-    hi_x = F.floor((F.greatest("x1", "x2") + eps) / size)
-    lo_y = F.floor((F.least("y1", "y2") - eps) / size)
-    hi_y = F.floor((F.greatest("y1", "y2") + eps) / size)
-    return segments.withColumn("cx", F.explode(F.sequence(lo_x, hi_x))) \
-        .withColumn("cy", F.explode(F.sequence(lo_y, hi_y)))
+    """Each segment once or more per grid cell near it.  A long one is followed piece by
+    piece, so its cells grow with its length and not with its bounding box."""
+    dx, dy = F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")
+    n = F.greatest(F.lit(1), F.ceil(F.greatest(F.abs(dx), F.abs(dy)) / size))
+    pieces = segments.withColumn("n", n).withColumn("k", F.explode(F.sequence(F.lit(1), F.col("n"))))
+
+    def covered(start: str, extent: Column) -> Column:
+        one = F.col(start) + extent * (F.col("k") - 1) / F.col("n")
+        two = F.col(start) + extent * F.col("k") / F.col("n")
+        return F.sequence(F.floor((F.least(one, two) - eps) / size), F.floor((F.greatest(one, two) + eps) / size))
+
+    return pieces.withColumn("cx", F.explode(covered("x1", dx))) \
+        .withColumn("cy", F.explode(covered("y1", dy))).drop("n", "k")
 
 
 def _orient(ax, ay, bx, by, cx, cy) -> Column:
@@ -130,49 +139,70 @@ def touching_pairs(zones: DataFrame, key: str, shape: str, cell: float | None =
         | (_point_segment_dist2(bx1, by1, ax1, ay1, ax2, ay2) <= e2)
         | (_point_segment_dist2(bx2, by2, ax1, ay1, ax2, ay2) <= e2)
     )
-    flags = j.select("a", "b", (crossing | near).alias("contact"), (crossing | same_way).alias("crossing"))
-    per_pair = flags.groupBy("a", "b").agg(F.max("contact").alias("contact"), F.max("crossing").alias("crossing"))
-    candidates = per_pair.filter(F.col("contact") & ~F.col("crossing")).select("a", "b")
-    nested = nested_pairs(zones, key, shape, segs, candidates, size, eps)
-    return candidates.join(nested, ["a", "b"], "left_anti")
+    # Overlapping segments are always in contact too, so only contacts are kept.
+    contacts = materialize(j.filter(crossing | near).withColumn("overlap", crossing | same_way).drop("cx", "cy").distinct())
+    candidates = contacts.groupBy("a", "b").agg(F.max("overlap").alias("overlap")).filter(~F.col("overlap")).select("a", "b")
+    points = border_points(contacts, eps).join(_both_ways(candidates), ["a", "b"], "left_semi").unionByName(
+        _both_ways(candidates).join(ring_points(zones, key, shape).withColumnRenamed(key, "a"), "a"))
+    return candidates.join(nested_pairs(points, segs.withColumnRenamed(key, "b"), size, eps), ["a", "b"], "left_anti")
 
 
-def ring_test_points(zones: DataFrame, key: str, shape: str) -> DataFrame:
-    """A few points on every ring: its first vertex and the midpoints of its first two
-    segments."""
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+
+def ring_points(zones: DataFrame, key: str, shape: str) -> DataFrame:
+    """One vertex of every ring; it decides for rings that never meet the other border."""
     rings = zones.select(key, F.explode(F.flatten(F.col(shape))).alias("r")).filter(F.size("r") >= 3)
-    r = F.col("r")
-    pts = F.array(
-        F.struct(r[0]["lon"].alias("px"), r[0]["lat"].alias("py")),
-        F.struct(((r[0]["lon"] + r[1]["lon"]) / 2).alias("px"), ((r[0]["lat"] + r[1]["lat"]) / 2).alias("py")),
-        F.struct(((r[1]["lon"] + r[2]["lon"]) / 2).alias("px"), ((r[1]["lat"] + r[2]["lat"]) / 2).alias("py")),
-    )
-    return rings.select(key, F.explode(pts).alias("p")).select(key, "p.px", "p.py")
+    return rings.select(key, F.col("r")[0]["lon"].alias("px"), F.col("r")[0]["lat"].alias("py"))
+
+
+def border_points(contacts: DataFrame, eps: float) -> DataFrame:
+    """Points ``(a, b, px, py)`` on the border of ``a``: the middle of every piece into which
+    the corners of ``b`` cut those of its segments that meet ``b``, for both orders of a pair."""
+    corners = ("x1", "y1", "x2", "y2")
+
+    def side(own: str, other: str) -> DataFrame:
+        return contacts.select(F.col(own).alias("a"), F.col(other).alias("b"), *[F.col(own + c).alias(c) for c in corners],
+                               *[F.col(other + c).alias("o" + c) for c in corners])
+
+    x1, y1, x2, y2 = (F.col(c) for c in corners)
+    dx, dy = x2 - x1, y2 - y1
+    length = F.sqrt(dx * dx + dy * dy)
+
+    def cut(x: Column, y: Column) -> Column:
+        """Where along the segment the corner lies, from 0 to 1; NULL if it is not on it."""
+        at = ((x - x1) * dx + (y - y1) * dy) / (length * length)
+        return F.when(_point_segment_dist2(x, y, x1, y1, x2, y2) <= eps * eps, F.least(F.lit(1.0), F.greatest(F.lit(0.0), at)))
+
+    cuts = F.array(F.lit(0.0), F.lit(1.0), cut(F.col("ox1"), F.col("oy1")), cut(F.col("ox2"), F.col("oy2")))
+    ends = (side("a", "b").unionByName(side("b", "a")).filter(length > 0)
+            .select("a", "b", *corners, F.explode(cuts).alias("cut")).filter("cut IS NOT NULL")
+            .groupBy("a", "b", *corners).agg(F.array_sort(F.collect_set("cut")).alias("cuts")))
+    pieces = F.arrays_zip(F.expr("slice(cuts, 1, size(cuts) - 1)").alias("lo"), F.expr("slice(cuts, 2, size(cuts) - 1)").alias("hi"))
+    middle = (F.col("p.lo") + F.col("p.hi")) / 2
+    return (ends.withColumn("p", F.explode(pieces)).filter((F.col("p.hi") - F.col("p.lo")) * length > 4 * eps)
+            .select("a", "b", (x1 + middle * dx).alias("px"), (y1 + middle * dy).alias("py")))
 
 
-def nested_pairs(zones: DataFrame, key: str, shape: str, segs: DataFrame, pairs: DataFrame, size: float,
-                 eps: float) -> DataFrame:
-    """Pairs ``(a, b)`` where a test point of one area lies strictly inside the other
-    (the interiors overlap although the boundaries only meet at points).
+def nested_pairs(points: DataFrame, segs: DataFrame, size: float, eps: float) -> DataFrame:
+    """Pairs ``(a, b)``, ``a < b``, where one of the ``points`` ``(a, b, px, py)`` of an area
+    lies strictly inside the other, whose segments are ``segs`` ``(b, x1, y1, x2, y2)``.
 
     Inside is decided by casting a ray east from the point and counting the other
     area's boundary segments it crosses; only segments in the point's latitude band
     of the grid can cross it, so the join is on (area, band)."""
     bands = segs.withColumn("cy", F.explode(F.sequence(
         F.floor((F.least("y1", "y2") - eps) / size), F.floor((F.greatest("y1", "y2") + eps) / size))))
-    pts = ring_test_points(zones, key, shape)
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    probes = both.join(pts.withColumnRenamed(key, "a"), "a").withColumn("cy", F.floor(F.col("py") / size))
-    j = probes.join(bands.withColumnRenamed(key, "b"), ["b", "cy"])
+    j = points.withColumn("cy", F.floor(F.col("py") / size)).join(bands, ["b", "cy"])
     px, py = F.col("px"), F.col("py")
     x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
     crosses = ((y1 > py) != (y2 > py)) & (px < x1 + (py - y1) * (x2 - x1) / (y2 - y1))
-    on_edge = _point_segment_dist2(px, py, x1, y1, x2, y2) <= eps * eps
+    on_edge = _point_segment_dist2(px, py, x1, y1, x2, y2) <= 4 * eps * eps
     per_point = j.groupBy("a", "b", "px", "py").agg(
         F.max(on_edge).alias("on_edge"), F.count_if(crosses).alias("crossings"))
     inside = per_point.filter(~F.col("on_edge") & (F.col("crossings") % 2 == 1))
-    hit = inside.select("a", "b").distinct()
-    return hit.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return inside.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def adjacency_edges(zones: DataFrame, key: str, shape: str, cell: float | None = None) -> DataFrame:

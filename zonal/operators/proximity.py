@@ -93,38 +93,33 @@ def nearest_per_probe(pairs: DataFrame, probe_key: Sequence[str], site_key: str,
                        *[F.col(f"_b.{c}").alias(c) for c in keep])
 
 
-def nearest_unbounded(probes: DataFrame, sites: DataFrame, probe_key: Sequence[str], site_key: str,
-                      start_miles: float = 100.0, probe_lon: str = "plon", probe_lat: str = "plat",
-                      site_lon: str = "lon", site_lat: str = "lat",
-                      out: str = "distance_miles", checkpoint: bool = True) -> DataFrame:
-    """Nearest site per probe with no distance limit.
-
-    Searches a radius, keeps the probes whose nearest site lies within it (those are
-    final: every site inside the radius was compared) and doubles the radius for the
-    rest, until the radius covers the whole sphere.  Each round is one distributed
-    join; the driver only learns whether probes remain.
+def nearest_in_rounds(probes: DataFrame, sites: DataFrame, probe_key: Sequence[str], site_key: str,
+                      start_miles: float = 6.25, limit_miles: float | None = None, probe_lon: str = "plon",
+                      probe_lat: str = "plat", site_lon: str = "lon", site_lat: str = "lat",
+                      out: str = "distance_miles") -> DataFrame:
+    """Nearest site per probe, strictly within ``limit_miles`` if that is given.
+
+    Searches a small radius, keeps the probes whose nearest site lies within it (those are
+    final: every site inside the radius was compared) and searches four times as far for the
+    rest, up to the limit or the whole sphere.  A probe near many sites is so never paired with
+    those far away.  Each round is one distributed join; the driver only learns whether
+    probes remain.
     """
-    half_circumference = math.pi * EARTH_RADIUS_MILES
-    pending = probes.filter(F.col(probe_lon).isNotNull() & F.col(probe_lat).isNotNull())
+    furthest = limit_miles or math.pi * EARTH_RADIUS_MILES * 1.0001
+    pending = materialize(probes.filter(F.col(probe_lon).isNotNull() & F.col(probe_lat).isNotNull()))
+    sites = materialize(sites)
     found: DataFrame | None = None
-    radius = start_miles
+    radius = min(start_miles, furthest)
     while True:
-        last = radius >= half_circumference
-        r = half_circumference * 1.0001 if last else radius
-        pairs = within_radius(pending, sites, r, probe_lon, probe_lat, site_lon, site_lat, out=out)
-        best = nearest_per_probe(pairs, probe_key, site_key, out)
-        if checkpoint:
-            best = best.transform(materialize)
+        pairs = within_radius(pending, sites, radius, probe_lon, probe_lat, site_lon, site_lat, out=out)
+        best = materialize(nearest_per_probe(pairs, probe_key, site_key, out))
         found = best if found is None else found.unionByName(best)
-        if last:
-            break
-        pending = pending.join(best.select(*probe_key), list(probe_key), "left_anti")
-        if checkpoint:
-            pending = pending.transform(materialize)
+        if radius >= furthest:
+            return found
+        pending = materialize(pending.join(best.select(*probe_key), list(probe_key), "left_anti"))
         if pending.isEmpty():
-            break
-        radius *= 2
-    return found
+            return found
+        radius = min(4 * radius, furthest)
 
 
 UNITS_IN_MILES = {"mile": 1.0, "km": 1000.0 / 1609.344, "metre": 1.0 / 1609.344}

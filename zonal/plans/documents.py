@@ -119,10 +119,12 @@ def catalogue_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     return p.groupBy("pid").agg(F.min("price").alias("catalogue_price"), F.min("name").alias("name"))
 
 
-def order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per order line with its 1-based position and catalogue price."""
+def order_lines(spark: SparkSession, base_dir: str, empty_orders: bool = False) -> DataFrame:
+    """One row per order line with its 1-based position and catalogue price.  With
+    ``empty_orders`` an order without lines gives one row, with NULL for the line."""
     o = unique_orders(spark, base_dir)
-    lines = o.select("po_num", "customer_id", F.posexplode("items").alias("pos", "item")).select(
+    explode = F.posexplode_outer if empty_orders else F.posexplode
+    lines = o.select("po_num", "customer_id", explode("items").alias("pos", "item")).select(
         "po_num", "customer_id", (F.col("pos") + 1).cast("int").alias("line"),
         F.col("item.partid").alias("partid"), F.col("item.quantity").alias("quantity"),
     )
@@ -162,11 +164,9 @@ def products_never_ordered(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per customer id of any order: distinct orders, spend at catalogue prices and
     the customer's name."""
-    o = unique_orders(spark, base_dir).select("po_num", "customer_id")
-    lines = order_lines(spark, base_dir).groupBy("po_num").agg(F.sum("line_total").alias("spend"))
-    per = o.join(lines, "po_num", "left").groupBy("customer_id").agg(
+    per = order_lines(spark, base_dir, empty_orders=True).groupBy("customer_id").agg(
         F.count_distinct("po_num").alias("orders"),
-        F.coalesce(F.sum("spend"), F.lit(0)).cast("decimal(38,2)").alias("spend"),
+        F.coalesce(F.sum("line_total"), F.lit(0)).cast("decimal(38,2)").alias("spend"),
     )
     names = customers(spark, base_dir).groupBy(F.col("cid").alias("customer_id")).agg(F.min("name").alias("name"))
     return per.join(names, "customer_id", "left").select("customer_id", "name", "orders", "spend")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from zonal.functions.columns import make_point, zip5
 from zonal.operators.keys import history_intervals, latest_per_key
-from zonal.operators.proximity import nearest_per_probe, within_radius
+from zonal.operators.proximity import nearest_in_rounds, within_radius
 from zonal.sources.tables import read_table
 
 HEADER_ID = "Facility ID"
@@ -167,8 +167,7 @@ def distinct_calls(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_er_for_calls(calls: DataFrame, sites: DataFrame, radius: float = RADIUS_MILES) -> DataFrame:
     """Per call, the nearest ER facility strictly within ``radius`` miles."""
     probes = calls.select("call_id", F.col("longitude").alias("plon"), F.col("latitude").alias("plat"))
-    pairs = within_radius(probes, sites.select("facility_id", "lon", "lat"), radius)
-    return nearest_per_probe(pairs, ["call_id"], "facility_id")
+    return nearest_in_rounds(probes, sites.select("facility_id", "lon", "lat"), ["call_id"], "facility_id", limit_miles=radius)
 
 
 def nearest_er_per_call(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from zonal.functions.columns import zip5
 from zonal.operators.graph import bfs_hops, connected_components
 from zonal.operators.polygons import adjacency_edges, grid_cells
-from zonal.operators.proximity import nearest_unbounded
+from zonal.operators.proximity import nearest_in_rounds
 from zonal.plans.facilities import er_facilities, er_facility_ids, facilities_current
 from zonal.session import run_dir
 from zonal.sources.sinks import export_csv, publish
@@ -147,7 +147,7 @@ def er_distance_per_zone(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("intptlat10").try_cast("double").alias("plat"),
     )
     sites = er_facilities(spark, base_dir).select("facility_id", "lon", "lat")
-    best = nearest_unbounded(z, sites, ["zip"], "facility_id")
+    best = nearest_in_rounds(z, sites, ["zip"], "facility_id")
     return best.select("zip", "facility_id", "distance_miles")
 
 
