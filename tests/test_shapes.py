@@ -1,5 +1,6 @@
 """Shapefile writing and reading: exact round trips, holes, islands, null shapes."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from zonal.sources.shapes import group_rings, read_shapefiles, write_shapefiles
@@ -50,3 +51,20 @@ def test_feeds_adjacency(spark, tmp_path, sf0001):
     b = {tuple(r) for r in adjacency_edges(zones, "zcta5ce10", "shape").collect()}
     assert a == b and len(a) > 0
     assert back.filter(F.col("shape").isNull()).count() == 0
+
+
+def test_a_repeated_write_adds_no_rows(spark, tmp_path):
+    df = spark.createDataFrame(ROWS, SCHEMA).repartition(2).persist()
+    for _ in range(2):
+        write_shapefiles(df, str(tmp_path / "shp")).collect()
+    assert read_shapefiles(spark, str(tmp_path / "shp")).count() == len(ROWS)
+
+
+def test_what_the_format_cannot_hold_is_refused(spark, tmp_path):
+    df = spark.createDataFrame([("x" * 300, 1, None)], SCHEMA)
+    with pytest.raises(Exception, match="300 bytes"):
+        write_shapefiles(df, str(tmp_path / "long")).collect()
+    with pytest.raises(ValueError, match="column names"):
+        write_shapefiles(df.withColumnRenamed("code", "a_long_column_name"), str(tmp_path / "name"))
+    with pytest.raises(ValueError, match="shared mount"):
+        write_shapefiles(df, "hdfs://namenode:8020/zones")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from zonal.functions.columns import make_point, zip5
 from zonal.operators.keys import history_intervals, latest_per_key
 from zonal.operators.proximity import nearest_in_rounds, within_radius
+from zonal.sources.sinks import publish
 from zonal.sources.tables import read_table
 
 HEADER_ID = "Facility ID"
@@ -79,8 +80,8 @@ def facilities_load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def facility_points(spark: SparkSession, base_dir: str) -> DataFrame:
     cur = facilities_current(spark, base_dir, ["facility_name", "zip_code", "longitude", "latitude"])
-    return cur.select("facility_id", "facility_name", "zip_code",
-                      make_point("longitude", "latitude").alias("geolocation"))
+    points = cur.select("facility_id", "facility_name", "zip_code", make_point("longitude", "latitude").alias("geolocation"))
+    return publish(points, "facility_points", base_dir)
 
 
 def facility_zip5(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,10 +90,11 @@ def facility_zip5(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def certifications_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct certification rows naming no facility of the register."""
+    """Distinct certification rows naming no facility of the register, set aside in a table."""
     certs = read_table(spark, base_dir, "certifications")
     ids = facility_rows(spark, base_dir).select("facility_id")
-    return certs.join(ids, "facility_id", "left_anti").distinct().select(*certs.columns)
+    orphans = certs.join(ids, "facility_id", "left_anti").distinct().select(*certs.columns)
+    return publish(orphans, "certifications_orphans", base_dir)
 
 
 def er_facility_ids(spark: SparkSession, base_dir: str) -> DataFrame:

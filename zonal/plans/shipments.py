@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from zonal.functions.columns import month_key, truncating_divide, zip_as_int
 from zonal.operators.ranking import rank_desc, top_k_per_group
 from zonal.operators.timeseries import centred_mean
-from zonal.session import run_dir
+from zonal.session import job_dir, run_dir
 from zonal.sources.delimited import (
     ColumnSpec, LoadSpec, audit_frame, conform_columns, load_warnings, with_row_ids, write_typed,
 )
@@ -85,8 +85,9 @@ def bulk_load(spark: SparkSession, raw: DataFrame, target: str) -> dict[str, str
 
 
 def shipments_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Bulk-load the shipment table and return the written typed table."""
-    paths = bulk_load(spark, read_table(spark, base_dir, "shipments"), run_dir(spark, "shipments-load"))
+    """Bulk-load the shipment table, replacing an earlier load of it, and return the written
+    typed table."""
+    paths = bulk_load(spark, read_table(spark, base_dir, "shipments"), job_dir(spark, "shipments-load", base_dir))
     return spark.read.parquet(paths["table"])
 
 

@@ -87,7 +87,8 @@ def zone_pop(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def zone_populations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return zone_pop(spark, base_dir)
+    """The table of areas with their populations, stored for later jobs."""
+    return publish(zone_pop(spark, base_dir), "zone_populations", base_dir)
 
 
 def served_codes(spark: SparkSession, base_dir: str) -> DataFrame:

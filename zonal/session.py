@@ -76,7 +76,10 @@ def job_dir(spark: SparkSession, name: str, base_dir: str) -> str:
 
 
 def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can touch a local folder."""
+    """Strip a ``file:`` scheme so Python code can touch a local or mounted folder; paths of
+    other file systems are refused."""
+    if "://" in path and not path.startswith("file:"):
+        raise ValueError(f"{path}: not a path that can be opened as a file; use a shared mount")
     if path.startswith("file:"):
         path = path[len("file:"):]
         while path.startswith("//"):

@@ -7,7 +7,7 @@ Reading is distributed by record ranges: the driver only lists the files and the
 sizes (the index has 8 bytes per record after a 100-byte header, so the record count
 is known without reading it); each task then reads its slice of the index, the
 geometry records it points to and the matching fixed-width attribute rows.  No file
-is read whole by one task.  Writing produces one shapefile set per partition.
+is read whole by one task.  Writing produces one shapefile set per Arrow batch.
 Paths must be on a file system every executor can open (a shared mount).
 
 Only polygon (type 5) and null (type 0) records are supported.
@@ -18,11 +18,10 @@ from __future__ import annotations
 import os
 import struct
 import sys
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -38,6 +37,7 @@ SHAPE_TYPE = T.ArrayType(T.ArrayType(T.ArrayType(
     T.StructType([T.StructField("lon", T.DoubleType()), T.StructField("lat", T.DoubleType())]))))
 HEADER_BYTES = 100
 POLYGON, NULL_SHAPE = 5, 0
+MAX_TEXT_BYTES, MAX_NAME_BYTES = 254, 10
 
 
 # -- geometry helpers ---------------------------------------------------------
@@ -163,7 +163,7 @@ def shapefile_paths(path: str) -> list[str]:
     """The ``.shp`` files at ``path`` (a file, or a folder of them)."""
     p = local_path(path)
     if os.path.isdir(p):
-        return sorted(os.path.join(p, f) for f in os.listdir(p) if f.lower().endswith(".shp"))
+        return sorted(os.path.join(p, f) for f in os.listdir(p) if f.lower().endswith(".shp") and f.count(".") == 1)
     return [p]
 
 
@@ -228,7 +228,9 @@ def _write_set(stem: str, rows: list[dict], attrs: list[tuple[str, str]]) -> Non
     for name, kind in attrs:
         if kind == "C":
             w = max([len((r[name] or "").encode("utf-8")) for r in rows] + [1])
-            widths.append(min(254, w))
+            if w > MAX_TEXT_BYTES:
+                raise ValueError(f"column {name}: a text of {w} bytes; shapefiles hold at most {MAX_TEXT_BYTES}")
+            widths.append(w)
         else:
             widths.append(20)
     record_len = 1 + sum(widths)
@@ -236,7 +238,7 @@ def _write_set(stem: str, rows: list[dict], attrs: list[tuple[str, str]]) -> Non
     with open(stem + ".dbf", "wb") as f:
         f.write(struct.pack("<B3BIHH20x", 3, 126, 1, 1, len(rows), header_len, record_len))
         for (name, kind), w in zip(attrs, widths):
-            f.write(struct.pack("<11sc4xBB14x", name.upper().encode("ascii")[:10], kind.encode("ascii"), w, 0))
+            f.write(struct.pack("<11sc4xBB14x", name.upper().encode("ascii"), kind.encode("ascii"), w, 0))
         f.write(b"\x0d")
         for r in rows:
             rec = b" "
@@ -251,12 +253,18 @@ def _write_set(stem: str, rows: list[dict], attrs: list[tuple[str, str]]) -> Non
 
 
 def write_shapefiles(df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` (text and integer attribute columns plus ``shape``) as one
-    shapefile set per partition under ``folder``; returns (file, records) per set."""
+    """Write ``df`` (text and integer attribute columns plus ``shape``) as shapefile sets
+    under ``folder``, one per Arrow batch of a partition, so a task holds one batch at a
+    time; returns (file, records) per set.
+
+    Sets are named by partition and batch: a task that runs again replaces its sets.
+    Texts and column names too long for the format are refused, not cut."""
     attrs = []
     for f in df.schema.fields:
         if f.name == "shape":
             continue
+        if len(f.name.encode("utf-8")) > MAX_NAME_BYTES:
+            raise ValueError(f"column {f.name}: shapefile column names have at most {MAX_NAME_BYTES} bytes")
         if isinstance(f.dataType, T.StringType):
             attrs.append((f.name, "C"))
         elif isinstance(f.dataType, (T.LongType, T.IntegerType, T.ShortType)):
@@ -267,11 +275,13 @@ def write_shapefiles(df: DataFrame, folder: str) -> DataFrame:
     os.makedirs(target, exist_ok=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [r for b in batches for r in b.to_pylist()]
-        if not rows:
-            return
-        stem = os.path.join(target, f"part-{uuid.uuid4().hex}")
-        _write_set(stem, rows, attrs)
-        yield pa.RecordBatch.from_pydict({"file": [stem + ".shp"], "records": [len(rows)]})
+        task = TaskContext.get()
+        for k, batch in enumerate(b for b in batches if len(b)):
+            stem = os.path.join(target, f"part-{task.partitionId():05d}-{k:05d}")
+            attempt = f"{stem}.{task.taskAttemptId()}"
+            _write_set(attempt, batch.to_pylist(), attrs)
+            for kind in (".dbf", ".shx", ".shp"):
+                os.replace(attempt + kind, stem + kind)
+            yield pa.RecordBatch.from_pydict({"file": [stem + ".shp"], "records": [len(batch)]})
 
     return df.mapInArrow(write, "file string, records long")
