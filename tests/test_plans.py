@@ -9,6 +9,14 @@ from zonal.plans import documents, epidemic, facilities, regions, salaries, ship
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas")
 
 
+@pytest.fixture()
+def unpublished(monkeypatch):
+    """Jobs return the plan of their result, not that of reading its stored copy."""
+    for module in (documents, epidemic, facilities, regions, salaries, shipments, zones):
+        if hasattr(module, "publish"):
+            monkeypatch.setattr(module, "publish", lambda df, *rest: df)
+
+
 def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -22,13 +30,13 @@ JOBS = [
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
-def test_no_python_in_plan(spark, sf0001, job):
+def test_no_python_in_plan(spark, sf0001, job, unpublished):
     plan = plan_of(job(spark, sf0001))
     assert not any(n in plan for n in PYTHON_NODES)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_scans_are_pruned(spark, sf0001):
+def test_scans_are_pruned(spark, sf0001, unpublished):
     plan = plan_of(shipments.monthly_dosage_smoothed(spark, sf0001))
     assert "ReadSchema: struct<transaction_date:string,dosage_unit:string>" in plan
     plan = plan_of(salaries.salary_population_stddev(spark, sf0001))
