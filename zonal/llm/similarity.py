@@ -32,6 +32,8 @@ WORDS = 5
 #: Linked where 4 * intersection >= 3 * union.
 PART, WHOLE = 3, 4
 SHORT_LIST = 8
+#: A set's sketch: 1024 bits, each the parity of how many of its shingles fall there.
+SKETCH = [f"bits{i}" for i in range(16)]
 
 
 def shingles(part: Slice) -> tuple[np.ndarray, np.ndarray]:
@@ -60,14 +62,23 @@ def _name(shingle_set: np.ndarray) -> np.uint64:
     return mix(shingle_set).sum(dtype=np.uint64)
 
 
+def _sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """The sketches of some sets, a row of 64-bit numbers each."""
+    width = 64 * len(SKETCH)
+    odd = [np.bincount((s & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1 for s in sets]
+    return np.packbits(np.array(odd, np.uint8).reshape(-1, width), axis=1).view(np.int64)
+
+
 def document_sets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``n_shingles`` (0 without words) and the set's number ``name``."""
+    """``key``, ``n_shingles`` (0 without words), the set's number ``name`` and its sketch."""
     def compute(part: Slice) -> dict[str, np.ndarray]:
         sets = _sets(part, *shingles(part))
         return {"n_shingles": np.array([len(s) for s in sets], np.int64),
-                "name": np.array([_name(s) for s in sets], np.uint64).view(np.int64)}
+                "name": np.array([_name(s) for s in sets], np.uint64).view(np.int64),
+                **dict(zip(SKETCH, _sketches(sets).T))}
 
-    return with_text_columns(docs, "n_shingles long, name long", compute, text, [key])
+    fields = ", ".join(f"{c} long" for c in ["n_shingles", "name", *SKETCH])
+    return with_text_columns(docs, fields, compute, text, [key])
 
 
 def _index_rows(docs: DataFrame, text: str, frequency: np.ndarray) -> DataFrame:
@@ -163,11 +174,27 @@ def _search_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield found(*rest)
 
 
+def _alike(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """``pairs`` without those whose sketches rule a link out.
+
+    Two sketches differ in no more bits than their sets in shingles, and linked sets differ
+    in a seventh of their total size at most.  So no link is lost, and the whole sets of
+    most chance candidates need not be moved."""
+    def side(name: str) -> DataFrame:
+        return members.select(F.col("name").alias(name), F.struct("n_shingles", *SKETCH).alias(f"of_{name}"))
+
+    apart = sum((F.bit_count(F.col(f"of_a.{c}").bitwiseXOR(F.col(f"of_b.{c}"))) for c in SKETCH), F.lit(0))
+    total = F.col("of_a.n_shingles") + F.col("of_b.n_shingles")
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .filter((PART + WHOLE) * apart <= (WHOLE - PART) * total).select("a", "b"))
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, members: DataFrame, key: str, text: str) -> DataFrame:
     """The ``pairs`` ``(a, b)`` of set numbers that are linked, by their whole sets.
 
     One document stands for each set.  Only texts that pass a filter of fixed size are
     turned into sets again."""
+    pairs = materialize(_alike(pairs, members))
     names = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
     needed = members.join(names, "name", "left_semi").select(F.xxhash64("first").alias("h"))
     seen = bit_filter(needed, 23)
@@ -209,7 +236,9 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", buc
     null.  The join is exact up to collisions of 64-bit hashes, whatever the sizes of
     groups or lists."""
     sets = materialize(document_sets(docs, key, text))
-    members = sets.filter("n_shingles > 0").groupBy("name").agg(F.min(key).alias("first"))
+    members = materialize(sets.filter("n_shingles > 0").groupBy("name").agg(
+        F.min(key).alias("first"), *(F.max(c).alias(c) for c in ["n_shingles", *SKETCH])))
+    sets = sets.drop(*SKETCH)
 
     frequency = bucket_counts(docs, lambda part: shingles(part)[0], bucket_bits, text)
     entries = _index_rows(docs, text, frequency)
@@ -238,10 +267,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", buc
             .select(*_ordered("seeker", "name")).distinct().join(first, ["a", "b"], "left_anti"))
     links = links.union(_linked(materialize(more), docs, members, key, text))
 
-    ends = (links.join(members.toDF("a", "src"), "a").join(members.toDF("b", "dst"), "b").select("src", "dst"))
+    firsts = members.select("name", "first")
+    ends = (links.join(firsts.toDF("a", "src"), "a").join(firsts.toDF("b", "dst"), "b").select("src", "dst"))
     edges = materialize(ends.union(ends.select("dst", "src")))
     groups = connected_components(edges.select(F.col("src").alias("node")).distinct(), edges)
-    named = members.join(groups, members["first"] == groups["node"], "left").select(
+    named = firsts.join(groups, firsts["first"] == groups["node"], "left").select(
         "name", F.coalesce("component", "first").alias("component"))
     return sets.join(named, (sets["name"] == named["name"]) & (sets["n_shingles"] > 0), "left").select(
         key, "n_shingles", F.coalesce("component", key).alias("component_id"))
