@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from zonal.functions.columns import EARTH_RADIUS_MILES
-from zonal.operators.polygons import adjacency_edges, grid_cells, touching_pairs
+from zonal.operators.polygons import _segment_cells, adjacency_edges, grid_cells, touching_pairs
 from zonal.operators.proximity import nearest_per_probe, nearest_in_rounds, within_radius
 
 SHAPE = "key string, shape array<array<array<struct<lon:double,lat:double>>>>"
@@ -119,6 +119,23 @@ def test_touching_does_not_depend_on_cell_size(spark):
         assert {tuple(r) for r in touching_pairs(z, "key", "shape", cell=cell).collect()} == base
 
 
+def test_overlap_through_corners_is_found_from_any_first_vertex(spark):
+    """The kite crosses the square's east edge only at its own corners."""
+    kite = [(104, 1), (106, 2), (104, 3), (103, 2)]
+    turned = [(f"K{i}", [[ring(*(kite[i:] + kite[:i]))]]) for i in range(4)]
+    for t in turned:
+        z = spark.createDataFrame([("A", [square(100, 0, 104, 4)]), t], SHAPE)
+        assert touching_pairs(z, "key", "shape").count() == 0
+    z = spark.createDataFrame([("A", [[ring((104, 4), (100, 4), (100, 0), (104, 0))]]), turned[0]], SHAPE)
+    assert touching_pairs(z, "key", "shape").count() == 0
+
+
+def test_long_borders_take_cells_along_their_length(spark):
+    s = spark.createDataFrame([(0.0003, 0.0007, 1.0, 1.0)], "x1 double, y1 double, x2 double, y2 double")
+    cells = _segment_cells(s, 0.002, 1e-9)
+    assert 500 <= cells.select("cx", "cy").distinct().count() and cells.count() <= 4 * 501
+
+
 def test_nearest_stays_within_its_limit(spark):
     probes = pts(spark, [("a", 0.0, 0.0), ("b", 3.0, 0.0)], "zip string, plon double, plat double")
     sites = pts(spark, [("f1", 1.0, 0.0), ("f2", 1.2, 0.0)], "facility_id string, lon double, lat double")
