@@ -49,6 +49,18 @@ def test_cutoffs_are_as_low_as_the_exact_bound_allows():
     assert quality.choose_cutoffs({("en", "symbols"): {0: 10}}, 0.02, 0.05) == {}
 
 
+def test_every_language_gets_a_cutoff(spark, docs):
+    """300 good documents suffice for a language of its own; a rarer one shares the common cutoff."""
+    r = random.Random(12)
+    plain = [" ".join(r.choices([f"w{i}" for i in range(3000)], k=80)) for _ in range(660)]
+    texts = plain + [t.replace("w1", "#$|") for t in plain[:60]]  # made-up markup debris
+    langs = ["de"] * 300 + ["fr"] * 300 + ["is"] * 60 + ["de"] * 20 + ["fr"] * 20 + ["is"] * 20
+    table = docs(texts, tongue=langs)
+    labels = spark.createDataFrame([(i, int(i < 660)) for i in range(720)], "doc_id long, quality int")
+    kept = {x.doc_id for x in quality.keep_good(table, labels, "tongue").collect()}
+    assert len(kept & set(range(660))) >= 0.98 * 660 and not kept & set(range(660, 720))
+
+
 def test_rules_keep_good_documents(spark, docs):
     texts = some_texts(300, 3, 200) + [None]
     labels = spark.createDataFrame([(i, 1) for i in range(300)], "doc_id long, quality int")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Hashable
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -103,19 +105,16 @@ def allowed_errors(trials: int, rate: float, risk: float) -> int:
     return trials
 
 
-def choose_cutoffs(counts: dict[tuple[str, str], dict[int, int]], max_rejected: float,
-                   risk: float) -> dict[tuple[str, str], int]:
-    """For each (stratum, signal) the lowest cutoff that is proven safe on good documents.
+def choose_cutoffs(counts: dict[Hashable, dict[int, int]], max_rejected: float, risk: float) -> dict[Hashable, int]:
+    """For each group the lowest cutoff that is proven safe on good documents.
 
-    ``counts``: good documents by signal bin.  Cutoffs are tested from the laxest down
-    and the first that fails ends the search, so the search itself needs no correction;
-    over strata and signals the risk is split evenly (Bonferroni).  ``max_rejected``
-    bounds a stratum's false rejections by all its signals together.  A pair with too few
-    good documents to prove anything gets no cutoff."""
+    ``counts``: good documents by badness.  Cutoffs are tested from the laxest down and the
+    first that fails ends the search, so the search itself needs no correction; over groups
+    the risk is split evenly (Bonferroni).  A group with too few good documents to prove
+    anything gets no cutoff."""
     out = {}
-    tests = len({stratum for stratum, _ in counts}) * len(SIGNALS)
     for key, bins in counts.items():
-        above, most = 0, allowed_errors(sum(bins.values()), max_rejected / len(SIGNALS), risk / tests)
+        above, most = 0, allowed_errors(sum(bins.values()), max_rejected, risk / len(counts))
         if most < 0:
             continue
         cutoff = max(bins) + 1
@@ -133,31 +132,55 @@ def _bin(signal: str) -> Column:
     return F.floor(F.coalesce(F.try_divide(part, whole), F.lit(0)) * BINS)
 
 
-def learn_cutoffs(stats: DataFrame, labels: DataFrame, stratum: str = "lang", key: str = "doc_id",
-                  good: str = "quality", max_rejected: float = 0.02,
-                  risk: float = 0.05) -> dict[tuple[str, str], int]:
-    """Cutoffs from all labelled documents: ``labels`` has ``key`` and ``good`` (1: good).
+@dataclass
+class Rules:
+    """``scales``: for each signal the first thousandth that no good sample document reached.
+    ``cutoffs``: the badness from which a stratum's documents fail.  ``common``: the same for
+    all other strata, None if there is none."""
 
-    With a chance of 1 - ``risk`` no stratum loses more than ``max_rejected`` of its good
-    documents to the rules.  The driver gets one count for each stratum, signal and thousandth
-    at most; strata are meant to be few (languages, say)."""
+    scales: dict[str, int]
+    cutoffs: dict[str, int]
+    common: int | None
+
+    def badness(self) -> Column:
+        """The signal that exceeds its scale most, in tenths of the scale."""
+        return F.greatest(*[F.floor(_bin(s) * 10 / scale) for s, scale in self.scales.items()])
+
+
+def learn_rules(stats: DataFrame, labels: DataFrame, stratum: str = "lang", key: str = "doc_id",
+                good: str = "quality", max_rejected: float = 0.02, risk: float = 0.05) -> Rules:
+    """Rules from all labelled documents: ``labels`` has ``key`` and ``good`` (1: good).
+
+    A tenth of the good documents, told by a checksum of their key, sets the signals' scales;
+    the others test the cutoffs, so a cutoff is never tested on what shaped its score.  With a
+    chance of 1 - ``risk`` no stratum with a cutoff of its own loses more than ``max_rejected``
+    of its good documents.  Strata with too few good documents to prove that (about 230 for four
+    strata) share a cutoff that is proven for the good documents of all strata together.
+
+    The driver gets one count for each stratum and badness at most; strata are meant to be
+    few (languages, say)."""
     known = labels.filter(F.col(good) == 1).select(key).distinct()
-    rows = stats.filter(~base_failed()).join(known, key)
-    bins = F.explode(F.array(*[F.struct(F.lit(s).alias("signal"), _bin(s).alias("bin")) for s in SIGNALS]))
-    counts: dict = defaultdict(dict)
-    for r in (rows.select(F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"), bins.alias("b"))
-              .groupBy("stratum", "b.signal", "b.bin").count().collect()):
-        counts[r.stratum, r.signal][r.bin] = r["count"]
-    return choose_cutoffs(counts, max_rejected, risk)
-
-
-def verdict(cutoffs: dict[tuple[str, str], int], stratum: str = "lang") -> Column:
-    """True where a document passes the base rules and every learned rule of its stratum."""
-    out = ~base_failed()
-    where = F.coalesce(F.col(stratum).cast("string"), F.lit(""))
-    for (name, signal), cutoff in sorted(cutoffs.items()):
-        out = out & ~((where == name) & (_bin(signal) >= cutoff))
-    return out
+    rows = materialize(stats.filter(~base_failed()).join(known, key)
+                       .withColumn("_sample", F.crc32(F.col(key).cast("string")) % 10 == 0))
+    top = rows.filter("_sample").agg(*[F.max(_bin(s)).alias(s) for s in SIGNALS]).first()
+    rules = Rules({s: (top[s] or 0) + 1 for s in SIGNALS}, {}, None)
+    counts: dict = defaultdict(lambda: defaultdict(int))
+    for r in (rows.filter("NOT _sample")
+              .groupBy(F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"), rules.badness().alias("bin"))
+              .count().collect()):
+        counts[r.stratum][r.bin] += r["count"]
+        counts[None][r.bin] += r["count"]  # all strata together
+    rules.cutoffs = choose_cutoffs(counts, max_rejected, risk)
+    rules.common = rules.cutoffs.pop(None, None)
+    return rules
+
+
+def verdict(rules: Rules, stratum: str = "lang") -> Column:
+    """True where a document passes the base rules and the cutoff of its stratum."""
+    where, cutoff = F.coalesce(F.col(stratum).cast("string"), F.lit("")), F.lit(rules.common).cast("long")
+    for name, own in sorted(rules.cutoffs.items()):
+        cutoff = F.when(where == name, own).otherwise(cutoff)
+    return ~base_failed() & F.coalesce(rules.badness() < cutoff, F.lit(True))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang", key: str = "doc_id",
@@ -168,8 +191,8 @@ def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang", key: st
     mine = docs.withColumnsRenamed(own)
     known = labels.select(F.col(key).alias(own[key]), good)
     stats = with_stats(mine, own[text], [own[key], own[stratum]])  # joined with labels as counts, not as texts
-    cutoffs = learn_cutoffs(stats, known, own[stratum], own[key], good)
-    return with_stats(mine, own[text]).filter(verdict(cutoffs, own[stratum])).select(
+    rules = learn_rules(stats, known, own[stratum], own[key], good)
+    return with_stats(mine, own[text]).filter(verdict(rules, own[stratum])).select(
         *[F.col(new).alias(c) for c, new in own.items()])
 
 
@@ -177,6 +200,6 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and verdict for every document, with cutoffs learned per language."""
     docs = read_table(spark, base_dir, "documents")
     stats = materialize(with_stats(docs, keep=["doc_id", "lang"]))
-    cutoffs = learn_cutoffs(stats, read_table(spark, base_dir, "labels"))
+    rules = learn_rules(stats, read_table(spark, base_dir, "labels"))
     return stats.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                        base_failed().alias("base_failed"), verdict(cutoffs).alias("kept"))
+                        base_failed().alias("base_failed"), verdict(rules).alias("kept"))
