@@ -78,6 +78,12 @@ def test_boilerplate_goes_and_the_rest_stays(docs):
     assert [(r.n_lines, r.n_dropped) for r in got[:2]] == [(4, 2)] * 2
 
 
+def test_lines_on_a_tenth_of_a_large_site_go(docs):
+    texts = [f"own {i}" + "\nAll rights reserved" * (i % 20 < 2) + "\nby chance" * (i < 8) for i in range(240)]
+    got = boilerplate.drop_boilerplate(docs(texts)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [t.replace("\nAll rights reserved", "") for t in texts]
+
+
 def test_shards_are_contiguous_and_even(docs):
     texts = ODD[:-1] + some_texts(400)
     rows = sharding.balanced_shards(docs(texts), 7).orderBy("doc_id").collect()

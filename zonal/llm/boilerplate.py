@@ -10,14 +10,18 @@ from zonal.sources.tables import read_table
 
 #: Up to so many line hashes (8 bytes each) are sent to every executor.
 BROADCAST_VALUES = 2_000_000
+#: A line on more than one in twenty pages of a site belongs to the site, not to the pages ...
+RATIO = 0.05
+#: ... if it stands on so many different pages; on small sites a few chance repeats reach the ratio.
+MIN_PAGES = 10
 
 
 def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.2,
-                      min_pages: int = 5) -> DataFrame:
+def boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "text", ratio: float = RATIO,
+                      min_pages: int = MIN_PAGES) -> DataFrame:
     """Per site, the hashes of lines on more than ``ratio`` of its pages and on at least
     ``min_pages``: columns ``site`` and ``lines`` (array<long>).
 
@@ -35,8 +39,8 @@ def boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "text"
             .groupBy("site").agg(F.collect_list("line").alias("lines")))
 
 
-def drop_boilerplate(pages: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.2,
-                     min_pages: int = 5) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, site: str = "source", text: str = "text", ratio: float = RATIO,
+                     min_pages: int = MIN_PAGES) -> DataFrame:
     """``pages`` without their site's boilerplate lines, and ``n_lines`` and ``n_dropped``.
 
     Lines end at ``\\n`` and are compared without the blanks around them; blank lines stay.
@@ -57,6 +61,6 @@ def drop_boilerplate(pages: DataFrame, site: str = "source", text: str = "text",
 
 
 def documents_without_boilerplate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document without the lines that a fifth of its source's documents carry."""
+    """Every document without the lines that its source repeats on many documents."""
     out = drop_boilerplate(read_table(spark, base_dir, "documents"))
     return out.select("doc_id", "source", "n_lines", "n_dropped", "text")
