@@ -138,6 +138,11 @@ def test_seeds_miss_no_overlap():
             other = base.copy()
             other[[a, b]] ^= np.uint64(1)
             assert (decontamination.seed_hashes(base) == decontamination.seed_hashes(other)).any()
+    for size in range(6, 13):
+        for a in range(size):
+            other = base[:size].copy()
+            other[a] ^= np.uint64(1)
+            assert (decontamination.seed_hashes(base[:size], size) == decontamination.seed_hashes(other, size)).any()
 
 
 def test_benchmark_passages_are_found_with_replaced_words(spark, docs):
@@ -149,12 +154,14 @@ def test_benchmark_passages_are_found_with_replaced_words(spark, docs):
     swapped[3] = swapped[9] = "other"
     thrice = [w if i % 5 else "x" for i, w in enumerate(items[1])]
     texts = [around(items[0]), around(swapped), around(items[1]).upper(), around(thrice), around(items[2]),
-             around(["x", *items[2][1:]]), around(items[3]), None, "", " ".join(words[:50])]
+             around(["x", *items[2][1:]]), around(items[3]), None, "", " ".join(words[:50]),
+             around(["x", *items[2][1:7], "y"])]
     bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)] + [(8, None)], "item_id long, text string")
     found = {(x.doc_id, x.item_id): x for x in decontamination.benchmark_overlaps(docs(texts), bench).collect()}
-    assert set(found) == {(0, 0), (1, 0), (2, 1), (4, 2)}
+    assert set(found) == {(0, 0), (1, 0), (2, 1), (4, 2), (5, 2)} and found[5, 2].n_substituted == 1
+    assert {tuple(x) for x in decontamination.unsearchable_items(bench).collect()} == {(3, 3), (8, 0)}
     assert (found[0, 0].first_word, found[0, 0].last_word, found[1, 0].n_substituted) == (20, 49, 2)
-    assert {x.doc_id for x in decontamination.without_benchmark(docs(texts), bench).collect()} == {3, 5, 6, 7, 8, 9}
+    assert {x.doc_id for x in decontamination.without_benchmark(docs(texts), bench).collect()} == {3, 6, 7, 8, 9, 10}
     assert decontamination.benchmark_overlaps(docs(texts), bench.limit(0)).collect() == []
 
 

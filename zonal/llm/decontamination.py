@@ -1,13 +1,15 @@
 """Benchmark passages in training documents, found by spaced seeds.
 
 Two texts overlap where ``WINDOW`` consecutive words of one match as many of the other with
-at most ``SUBSTITUTIONS`` words replaced.  The window is cut into four blocks and each seed
-looks at two of them and ignores the rest.  Two replaced words spoil two blocks at most, so
-the seed on the other two still matches: no overlap is missed.
+at most two words replaced.  The window is cut into four blocks and each seed looks at two of
+them and ignores the rest.  Two replaced words spoil two blocks at most, so the seed on the
+other two still matches: no overlap is missed.  A shorter benchmark item is one window, cut
+into two blocks more than words may be replaced in it.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -17,27 +19,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonal.llm.tables import bit_filter, passes
+from zonal.llm.tables import bit_filter, passes, with_text_columns
 from zonal.llm.words import PUNCTUATION, Hasher, grams, mix, slices, within, words
 from zonal.session import materialize
 from zonal.sources.tables import read_table
 
 WINDOW = 13
-SUBSTITUTIONS = 2
-BLOCKS = ((0, 3), (3, 3), (6, 3), (9, 4))  # start and length
-SEEDS = tuple(combinations(range(len(BLOCKS)), 2))
+#: Fewer equal words than these are no sign of a common origin.
 SHORTEST = 5
 
 
+def substitutions(size: int) -> int:
+    """How many words of a window of ``size`` may be replaced: two of a full one, one of a
+    shorter one if ``SHORTEST`` words stay equal."""
+    return 2 if size >= WINDOW else int(size > SHORTEST)
+
+
 def seed_hashes(hashes: np.ndarray, size: int = WINDOW) -> np.ndarray:
-    """A row for each seed: its hash for the ``size`` words from each position.  A window
-    shorter than ``WINDOW`` has one seed, all of its words."""
-    n = max(0, len(hashes) - size + 1)
-    if size < WINDOW:
-        return mix(grams(hashes, size) + np.uint64(size))[None]
-    blocks = [grams(hashes, length)[start:start + n] for start, length in BLOCKS]
-    return np.stack([mix(blocks[a] * np.uint64(3) + mix(blocks[b] + np.uint64(k)))
-                     for k, (a, b) in enumerate(SEEDS)])
+    """A row for each seed: its hash for the ``size`` words from each position."""
+    n, parts = max(0, len(hashes) - size + 1), substitutions(size) + 2
+    cuts = [size * k // parts for k in range(parts + 1)]
+    blocks = [grams(hashes, end - start)[start:start + n] for start, end in zip(cuts, cuts[1:])]
+    return np.stack([mix(blocks[a] * np.uint64(3) + mix(blocks[b] + np.uint64(k + 8 * (WINDOW - size))))
+                     for k, (a, b) in enumerate(combinations(range(parts), 2))])
 
 
 def _windows(table: DataFrame, key: str, text: str, sizes: list[int] | None, seen: np.ndarray | None) -> DataFrame:
@@ -79,6 +83,13 @@ def _windows(table: DataFrame, key: str, text: str, sizes: list[int] | None, see
     return table.select(F.col(key).alias("key"), text).mapInArrow(run, schema)
 
 
+def unsearchable_items(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
+    """``item`` and ``n_words`` of the items with too few words to be looked for."""
+    counted = with_text_columns(benchmark, "n_words long", lambda part: {"n_words": words(part, PUNCTUATION).counts.astype(np.int64)},
+                                text, [item])
+    return counted.filter(F.col("n_words") < SHORTEST).distinct()
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id",
                        text: str = "text", filter_bits: int = 24) -> DataFrame:
     """Overlaps of ``docs`` with ``benchmark`` items, a row for each pair that has any:
@@ -86,14 +97,17 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     overlaps with the item), ``n_windows`` and ``n_substituted`` (in the best window).
 
     Words are runs of letters and digits, compared in lower case (A-Z).  Items of under 13
-    words have to occur whole and unchanged; items of under 5 words cannot be told from
-    chance and are not looked for.  Null and empty texts overlap with nothing, repeated rows
-    count once, and other columns are ignored.
+    words have to occur whole, with one word replaced at most and items of 5 words unchanged.
+    Items of under 5 words cannot be told from chance and are not looked for; a warning gives
+    their number and :func:`unsearchable_items` lists them.  Null and empty texts overlap with
+    nothing, repeated rows count once, and other columns are ignored.
 
     Only windows that pass a filter of fixed size, made from the benchmark's seeds, leave the
     scan of the documents; they are then joined with the benchmark by seed and checked word
     by word.  Items that share a window's very words are told apart no further: the one
     with the smallest id stands for them there."""
+    if left_out := unsearchable_items(benchmark, item, text).count():
+        warnings.warn(f"{left_out} benchmark items have under {SHORTEST} words and are not looked for", stacklevel=2)
     items = _windows(benchmark, item, text, None, None)
     tests = materialize(items.groupBy("h", "size", F.col("words").alias("item_words"))
                         .agg(F.min("key").alias("item")))
@@ -102,7 +116,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
         sizes = [WINDOW]
     hits = _windows(docs, key, text, sizes, bit_filter(tests.select("h"), filter_bits)).withColumnRenamed("size", "n")
     same = F.aggregate(F.zip_with("words", "item_words", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
-    allowed = F.when(F.col("n") < WINDOW, 0).otherwise(SUBSTITUTIONS)
+    allowed = F.when(F.col("n") >= WINDOW, substitutions(WINDOW)).when(F.col("n") > SHORTEST, 1).otherwise(0)
     return (hits.join(tests, (hits["h"] == tests["h"]) & (hits["n"] == tests["size"]))
             .withColumn("replaced", F.col("n") - same).filter(F.col("replaced") <= allowed)
             .groupBy(F.col("key").alias(key), F.col("item").alias(item))
