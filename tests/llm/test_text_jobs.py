@@ -165,6 +165,13 @@ def test_benchmark_passages_are_found_with_replaced_words(spark, docs):
     assert decontamination.benchmark_overlaps(docs(texts), bench.limit(0)).collect() == []
 
 
+def test_items_that_share_windows_are_all_found(spark, docs):
+    w = [f"w{i}" for i in range(40)]
+    bench = spark.createDataFrame([(1, " ".join(w[:20])), (2, " ".join(w[:20])), (3, " ".join(w[5:30]))], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(docs([" ".join(w)]), bench).orderBy("item_id").collect()
+    assert [(x.item_id, x.first_word, x.last_word, x.n_windows) for x in found] == [(1, 0, 19, 8), (2, 0, 19, 8), (3, 5, 29, 13)]
+
+
 def test_toxic_sentences_are_learned_from_documents(spark, docs):
     r = random.Random(6)
     texts, toxic = some_texts(600, 7), []

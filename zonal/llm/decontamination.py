@@ -104,13 +104,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
 
     Only windows that pass a filter of fixed size, made from the benchmark's seeds, leave the
     scan of the documents; they are then joined with the benchmark by seed and checked word
-    by word.  Items that share a window's very words are told apart no further: the one
-    with the smallest id stands for them there."""
+    by word.  A window that several items share is checked once and counts for each of them."""
     if left_out := unsearchable_items(benchmark, item, text).count():
         warnings.warn(f"{left_out} benchmark items have under {SHORTEST} words and are not looked for", stacklevel=2)
-    items = _windows(benchmark, item, text, None, None)
-    tests = materialize(items.groupBy("h", "size", F.col("words").alias("item_words"))
-                        .agg(F.min("key").alias("item")))
+    items = materialize(_windows(benchmark, item, text, None, None).withColumnRenamed("words", "item_words"))
+    tests = materialize(items.select("h", "size", "item_words").distinct())
+    owners = items.select("item_words", F.col("key").alias("item")).distinct()
     sizes = sorted(r["size"] for r in tests.select("size").distinct().collect())
     if not sizes:
         sizes = [WINDOW]
@@ -119,6 +118,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     allowed = F.when(F.col("n") >= WINDOW, substitutions(WINDOW)).when(F.col("n") > SHORTEST, 1).otherwise(0)
     return (hits.join(tests, (hits["h"] == tests["h"]) & (hits["n"] == tests["size"]))
             .withColumn("replaced", F.col("n") - same).filter(F.col("replaced") <= allowed)
+            .groupBy("key", "at", "n", "item_words").agg(F.min("replaced").alias("replaced")).join(owners, "item_words")
             .groupBy(F.col("key").alias(key), F.col("item").alias(item))
             .agg(F.min("at").alias("first_word"), F.max(F.col("at") + F.col("n") - 1).alias("last_word"),
                  F.count_distinct("at").alias("n_windows"), F.min("replaced").alias("n_substituted")))
