@@ -3,7 +3,7 @@ by DuckDB over the same tables."""
 
 import pytest
 
-from conftest import duck, norm, rows_of
+from compare import duck, norm, rows_of
 from zonal.plans import epidemic, facilities, population, salaries, shipments
 
 CASES = [

@@ -3,7 +3,7 @@ the jobs' plans, and results do not depend on the number of shuffle partitions."
 
 import pytest
 
-from conftest import rows_of
+from compare import rows_of
 from zonal.plans import documents, epidemic, facilities, regions, salaries, shipments, zones
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas")

@@ -4,30 +4,39 @@ from pyspark.sql import functions as F
 
 from zonal.functions.columns import float_value
 from zonal.plans import documents, epidemic, shipments
-from zonal.session import job_dir
 from zonal.sources.delimited import ColumnSpec, LoadSpec, load_delimited
+from zonal.sources.sinks import latest_result
 from zonal.sources.xmldocs import root_is
 
 
 def test_totals_are_exported_as_lines(spark, sf0001):
     got = {(r.location, r.total) for r in epidemic.case_totals_by_location(spark, sf0001).collect()}
-    lines = spark.read.text(job_dir(spark, "case_totals_by_location", sf0001) + "/export").collect()
+    lines = spark.read.text(latest_result(spark, "case_totals_by_location", sf0001) + "/export").collect()
     assert {r.value for r in lines} == {f"{k}\t{'' if v is None else v}" for k, v in got}
 
 
 def test_ranking_is_exported_as_csv_and_costs_as_xml(spark, sf0001):
-    for _ in range(2):  # a second run replaces the first
-        top = shipments.top_zip_mme_per_capita(spark, sf0001)
-    csv = spark.read.option("header", True).csv(job_dir(spark, "top_zip_mme_per_capita", sf0001) + "/export")
+    top = shipments.top_zip_mme_per_capita(spark, sf0001)
+    csv = spark.read.option("header", True).csv(latest_result(spark, "top_zip_mme_per_capita/5", sf0001) + "/export")
     assert csv.columns == top.columns and csv.count() == top.count()
     costs = documents.product_total_cost(spark, sf0001).orderBy("partid").collect()
-    xml = spark.read.text(job_dir(spark, "product_total_cost", sf0001) + "/export").collect()
+    xml = spark.read.text(latest_result(spark, "product_total_cost", sf0001) + "/export").collect()
     assert [r.value for r in xml] == [r.xml for r in costs]
 
 
+def test_earlier_results_stay_readable(spark, sf0001):
+    january = epidemic.death_totals_in_date_range(spark, sf0001, "2020-01-01", "2020-01-31")
+    before = january.collect()
+    whole = epidemic.death_totals_in_date_range(spark, sf0001)
+    again = epidemic.death_totals_in_date_range(spark, sf0001, "2020-01-01", "2020-01-31")
+    assert january.collect() == before == again.collect() != whole.collect()
+    loads = [epidemic.case_reports_load(spark, sf0001) for _ in range(2)]
+    assert loads[0].count() == loads[1].count() > 0
+
+
 def test_case_reports_are_stored_with_their_rejects(spark, sf0001):
     n = epidemic.case_reports_load(spark, sf0001).count()
-    folder = job_dir(spark, "case_reports_load", sf0001)
+    folder = latest_result(spark, "case_reports_load", sf0001)
     counts = spark.read.parquet(f"{folder}/counts").first()
     assert counts.rows_kept == n and counts.rows_rejected == spark.read.parquet(f"{folder}/quarantine").count()
 

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from zonal.functions.columns import strict_date
 from zonal.operators.keys import asc_key, desc_key, one_row_per_key
 from zonal.operators.timeseries import centred_mean
-from zonal.session import job_dir
-from zonal.sources.sinks import publish, write_key_value, write_tuples
+from zonal.sources.sinks import announce, new_result, publish, write_key_value, write_tuples
 from zonal.sources.tables import read_table
 
 REPORT_COLUMNS = ["report_id", "date", "location", "district", "new_cases", "new_deaths", "reported_at"]
@@ -55,9 +54,10 @@ def load_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 def case_reports_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validated reports: strict dates, invalid rows rejected, resent reports once.  The
     reports, the rejected rows and the counts of both are stored."""
-    target = job_dir(spark, "case_reports_load", base_dir)
+    target = new_result(spark, "case_reports_load", base_dir)
     counts = write_case_reports(spark, read_table(spark, base_dir, "case_reports"), target)
     counts.write.mode("overwrite").parquet(f"{target}/counts")
+    announce(spark, target)
     return spark.read.parquet(f"{target}/reports")
 
 
@@ -117,7 +117,7 @@ def totals_in_date_range(reports: DataFrame, value: str, start: str, end: str) -
 def death_totals_in_date_range(spark: SparkSession, base_dir: str, start: str = "2019-12-31",
                                end: str = "2020-04-25") -> DataFrame:
     totals = totals_in_date_range(load_reports(spark, base_dir), "new_deaths", start, end)
-    return publish(totals, "death_totals_in_date_range", base_dir,
+    return publish(totals, f"death_totals_in_date_range/{start}_{end}", base_dir,
                    lambda df, path: write_tuples(df, "location", "total", path)).orderBy("location")
 
 
@@ -150,7 +150,7 @@ def cases_per_million_filled(spark: SparkSession, base_dir: str, default: float
     rate = F.when(F.col("population").isNull(), F.lit(default)).otherwise(
         (F.lit(1000000.0) * F.col("total").cast("double")) / F.col("population")
     )
-    return publish(j.select("location", rate.alias("rate")), "cases_per_million_filled", base_dir,
+    return publish(j.select("location", rate.alias("rate")), f"cases_per_million_filled/{default}", base_dir,
                    lambda df, path: write_tuples(df, "location", "rate", path)).orderBy("location")
 
 

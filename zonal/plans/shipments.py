@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from zonal.functions.columns import month_key, truncating_divide, zip_as_int
 from zonal.operators.ranking import rank_desc, top_k_per_group
 from zonal.operators.timeseries import centred_mean
-from zonal.session import job_dir, run_dir
+from zonal.session import run_dir
 from zonal.sources.delimited import (
     ColumnSpec, LoadSpec, audit_frame, conform_columns, load_warnings, with_row_ids, write_typed,
 )
-from zonal.sources.sinks import export_csv, publish
+from zonal.sources.sinks import announce, export_csv, new_result, publish
 from zonal.sources.tables import read_table
 
 # Column order of the shipment file; widths and numeric types of the typed table.
@@ -85,9 +85,10 @@ def bulk_load(spark: SparkSession, raw: DataFrame, target: str) -> dict[str, str
 
 
 def shipments_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Bulk-load the shipment table, replacing an earlier load of it, and return the written
-    typed table."""
-    paths = bulk_load(spark, read_table(spark, base_dir, "shipments"), job_dir(spark, "shipments-load", base_dir))
+    """Bulk-load the shipment table and return the written typed table."""
+    target = new_result(spark, "shipments_load", base_dir)
+    paths = bulk_load(spark, read_table(spark, base_dir, "shipments"), target)
+    announce(spark, target)
     return spark.read.parquet(paths["table"])
 
 
@@ -167,7 +168,7 @@ def top_zip_mme_per_capita(spark: SparkSession, base_dir: str, k: int = 5) -> Da
     """The ``k`` buyer ZIPs with the most mme per resident, ranked among all ZIPs."""
     order = [F.col("normalized").desc(), F.col("zip").asc()]
     top = zip_mme_per_capita_ranked(spark, base_dir).orderBy(*order).limit(k)
-    return publish(top, "top_zip_mme_per_capita", base_dir, export_csv).orderBy(*order)
+    return publish(top, f"top_zip_mme_per_capita/{k}", base_dir, export_csv).orderBy(*order)
 
 
 def top_buyers_by_mme_per_year(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:

@@ -123,7 +123,7 @@ def uncovered_zips_in_range(spark: SparkSession, base_dir: str, lo: int = 10000,
     z = zones(spark, base_dir).select(F.col(KEY).alias("zip"))
     n = F.col("zip").try_cast("int")
     found = uncovered(spark, base_dir, z.filter((n > lo) & (n <= hi)))
-    return publish(found, "uncovered_zips_in_range", base_dir, export_csv)
+    return publish(found, f"uncovered_zips_in_range/{lo}_{hi}", base_dir, export_csv)
 
 
 def er_hops_per_zip(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -70,8 +70,8 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 def job_dir(spark: SparkSession, name: str, base_dir: str) -> str:
     """The folder under the work folder where the job ``name`` keeps what it makes of the
-    tables in ``base_dir``.  It is the same in every run: a load replaces its former
-    result there and a stream goes on where it stopped."""
+    tables in ``base_dir``.  It is the same in every run: a stream goes on there where it
+    stopped, and other jobs keep a folder for each of their results in it."""
     return f"{work_dir(spark)}/{name}-{zlib.crc32(base_dir.rstrip('/').encode()):08x}"
 
 

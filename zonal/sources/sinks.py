@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonal.session import job_dir
@@ -43,13 +45,33 @@ def write_xml_elements(df: DataFrame, column: str, path: str, order: str | None
     out.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
 
 
+def new_result(spark: SparkSession, name: str, base_dir: str) -> str:
+    """A new folder for one result of the job ``name``.  Earlier results stay as they are, so
+    whoever reads one is not disturbed by a later run."""
+    return f"{job_dir(spark, name, base_dir)}/{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+
+
+def announce(spark: SparkSession, folder: str) -> None:
+    """Make the complete result in ``folder`` the one that :func:`latest_result` finds."""
+    job, _, result = folder.rpartition("/")
+    spark.range(1).select(F.lit(result).alias("result")).coalesce(1).write.mode("append").parquet(f"{job}/results")
+
+
+def latest_result(spark: SparkSession, name: str, base_dir: str) -> str:
+    """The folder of the newest complete result of the job ``name``."""
+    job = job_dir(spark, name, base_dir)
+    return f"{job}/{spark.read.parquet(f'{job}/results').agg(F.max('result')).first()[0]}"
+
+
 def publish(df: DataFrame, name: str, base_dir: str, export: Callable[[DataFrame, str], None] | None = None) -> DataFrame:
-    """Store a job's result under the work folder, replacing that of an earlier run, and return
-    the stored table.  ``export`` writes it out once more in the form it is handed on in,
-    to ``<job folder>/export``."""
-    target = job_dir(df.sparkSession, name, base_dir)
-    df.write.mode("overwrite").parquet(f"{target}/table")
-    stored = df.sparkSession.read.schema(df.schema).parquet(f"{target}/table")
+    """Store a job's result in a folder of its own under the work folder and return the stored
+    table.  ``export`` writes it out once more in the form it is handed on in, to
+    ``<folder>/export``.  A job with arguments names them in ``name``."""
+    spark = df.sparkSession
+    target = new_result(spark, name, base_dir)
+    df.write.parquet(f"{target}/table")
+    stored = spark.read.schema(df.schema).parquet(f"{target}/table")
     if export:
         export(stored, f"{target}/export")
+    announce(spark, target)
     return stored
