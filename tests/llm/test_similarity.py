@@ -1,6 +1,7 @@
 import random
 import re
 
+from zonal.llm import similarity
 from zonal.llm.similarity import one_of_each_group, similar_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -49,3 +50,20 @@ def test_keeps_one_of_each_group(docs):
 
 def test_empty_table(docs):
     assert similar_groups(docs([])).collect() == []
+
+
+def test_work_grows_with_the_number_of_copies(docs, monkeypatch):
+    """Copies of a short text with one word changed are seldom linked with each other; still few
+    pairs have to be compared."""
+    compared = []
+    real = similarity._linked
+    monkeypatch.setattr(similarity, "_linked", lambda pairs, *rest: compared.append(pairs.count()) or real(pairs, *rest))
+    r = random.Random(8)
+    base = r.choices([f"w{i}" for i in range(3000)], k=40)
+    texts = []
+    for i in range(600):
+        w = list(base)
+        w[r.randrange(40)] = f"x{i}"
+        texts.append(" ".join(w))
+    assert sorted(map(tuple, similar_groups(docs(texts)).collect())) == expected(texts)
+    assert sum(compared) <= 20 * len(texts)
