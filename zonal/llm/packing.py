@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -14,71 +14,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonal.llm.words import slices
+from zonal.llm.tokens import RangeEncoder, load_tokenizer
+from zonal.llm.words import PUNCTUATION, Slice, slices, words
 from zonal.session import materialize
 from zonal.sources.tables import read_table
 
-END = b"\0\0\0\0"
-STOPS = (b".", b",")
+END = 0
+STOPS = np.isin(np.arange(256), (ord("."), ord(",")))
+LOWER_CASE = {c: c + 32 for c in range(0x41, 0x5B)}
 #: Byte-level vocabularies write bytes that are no printable Latin-1 letter as code points from 256 on.
 BYTE_LETTERS = {b: 256 + n for n, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
-CACHED_WORDS = 150_000
 
 _encoders: dict[str, "WordEncoder"] = {}
 
 
 class WordEncoder:
     """Token ids of texts, by a byte-level tokenizer that lower-cases and never merges
-    across white space, nor between a letter or digit and a following stop or comma.
-
-    Each word's ids are kept as little-endian 32-bit bytes, so a text costs one look-up
-    a word.  The first ``CACHED_WORDS`` distinct words stay for the life of the worker
-    process; rarer ones are encoded again in each batch."""
+    across white space, nor between a letter or digit and a following stop or comma."""
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
-        # "<|" may begin a special token, which is told by its case
-        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        new = set().union(*split).difference(self.known)
-        stems = {w: w[:-1] if w[-1:] in STOPS and w[-2:-1].isalnum() else w for w in new}
-        fresh = self._encode(set(stems.values()).union(STOPS).difference(self.known))
-        look = _Both(fresh, self.known)
-        fresh |= {w: look[s] + look[w[-1:]] for w, s in stems.items() if s is not w}
-        if len(self.known) < CACHED_WORDS:
-            self.known |= fresh
-            look = self.known
-        else:
-            look = _Both(fresh, self.known)
-        return [b"".join(map(look.__getitem__, s)) for s in split]
-
-    def _encode(self, new: set[bytes]) -> dict[bytes, bytes]:
-        """Plain lower-case Latin words go straight to the merges, as the tokenizer's
-        normalizing and splitting leave them as they are."""
-        out, rest, merge = {}, [], self.tokenizer.model.tokenize
-        for w in new:
-            word = w.decode()
+        self.tokenizer = load_tokenizer(path)
+        self.encode_ranges = RangeEncoder(self._encode)
+
+    def __call__(self, part: Slice) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a slice end to end, and how many each has."""
+        found = words(part)
+        last = found.ends - 1
+        stopped = np.flatnonzero((found.starts < last) & STOPS[part.data[last]] & ~PUNCTUATION[part.data[last - 1]]
+                                 & (part.data[last - 1] < 0x80))
+        ends = found.ends.copy()
+        ends[stopped] -= 1
+        starts = np.insert(found.starts, stopped + 1, last[stopped])
+        ids, counts = self.encode_ranges(part, starts, np.insert(ends, stopped + 1, found.ends[stopped]))
+        before = np.concatenate([[0], np.cumsum(counts)])
+        return ids, np.diff(before[np.searchsorted(starts, part.offsets)])
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        """Plain Latin words go straight to the merges, as the tokenizer's normalizing and
+        splitting only put their ASCII letters in lower case."""
+        out, rest, merge = [], [], self.tokenizer.model.tokenize
+        for n, text in enumerate(texts):
+            word = text if "<|" in text else text.translate(LOWER_CASE)  # "<|" may begin a special token, which is told by its case
             if word.isalpha() and word.islower() and (word.isascii() or max(word) < "\u0250"):
-                out[w] = array("I", [t.id for t in merge(w.decode("latin-1").translate(BYTE_LETTERS))]).tobytes()
+                out.append([t.id for t in merge(word.encode().decode("latin-1").translate(BYTE_LETTERS))])
             else:
-                rest.append(w)
-        ids = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
-        return out | {w: array("I", e.ids).tobytes() for w, e in zip(rest, ids)}
-
-
-class _Both:
-    """Looks keys up in one dict and then in another."""
-
-    def __init__(self, first: dict, second: dict):
-        self.first, self.second = first, second
-
-    def __getitem__(self, key: bytes) -> bytes:
-        return self.first[key] if key in self.first else self.second[key]
+                out.append([])
+                rest.append(n)
+        for n, found in zip(rest, self.tokenizer.encode_batch_fast([texts[n] for n in rest], add_special_tokens=False)):
+            out[n] = found.ids
+        return out
 
 
 def encoder(path: str) -> WordEncoder:
@@ -101,22 +85,20 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = 2048, key: str = "
         encode = encoder(tokenizer)
         for batch in batches:
             for part in slices(batch.column(1)):
-                row, piece, length, crc, parts = [], [], [], [], []
-                for k, ids in enumerate(encode([part.text(i) for i in range(len(part))])):
-                    ids += END
-                    for p, at in enumerate(range(0, len(ids), 4 * size)):
-                        cut = ids[at:at + 4 * size]
-                        row.append(part.first + k)
-                        piece.append(p)
-                        length.append(len(cut) // 4)
-                        crc.append(zlib.crc32(cut))
-                        if with_ids:
-                            parts.append(np.frombuffer(cut, "<i4"))
-                piece = np.array(piece, np.int32)
-                columns = [batch.column(0).take(pa.array(row)), pa.array(piece), pa.array(piece.astype(np.int64) * size),
-                           pa.array(length, pa.int64()), pa.array(crc, pa.int64())]
+                found, counts = encode(part)
+                ids = np.insert(found, np.cumsum(counts), END).astype("<u4")
+                counts = counts + 1
+                pieces = -(-counts // size)
+                row = np.repeat(np.arange(len(part)), pieces)
+                piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                length = np.minimum(counts[row] - piece * size, size)
+                ends = np.concatenate([[0], np.cumsum(length)])
+                data = memoryview(ids).cast("B")
+                crc = [zlib.crc32(data[4 * a:4 * b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+                columns = [batch.column(0).take(pa.array(part.first + row)), pa.array(piece.astype(np.int32)), pa.array(piece * size),
+                           pa.array(length), pa.array(crc, pa.int64())]
                 if with_ids:
-                    columns.append(pa.array(parts, pa.list_(pa.int32())))
+                    columns.append(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.view("<i4"))))
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return docs.select(F.col(key).alias("key"), text).mapInArrow(run, schema).withColumnRenamed("key", key)
@@ -168,85 +150,114 @@ class Bins:
         self._move(b, self.free[b] + length)
 
 
-def _exchange(bins: Bins, source: int, item: int, lengths: list[int]) -> bool:
-    """Trade ``item`` of the bin ``source`` for one or two smaller items of a fuller bin that
-    has room for the difference.  The fuller bin fills up further, so the sum of squared
-    fills rises."""
-    want = lengths[item]
-    best: tuple[int, int, tuple[int, ...]] | None = None
-    rooms = bins.rooms & ~1
-    while rooms:
-        low = rooms & -rooms
-        rooms ^= low
-        free = low.bit_length() - 1
-        for b in bins.by_free[free]:
-            if b == source or free >= bins.free[source]:
-                continue
-            small = sorted((lengths[i], i) for i in bins.items[b] if lengths[i] < want)
-            options = [(n, (i,)) for n, i in small]
-            options += [(n + m, (i, j)) for k, (n, i) in enumerate(small) for m, j in small[k + 1:] if n + m < want]
-            for back, out in options:
-                left = free - (want - back)
-                if left >= 0 and (best is None or left < best[0]):
-                    best = (left, b, out)
-            if best and best[0] == 0:
-                break
-        if best and best[0] == 0:
-            break
-    if best is None:
-        return False
-    _, b, out = best
-    for i in out:
-        bins.take(b, i, lengths[i])
-    bins.take(source, item, want)
-    bins.put(b, item, want)
-    for i in out:
-        bins.put(source, i, lengths[i])
-    return True
-
-
-def pack(lengths: list[int], size: int, patience: int = 20) -> list[list[int]]:
+class Offers:
+    """What bins can give away in an exchange, one item or two, found by the room that this makes."""
+
+    def __init__(self, bins: Bins, lengths: list[int]):
+        self.bins, self.lengths = bins, lengths
+        self.made: dict[int, list[tuple[int, int, tuple]]] = {}  # of each bin: room made, room before, offer
+        self.found: dict[tuple[int, int], set[tuple]] = {}
+        self.before = [0] * (2 * bins.size + 1)  # for each room made, a bit for each room before
+        self.rooms = 0
+        self.renew(*range(len(bins.items)))
+
+    def renew(self, *changed: int) -> None:
+        """Replace the offers of bins whose items changed.  A full bin makes none."""
+        for b in changed:
+            for room, free, offer in self.made.pop(b, ()):
+                same = self.found[room, free]
+                same.discard(offer)
+                if not same:
+                    self.before[room] &= ~(1 << free)
+                    if not self.before[room]:
+                        self.rooms &= ~(1 << room)
+            free, items = self.bins.free[b], self.bins.items[b]
+            if free and items:
+                one = [(free + self.lengths[i], free, (b, i)) for i in items]
+                two = [(n + m - free, free, (b, x[1], y[1])) for (n, _, x), (m, _, y) in combinations(one, 2)]
+                self.made[b] = one + two
+            for room, free, offer in self.made.get(b, ()):
+                self.found.setdefault((room, free), set()).add(offer)
+                self.before[room] |= 1 << free
+                self.rooms |= 1 << room
+
+    def best(self, source: int, want: int) -> tuple[int, ...] | None:
+        """A bin fuller than ``source`` and what it gives for an item of length ``want``, so that the
+        least room is left and the bin fills up."""
+        rooms = self.rooms >> want << want
+        while rooms:
+            low = rooms & -rooms
+            rooms ^= low
+            room = low.bit_length() - 1
+            left = room - want  # must be less than before
+            free = self.before[room] & ((1 << self.bins.free[source]) - 1) & ~((2 << left) - 1)
+            if free:
+                return next(iter(self.found[room, free.bit_length() - 1]))
+        return None
+
+
+def pack(lengths: list[int], size: int) -> list[list[int]]:
     """Items (by position) packed into few bins of ``size``: best fit, longest first, then
     a local search that empties bins.
 
     The search takes the emptiest bin and moves each of its items to another bin with room,
-    or else exchanges it one for one or one for two; every step raises the sum of squared
-    fills, so the search ends, and a bin without items is gone.  It stops once the
-    number of bins meets the bound that the total length sets, or the ``patience`` emptiest
-    bins are left without a step."""
+    or else exchanges it for one or two smaller items of a fuller bin.  Every step raises the
+    sum of squared fills, so the search ends, and a bin without items is gone.  It stops when the
+    number of bins meets the bound that the total length sets, or when a pass over all bins
+    with room finds no step."""
     bins = Bins(size)
     for i in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
         b = bins.tightest(lengths[i])
         bins.put(bins.open() if b < 0 else b, i, lengths[i])
     least = -(-sum(lengths) // size)
-    full = sum(map(bool, bins.items))
-    stuck: set[int] = set()
-    while full > least and len(stuck) < patience:
+    full = len(bins.items)
+    if full <= least:
+        return bins.items
+    offers = Offers(bins, lengths)
+    done: set[int] = set()  # bins without a step in this pass
+    moved = False  # whether the pass has found any
+    while full > least:
         source = next((b for f in range(size - 1, 0, -1) if bins.rooms >> f & 1
-                       for b in bins.by_free[f] if b not in stuck), -1)
+                       for b in bins.by_free[f] if b not in done), -1)
         if source < 0:
-            break
-        changed = False
+            if not moved:
+                break
+            done, moved = set(), False
+            continue
+        changed = {source}
         for item in sorted(bins.items[source], key=lambda i: -lengths[i]):
-            b = bins.tightest(lengths[item], source)
-            if b >= 0 and bins.free[b] < bins.free[source] + lengths[item] and bins.items[b]:
-                bins.take(source, item, lengths[item])
-                bins.put(b, item, lengths[item])
-                changed = True
-            elif _exchange(bins, source, item, lengths):
-                changed = True
+            want = lengths[item]
+            b = bins.tightest(want, source)
+            if b >= 0 and bins.free[b] < bins.free[source] + want and bins.items[b]:
+                back = []
+            elif found := offers.best(source, want):
+                b, *back = found
+            else:
+                continue
+            for i in back:
+                bins.take(b, i, lengths[i])
+            bins.take(source, item, want)
+            bins.put(b, item, want)
+            for i in back:
+                bins.put(source, i, lengths[i])
+            changed.add(b)
+            if back:
                 break
+            offers.renew(b)
+        if len(changed) == 1:
+            done.add(source)
+            continue
+        moved = True
+        offers.renew(*changed)
         if not bins.items[source]:
             bins.by_free[size].discard(source)
             if not bins.by_free[size]:
                 bins.rooms &= ~(1 << size)
             full -= 1
-        elif not changed:
-            stuck.add(source)
     return [b for b in bins.items if b]
 
 
-def pack_pieces(pieces: DataFrame, size: int = 2048, key: str = "doc_id", group: int = 20_000) -> DataFrame:
+def pack_pieces(pieces: DataFrame, size: int = 2048, key: str = "doc_id", group: int = 10_000) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: no sequence holds more than ``size``.
 
     Full pieces are sequences of their own.  The others are dealt at random into groups
