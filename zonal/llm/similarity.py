@@ -5,23 +5,21 @@ share at least three quarters of their union.  Equal sets are handled as one.  T
 meet in an inverted index that holds, of each set, only its rarest shingles: as many as any
 linked set must share one of (prefix filter).
 
-Short lists of the index are searched pair by pair.  Sets that meet in long lists form
-families, which are searched by relations between sets: every set is described by its
-differences from a middle of its family.  Two sets without a common difference are linked or
-not by the number of their differences alone, so one set, the family's star, answers for all of
-them.  Only sets with common differences have to meet, in an index of those differences, whose
-long lists are families again.  The work so grows with the number of copies, not its square.
+Lists of the index are searched by relations between sets.  In a long list, the set with
+the fewest rarer shingles is the list's centre, and every other set is compared with the centre
+first.  Sets of one group need no comparison with each other, however they came together.
+Only the sets outside the centre's group look further, in the blocks of the list whose sizes
+their position leaves within reach, and only among other groups.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from itertools import count
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonal.llm.tables import bit_filter, bucket_counts, passes, with_text_columns
@@ -34,9 +32,6 @@ WORDS = 5
 #: Linked where 4 * intersection >= 3 * union.
 PART, WHOLE = 3, 4
 SHORT_LIST = 8
-#: In the index of differences, where one more round costs more than some pairs.
-SHORT_FAMILY_LIST = 32
-SAMPLED = 31
 #: A set's sketch: 1024 bits, each the parity of how many of its shingles fall there.
 SKETCH = [f"bits{i}" for i in range(16)]
 
@@ -86,13 +81,6 @@ def document_sets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     return with_text_columns(docs, fields, compute, text, [key])
 
 
-def _rarity(frequency: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """Gives shingles numbers that order them from rare to frequent, by bucket ``frequency``."""
-    level = np.minimum(8 * np.log2(frequency + 1.0), 255).astype(np.uint64) << np.uint64(56)
-    last = np.uint64(len(frequency) - 1)
-    return lambda values: level[values & last] | (mix(values) >> np.uint64(8))
-
-
 def _index_rows(docs: DataFrame, text: str, frequency: np.ndarray) -> DataFrame:
     """Index entries ``(deal, token, name, n, pos)``: of each set the ``n - need + 1`` rarest
     shingles, where every linked set shares at least ``need`` of all.
@@ -102,16 +90,18 @@ def _index_rows(docs: DataFrame, text: str, frequency: np.ndarray) -> DataFrame:
     frequent buckets, whose lists have no known bound."""
     mean = frequency.mean()
     often = mean + 6 * math.sqrt(mean) + 8 * SHORT_LIST
-    hot, last = frequency > often, np.uint64(len(frequency) - 1)
-    order = _rarity(frequency)
+    level = np.minimum(8 * np.log2(frequency + 1.0), 255).astype(np.uint64) << np.uint64(56)
+    hot = frequency > often
+    last = np.uint64(len(frequency) - 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()  # equal sets within a task count once
         for batch in batches:
             for part in slices(batch.column(0)):
                 values, counts = shingles(part)
-                rank = order(values)
-                hot_rank = set(np.unique(rank[hot[values & last]]).tolist())
+                bucket = values & last
+                rank = level[bucket] | (mix(values) >> np.uint64(8))
+                hot_rank = set(np.unique(rank[hot[bucket]]).tolist())
                 tokens, names, sizes, places = [], [], [], []
                 for own, ranked in zip(_sets(part, values, counts), _sets(part, rank, counts)):
                     name = int(_name(own))
@@ -140,7 +130,8 @@ def _index_rows(docs: DataFrame, text: str, frequency: np.ndarray) -> DataFrame:
 
 def _search_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From index entries sorted by list and size: the pairs of short lists that may be
-    linked, as ``(a, b)``, and the entries of longer and of spread lists, as ``(a, null, token)``."""
+    linked, as ``(a, b)``, and the entries of longer and of spread lists as they are, as
+    ``(a, null, token, n, pos)``."""
     def found(deal, token, name, n, pos) -> pa.RecordBatch:
         new = np.ones(len(deal), bool)
         new[1:] = (deal[1:] != deal[:-1]) | (name[1:] != name[:-1])
@@ -164,7 +155,9 @@ def _search_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             pa.array(np.concatenate([pairs[:, 0], name[long]])),
             pa.array(np.concatenate([pairs[:, 1], name[long]]), mask=isnull),
             pa.array(np.concatenate([blank, token[long]])),
-        ], names=["a", "b", "token"])
+            pa.array(np.concatenate([blank, n[long]]).astype(np.int32)),
+            pa.array(np.concatenate([blank, pos[long]]).astype(np.int32)),
+        ], names=["a", "b", "token", "n", "pos"])
 
     rest: list[np.ndarray] | None = None
     for batch in batches:
@@ -196,106 +189,52 @@ def _alike(pairs: DataFrame, members: DataFrame) -> DataFrame:
             .filter((PART + WHOLE) * apart <= (WHOLE - PART) * total).select("a", "b"))
 
 
-def _whole_sets(names: DataFrame, docs: DataFrame, members: DataFrame, key: str, text: str,
-                order: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
-    """``name`` and ``items`` (shingles, numbered by ``order`` if given) of the sets in ``names``, and
-    perhaps some others.
+def _linked(pairs: DataFrame, docs: DataFrame, members: DataFrame, key: str, text: str) -> DataFrame:
+    """The ``pairs`` ``(a, b)`` of set numbers that are linked, by their whole sets.
 
     One document stands for each set.  Only texts that pass a filter of fixed size are
     turned into sets again."""
-    seen = bit_filter(members.join(names, "name", "left_semi").select(F.xxhash64("first").alias("h")), 23)
+    pairs = materialize(_alike(pairs, members))
+    names = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
+    needed = members.join(names, "name", "left_semi").select(F.xxhash64("first").alias("h"))
+    seen = bit_filter(needed, 23)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = passes(seen, batch.column(0).to_numpy().view(np.uint64))
             for part in slices(batch.column(1).take(pa.array(at))):
-                values, counts = shingles(part)
-                sets = _sets(part, values, counts)
-                own = np.array([_name(s) for s in sets], np.uint64).view(np.int64)
-                if order:  # the sign bit turned, signed numbers sort like unsigned ones
-                    sets = _sets(part, order(values) ^ np.uint64(1 << 63), counts)
+                sets = _sets(part, *shingles(part))
                 ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(own), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64))),
+                    pa.array(np.array([_name(s) for s in sets], np.uint64).view(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64))),
                 ], names=["name", "items"])
 
-    return docs.select(F.xxhash64(key).alias("h"), text).mapInArrow(run, "name long, items array<long>")
-
-
-def _linked(pairs: DataFrame, docs: DataFrame, members: DataFrame, key: str, text: str) -> DataFrame:
-    """The ``pairs`` ``(a, b)`` of set numbers that are linked, by their whole sets."""
-    pairs = materialize(_alike(pairs, members))
-    names = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
-    sets = _whole_sets(names, docs, members, key, text)
+    sets = docs.select(F.xxhash64(key).alias("h"), text).mapInArrow(run, "name long, items array<long>")
     both = (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
             .select("a", "b", F.size(F.array_intersect("left", "right")).alias("common"),
                     (F.size("left") + F.size("right")).alias("total")))
     return both.filter((PART + WHOLE) * F.col("common") >= PART * F.col("total")).select("a", "b").distinct()
 
 
-def _middles(members: DataFrame) -> DataFrame:
-    """``family`` and ``middle``: the shingles that most of its members have, by ``SAMPLED`` of them.
-    Links are found whatever the middle is; a good one leaves few differences."""
-    by_chance = Window.partitionBy("family").orderBy(F.xxhash64("name"), "name")
-    some = members.withColumn("place", F.row_number().over(by_chance)).filter(F.col("place") <= SAMPLED)
-    counted = some.select("family", F.explode("items").alias("item")).groupBy("family", "item").count()
-    sizes = some.groupBy("family").agg(F.count(F.lit(1)).alias("size"))
-    return (counted.join(sizes, "family").groupBy("family")
-            .agg(F.collect_list(F.when(2 * F.col("count") > F.col("size"), F.col("item"))).alias("middle")))
-
-
-def _search_families(entries: DataFrame, sets: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
-    """Links and pairs that may be linked, ``(a, b)``, between the sets that meet in ``entries``
-    (``token``, ``name``), given whole ``sets`` (``name``, ``items``).
-
-    Let M be a family's middle and, for a set A, cost(A) = 4 |M - A| + 3 |A - M|.  A and B are linked
-    if and only if cost(A) + cost(B) <= |M| + 7 * (their common differences from M).  The star is
-    the set of least cost.  Sets without a common difference that are linked are therefore both
-    linked with the star.  What remains are pairs with common differences of which one, the
-    seeker, is not; how many they need follows from the costs, so only as many of each
-    set's rarest differences are indexed as some partner must share one of.
-
-    Lists whose least member by a hash is the same become one family: the more members two lists
-    share, the likelier.  The hash changes from round to round, so unlike lists part again."""
-    entries = entries.withColumn("seeks", F.lit(True))
-    links = pairs = None
-    for n in count():
-        entries = materialize(entries)
-        least = F.min_by("name", F.xxhash64("name", F.lit(n)))
-        lists = (entries.groupBy("token").agg(F.count(F.lit(1)).alias("size"), least.alias("family"), F.max("seeks").alias("sought"))
-                 .filter("size > 1 AND sought").drop("sought"))
-        met = materialize(entries.join(lists, "token"))
-        short = met.filter(F.col("size") <= SHORT_FAMILY_LIST).select("token", "name", "seeks")
-        few = (short.toDF("token", "a", "sa").join(short.toDF("token", "b", "sb"), "token")
-               .filter("a < b AND (sa OR sb)").select("a", "b").distinct())
-        pairs = few if pairs is None else pairs.union(few)
-        families = materialize(met.filter(F.col("size") > SHORT_FAMILY_LIST).select("family", "name").distinct())
-        if families.isEmpty():
-            return links, pairs
-        members = families.join(sets, "name")
-        apart = members.join(_middles(members), "family").select(
-            "family", "name", F.size("middle").alias("m"), F.array_except("middle", "items").alias("less"),
-            F.array_except("items", "middle").alias("more"))
-        apart = materialize(apart.select(
-            "family", "name", "m", F.array_sort(F.concat("less", "more")).alias("differences"),
-            (WHOLE * F.size("less") + PART * F.size("more")).alias("cost")))
-        stars = apart.groupBy("family").agg(F.min_by("name", "cost").alias("star"), F.min("cost").alias("least"))
-        judged = materialize(apart.join(stars, "family").withColumn(
-            "seeks", (F.col("name") != F.col("star")) & (F.col("cost") + F.col("least") > F.col("m"))))
-        found = judged.filter("NOT seeks AND name != star").select(*_ordered("name", "star"))
-        links = found if links is None else links.union(found)
-        # A seeker's partner costs ``least`` or more; a seeker costs over ``m - least``.
-        common = F.when(F.col("seeks"), F.expr("cost + least - m")).otherwise(F.expr("cost - least + 1"))
-        needed = F.greatest(F.lit(1), F.ceil(common / (PART + WHOLE))).cast("int")
-        indexed = F.greatest(F.lit(0), F.size("differences") - needed + 1)
-        entries = judged.select("family", "name", "seeks", F.explode(F.slice("differences", F.lit(1), indexed)).alias("item")) \
-            .select(F.xxhash64("family", "item").alias("token"), "name", "seeks")
+def _block(n: Column) -> Column:
+    """Blocks of sizes, each a tenth wider than the one before."""
+    return F.floor(F.log(n) / math.log(1.1)).cast("int")
 
 
 def _ordered(a: str, b: str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (``name``, ``group``) after joining those that ``links`` ``(a, b)`` connect, each
+    named by the smallest of the joined ones."""
+    ends = links.join(groups.toDF("a", "src"), "a").join(groups.toDF("b", "dst"), "b").filter("src != dst").select("src", "dst")
+    edges = materialize(ends.union(ends.select("dst", "src")).distinct())
+    joined = connected_components(edges.select(F.col("src").alias("node")).distinct(), edges)
+    return groups.join(joined, groups["group"] == joined["node"], "left").select("name", F.coalesce("component", "group").alias("group"))
+
+
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", bucket_bits: int = 21) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` for every document: the smallest ``key``
     that links reach from it, itself included.
@@ -313,22 +252,32 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", buc
     frequency = bucket_counts(docs, lambda part: shingles(part)[0], bucket_bits, text)
     entries = _index_rows(docs, text, frequency)
     searched = materialize(entries.repartition("deal").sortWithinPartitions("deal", "n", "pos", "name")
-                           .mapInArrow(_search_lists, "a long, b long, token long"))
-    pairs = searched.filter("b IS NOT NULL").select("a", "b")
-    lists = searched.filter("b IS NULL").select("token", F.col("a").alias("name"))
-    wanted = materialize(lists.select("name").distinct())
-    whole = _whole_sets(wanted, docs, members, key, text, _rarity(frequency)).join(wanted, "name", "left_semi")
-    known, more = _search_families(lists.distinct(), materialize(whole.dropDuplicates(["name"])))
-    links = materialize(_linked(pairs.union(more).distinct(), docs, members, key, text))
-    if known is not None:
-        links = links.union(known).distinct()
-
-    firsts = members.select("name", "first")
-    ends = (links.join(firsts.toDF("a", "src"), "a").join(firsts.toDF("b", "dst"), "b").select("src", "dst"))
-    edges = materialize(ends.union(ends.select("dst", "src")))
-    groups = connected_components(edges.select(F.col("src").alias("node")).distinct(), edges)
-    named = firsts.join(groups, firsts["first"] == groups["node"], "left").select(
-        "name", F.coalesce("component", "first").alias("component"))
+                           .mapInArrow(_search_lists, "a long, b long, token long, n int, pos int"))
+    lists = searched.filter("b IS NULL").select("token", F.col("a").alias("name"), "n", "pos")
+    centres = lists.groupBy("token").agg(F.min(F.struct("pos", "name")).getField("name").alias("centre"))
+    lists = materialize(lists.join(centres, "token"))
+    spokes = lists.filter("name != centre").select(*_ordered("name", "centre"))
+    first = materialize(searched.filter("b IS NOT NULL").select("a", "b").union(spokes).distinct())
+    links = materialize(_linked(first, docs, members, key, text))
+
+    # A group answers for its members: sets that are already in the centre's group look no
+    # further, and the others only among sets of groups other than their own.
+    groups = materialize(_merged(members.select("name", F.col("first").alias("group")), links))
+    centre = groups.toDF("centre", "centre_group")
+    judged = materialize(lists.join(groups, "name").join(centre, "centre").select(
+        "token", "name", "n", "pos", "group", (F.col("group") == F.col("centre_group")).alias("near")))
+    # A partner of size m must leave both sets enough shingles after the common one.
+    most = F.least(F.floor(F.expr(f"n * {WHOLE} / {PART}")), F.floor(F.expr(f"({WHOLE} * n - {PART + WHOLE} * pos) / {PART}")))
+    least = F.ceil(F.expr(f"n * {PART} / {WHOLE}"))
+    seekers = (judged.filter("NOT near").withColumns({"least": least, "most": most}).filter("least <= most")
+               .select("token", F.explode(F.sequence(_block(F.col("least")), _block(F.col("most")))).alias("block"),
+                       F.col("name").alias("seeker"), F.col("n").alias("sn"), F.col("pos").alias("sp"), F.col("group").alias("sg")))
+    reach = F.least(F.expr("sn - sp"), F.expr("n - pos"))
+    more = (seekers.join(judged.withColumn("block", _block(F.col("n"))), ["token", "block"])
+            .filter((F.col("sg") != F.col("group")) & ((PART + WHOLE) * reach >= PART * (F.col("n") + F.col("sn"))))
+            .select(*_ordered("seeker", "name")).distinct().join(first, ["a", "b"], "left_anti"))
+    groups = _merged(groups, materialize(_linked(materialize(more), docs, members, key, text)))
+    named = groups.withColumnRenamed("group", "component")
     return sets.join(named, (sets["name"] == named["name"]) & (sets["n_shingles"] > 0), "left").select(
         key, "n_shingles", F.coalesce("component", key).alias("component_id"))
 
