@@ -13,13 +13,13 @@ CASES = [
     (epidemic, ["case_reports_load", "case_totals_by_location", "case_totals_excluding_world",
                 "death_totals_in_date_range", "cases_per_million", "cases_per_million_filled",
                 "daily_cases_smoothed", "weekly_cases_by_continent", "peak_day_per_location",
-                "case_fatality_by_location", "deaths_per_million"]),
+                "case_fatality_by_location", "deaths_per_million", "reporting_delay_by_location"]),
     (salaries, ["salary_population_stddev", "salary_moments", "salary_stddev_by_dept"]),
     (population, ["zip_population_one_per_zip", "zip_population_profile"]),
     (facilities, ["facilities_current", "facilities_load_audit", "facility_zip5", "certifications_orphans",
                   "facility_service_summary", "facilities_per_zip", "er_facilities_within_radius",
                   "nearest_er_facility", "nearest_er_per_call", "facilities_history",
-                  "calls_per_zip_per_capita"]),
+                  "calls_per_zip_per_capita", "zips_surely_without_er"]),
 ]
 PAIRS = [(m, n) for m, names in CASES for n in names]
 

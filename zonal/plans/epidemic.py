@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonal.functions.columns import strict_date
@@ -273,3 +273,25 @@ DEATHS_PER_MILLION_SQL = f"""WITH {VALID_REPORTS_DUCKDB}, {LOCATION_POPULATION_D
 t AS (SELECT location, CAST(sum(new_deaths) AS BIGINT) AS total FROM valid GROUP BY location)
 SELECT t.location, (CAST(t.total AS DOUBLE) / lp.population) * 1000000.0 AS rate
 FROM t JOIN lp ON t.location = lp.location WHERE t.total IS NOT NULL"""
+
+
+def reporting_delay_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many days late each location's cases become known.  ``known_share`` is the share of its cases
+    that were reported with this or a shorter delay: it tells how far recent totals will still rise."""
+    delay = F.datediff(F.to_date("reported_at"), F.col("date"))
+    per = load_reports(spark, base_dir).groupBy("location", delay.alias("delay_days")).agg(
+        F.count(F.lit(1)).alias("reports"), F.sum("new_cases").cast("bigint").alias("cases"))
+    by_location = Window.partitionBy("location")
+    so_far = by_location.orderBy("delay_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = F.coalesce("cases", F.lit(0))
+    total = F.sum(known).over(by_location)
+    return per.select("location", "delay_days", "reports", "cases",
+                      F.when(total != 0, F.sum(known).over(so_far).cast("double") / total).alias("known_share"))
+
+
+REPORTING_DELAY_BY_LOCATION_SQL = f"""WITH {VALID_REPORTS_DUCKDB},
+d AS (SELECT location, CAST(date_diff('day', date, CAST(reported_at AS DATE)) AS INTEGER) AS delay_days,
+             count(*) AS reports, CAST(sum(new_cases) AS BIGINT) AS cases FROM valid GROUP BY 1, 2)
+SELECT location, delay_days, reports, cases,
+       CAST(sum(coalesce(cases, 0)) OVER (PARTITION BY location ORDER BY delay_days) AS DOUBLE)
+       / nullif(sum(coalesce(cases, 0)) OVER (PARTITION BY location), 0) AS known_share FROM d"""

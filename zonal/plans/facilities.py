@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonal.functions.columns import make_point, zip5
+from zonal.operators.joins import surely_not_in
 from zonal.operators.keys import history_intervals, latest_per_key
 from zonal.operators.proximity import nearest_in_rounds, within_radius
 from zonal.sources.sinks import publish
@@ -297,3 +298,21 @@ p AS (SELECT zip, max(zpop) AS population FROM zip_population GROUP BY zip
       HAVING max(zpop) IS NOT NULL AND max(zpop) <> 0)
 SELECT c.zip, count(DISTINCT call_id) AS calls, p.population, count(DISTINCT call_id) * 1000.0 / p.population AS rate
 FROM c JOIN p ON c.zip = p.zip GROUP BY c.zip, p.population"""
+
+
+def zips_surely_without_er(spark: SparkSession, base_dir: str) -> DataFrame:
+    """County and ZIP code of the places with health facilities that certainly have no emergency
+    department.  A department whose county or ZIP code is unknown may be at any place that agrees
+    with what is known of it."""
+    places = facilities_current(spark, base_dir, ["county", "zip_code"]).select("facility_id", "county", zip5("zip_code").alias("zip5"))
+    departments = places.join(er_facility_ids(spark, base_dir), "facility_id", "left_semi")
+    return surely_not_in(places.select("county", "zip5").dropna().distinct(), departments, ["county", "zip5"])
+
+
+ZIPS_SURELY_WITHOUT_ER_SQL = f"""WITH current AS ({FACILITY_ZIP5_SQL}),
+latest AS ({FACILITIES_CURRENT_SQL}),
+place AS (SELECT l.facility_id, l.county, c.zip5 FROM latest l JOIN current c ON l.facility_id = c.facility_id),
+er AS (SELECT DISTINCT county, zip5 FROM place WHERE facility_id IN
+         (SELECT facility_id FROM certifications WHERE attribute_value = 'Emergency Department'))
+SELECT DISTINCT p.county, p.zip5 FROM place p WHERE p.county IS NOT NULL AND p.zip5 IS NOT NULL
+AND NOT EXISTS (SELECT 1 FROM er WHERE (er.county IS NULL OR er.county = p.county) AND (er.zip5 IS NULL OR er.zip5 = p.zip5))"""

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from zonal.operators.graph import _ensure_checkpoint_dir, resolve_roots
 from zonal.operators.keys import update_by_key
+from zonal.operators.outlines import dissolved
+from zonal.plans.zones import KEY, neighbor_lists, zone_pop, zones
 from zonal.plans.zones import edges as zone_edges
-from zonal.plans.zones import neighbor_lists, zone_pop
 from zonal.session import RoundState, materialize
 from zonal.sources.tables import read_table
 
@@ -213,6 +214,14 @@ def region_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.first("meets_threshold").alias("meets_threshold"))
 
 
+def region_shapes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The outline of every merged region, with the borders between its areas dissolved, the numbers of
+    its separate parts and holes, and its area in square degrees."""
+    member = regions_of(spark, base_dir)[0].select("zip", "region_id")
+    areas = zones(spark, base_dir).select(F.col(KEY).alias("zip"), "shape").join(member, "zip")
+    return dissolved(areas.select("region_id", "shape"), "region_id", "shape")
+
+
 def write_absorption(spark: SparkSession, base_dir: str, target: str) -> None:
     """Run the greedy merge and write its tables: the neighbour list of every area
     (``target/neighbors``), the pairs (``target/pairs``) and the area populations

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonal.functions.columns import zip5
+from zonal.operators.containment import with_area
+from zonal.operators.covering import greedy_cover
 from zonal.operators.graph import bfs_hops, connected_components
 from zonal.operators.polygons import adjacency_edges, grid_cells
 from zonal.operators.proximity import nearest_in_rounds
 from zonal.plans.facilities import er_facilities, er_facility_ids, facilities_current
+from zonal.plans.shipments import load_shipments
 from zonal.session import run_dir
 from zonal.sources.sinks import export_csv, publish
 from zonal.sources.tables import read_table, table_path
@@ -176,3 +179,40 @@ def uncovered_population(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     share = F.when(F.col("population") > 0, F.col("population_uncovered") / F.col("population"))
     return a.select("*", share.alias("uncovered_share"))
+
+
+def call_zip_from_position(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every emergency call with the ZIP area in which its position lies, to fill in missing ZIP codes
+    and show wrong ones: ``agrees`` is NULL where the call names no ZIP or no area is found."""
+    calls = read_table(spark, base_dir, "incident_calls").select("call_id", "zip", "longitude", "latitude").distinct()
+    found = with_area(calls, "longitude", "latitude", zones(spark, base_dir), KEY, "shape")
+    return found.select("call_id", "zip", "area", F.when(F.col("zip") != "", F.col("zip") == F.col("area")).alias("agrees"))
+
+
+def er_site_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which ZIP areas to equip with an emergency department, in which order, until all residents have
+    one in their area or in a touching one.  The next area is always the one that newly reaches the
+    most residents."""
+    all_zones = zones(spark, base_dir).select(F.col(KEY).alias("zip"))
+    people = zone_pop(spark, base_dir).filter("pop > 0").join(uncovered(spark, base_dir, all_zones), "zip", "left_semi")
+    reach = edges(spark, base_dir).toDF("site", "place").union(all_zones.select("zip", "zip"))
+    plan = greedy_cover(reach, people.select(F.col("zip").alias("place"), F.col("pop").alias("weight")))
+    return publish(plan.select(F.col("place").alias("site"), F.col("site").alias("zip"), "gained", F.col("left").alias("uncovered")),
+                   "er_site_plan", base_dir)
+
+
+def dosage_versus_neighbors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dosage units per resident of each ZIP area beside those of the areas that touch it, taken
+    together: a high ``ratio`` marks a local hot spot of drug supply.
+
+    Shipments are summed per ZIP before any join, so a buyer with a tenth of all rows does no harm."""
+    supplied = (load_shipments(spark, base_dir).groupBy(F.substring("buyer_zip", 1, 5).alias("zip"))
+                .agg(F.sum("dosage_unit").cast("bigint").alias("dosage")))
+    area = zone_pop(spark, base_dir).filter("pop > 0").join(supplied, "zip", "left").select(
+        "zip", "pop", F.coalesce("dosage", F.lit(0)).cast("bigint").alias("dosage"))
+    around = (edges(spark, base_dir).join(area.withColumnRenamed("zip", "dst"), "dst").groupBy(F.col("src").alias("zip"))
+              .agg((F.sum("dosage").cast("double") / F.sum("pop")).alias("neighbor_rate")))
+    rate = F.col("dosage").cast("double") / F.col("pop")
+    return area.join(around, "zip", "left").select(
+        "zip", "dosage", rate.alias("rate"), "neighbor_rate",
+        F.when(F.col("neighbor_rate") != 0, rate / F.col("neighbor_rate")).alias("ratio"))
