@@ -52,18 +52,20 @@ def test_empty_table(docs):
     assert similar_groups(docs([])).collect() == []
 
 
-def test_work_grows_with_the_number_of_copies(docs, monkeypatch):
-    """Copies of a short text with one word changed are seldom linked with each other; still few
-    pairs have to be compared."""
+def test_groups_answer_for_their_members(docs, monkeypatch):
+    """Many copies of one text, changed to different degrees: most are not linked with each other,
+    still few pairs have to be compared."""
     compared = []
     real = similarity._linked
     monkeypatch.setattr(similarity, "_linked", lambda pairs, *rest: compared.append(pairs.count()) or real(pairs, *rest))
     r = random.Random(8)
-    base = r.choices([f"w{i}" for i in range(3000)], k=40)
+    words = [f"w{i}" for i in range(3000)]
+    base = r.choices(words, k=150)
     texts = []
-    for i in range(600):
+    for _ in range(500):
         w = list(base)
-        w[r.randrange(40)] = f"x{i}"
+        for _ in range(r.randrange(10)):
+            w[r.randrange(150)] = r.choice(words)
         texts.append(" ".join(w))
     assert sorted(map(tuple, similar_groups(docs(texts)).collect())) == expected(texts)
     assert sum(compared) <= 20 * len(texts)
