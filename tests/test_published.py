@@ -57,6 +57,24 @@ def test_rows_with_a_wrong_number_of_fields_are_rejected(spark, tmp_path):
 
 def test_root_element(spark):
     good = ["<a/>", "<!DOCTYPE a>\n<a>1</a>", "<!-- two\nlines --><a>1</a> <!-- end -->"]
-    bad = ["<b/>", "<a>1</a> text", "<a>1</a><b>2</b>"]
+    bad = ["<b/>", "<a>1</a> text", "<a>1</a><b>2</b>", "<a>1</a><b/>", "<a/><b/>"]
     got = spark.createDataFrame([(t,) for t in good + bad], "x string").select(root_is("x", "a"), F.lit(1)).collect()
     assert [r[0] for r in got] == [True] * len(good) + [False] * len(bad)
+
+
+def test_odd_orders(spark):
+    """Made-up orders: blanks and words in number fields, and texts that are no single document."""
+    item = "<item><partid>p</partid><quantity>{}</quantity><price> 1.5 </price></item>"
+    order = '<PurchaseOrder PoNum="{}" OrderDate="2020-01-02">{}</PurchaseOrder>'
+    texts = [order.format(0, item.format(" 3 ")), '<?xml version="1.0"?>' + order.format(1, item.format("three")), order.format(2, ""),
+             order.format(3, "") * 2, order.format(4, "") + "<x/>", order.format(5, "<item>"), None]
+    good, bad = documents.parse_orders(spark.createDataFrame(list(enumerate(texts)), "doc_id long, xml string"))
+    assert [(r.po_num, [i.quantity for i in r["items"]]) for r in good.orderBy("doc_id").collect()] == [("0", [3]), ("1", [None]), ("2", [])]
+    assert {r.doc_id: r.reason for r in bad.collect()} == {
+        3: "more than one root element", 4: "root element is not PurchaseOrder", 5: "malformed XML", 6: "missing document"}
+
+
+def test_malformed_orders_are_set_aside(spark, sf0001):
+    n = documents.purchase_orders_parse(spark, sf0001).count()
+    aside = spark.read.parquet(latest_result(spark, "purchase_orders_parse", sf0001) + "/quarantine").count()
+    assert n + aside == spark.read.parquet(f"{sf0001}/purchase_orders.parquet").count() and aside > 0

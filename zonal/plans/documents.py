@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonal.functions.columns import strict_date
-from zonal.sources.sinks import publish, write_xml_elements
+from zonal.sources.sinks import announce, new_result, publish, write_xml_elements
 from zonal.sources.tables import read_table
-from zonal.sources.xmldocs import parse_documents
+from zonal.sources.xmldocs import number, parse_documents
 
 ORDER_SCHEMA = (
-    "_PoNum STRING, _OrderDate STRING, _Status STRING, CustomerId BIGINT, "
-    "item ARRAY<STRUCT<partid: STRING, quantity: BIGINT, price: DECIMAL(18,2)>>"
+    "_PoNum: STRING, _OrderDate: STRING, _Status: STRING, CustomerId: STRING, "
+    "item: ARRAY<STRUCT<partid: STRING, quantity: STRING, price: STRING>>"
 )
-CUSTOMER_SCHEMA = "_Cid BIGINT, name STRING, addr ARRAY<STRUCT<city: STRING>>, assistant STRING"
-PRODUCT_SCHEMA = "_pid STRING, description STRUCT<name: STRING, price: DECIMAL(18,2), weight: DOUBLE>"
+CUSTOMER_SCHEMA = "_Cid: STRING, name: STRING, addr: ARRAY<STRUCT<city: STRING>>, assistant: STRING"
+PRODUCT_SCHEMA = "_pid: STRING, description: STRUCT<name: STRING, price: STRING, weight: STRING>"
 
 
 def parse_orders(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -26,8 +26,10 @@ def parse_orders(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("doc._PoNum").alias("po_num"),
         strict_date(F.col("doc._OrderDate"), "yyyy-MM-dd").alias("order_date"),
         F.col("doc._Status").alias("status"),
-        F.col("doc.CustomerId").alias("customer_id"),
-        F.coalesce(F.col("doc.item"), F.array().cast(
+        number(F.col("doc.CustomerId"), "bigint").alias("customer_id"),
+        F.coalesce(F.transform("doc.item", lambda i: F.struct(
+            i["partid"].alias("partid"), number(i["quantity"], "bigint").alias("quantity"),
+            number(i["price"], "decimal(18,2)").alias("price"))), F.array().cast(
             "array<struct<partid:string,quantity:bigint,price:decimal(18,2)>>")).alias("items"),
     )
     return typed, bad
@@ -37,7 +39,7 @@ def parse_customers(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     good, bad = parse_documents(docs, "xml", "customerinfo", CUSTOMER_SCHEMA)
     typed = good.select(
         "doc_id",
-        F.col("doc._Cid").alias("cid"),
+        number(F.col("doc._Cid"), "bigint").alias("cid"),
         F.col("doc.name").alias("name"),
         F.coalesce(F.transform(F.col("doc.addr"), lambda a: a["city"]), F.array().cast("array<string>")).alias("cities"),
         F.col("doc.assistant").isNotNull().alias("has_assistant"),
@@ -51,8 +53,8 @@ def parse_products(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         "doc_id",
         F.col("doc._pid").alias("pid"),
         F.col("doc.description.name").alias("name"),
-        F.col("doc.description.price").alias("price"),
-        F.col("doc.description.weight").alias("weight"),
+        number(F.col("doc.description.price"), "decimal(18,2)").alias("price"),
+        number(F.col("doc.description.weight"), "double").alias("weight"),
     )
     return typed, bad
 
@@ -69,12 +71,24 @@ def products(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_products(read_table(spark, base_dir, "product_docs"))[0]
 
 
+def _with_quarantine(parsed: tuple[DataFrame, DataFrame], name: str, base_dir: str) -> DataFrame:
+    """The parsed documents; the malformed ones are set aside with the reason in ``quarantine``
+    under the job's result folder."""
+    good, bad = parsed
+    target = new_result(good.sparkSession, name, base_dir)
+    bad.write.parquet(f"{target}/quarantine")
+    announce(good.sparkSession, target)
+    return good
+
+
 def purchase_orders_parse(spark: SparkSession, base_dir: str) -> DataFrame:
-    return orders(spark, base_dir)
+    """Purchase orders as typed nested rows; malformed documents are set aside."""
+    return _with_quarantine(parse_orders(read_table(spark, base_dir, "purchase_orders")), "purchase_orders_parse", base_dir)
 
 
 def customer_docs_parse(spark: SparkSession, base_dir: str) -> DataFrame:
-    return customers(spark, base_dir)
+    """Customers as typed rows; malformed documents are set aside."""
+    return _with_quarantine(parse_customers(read_table(spark, base_dir, "customer_docs")), "customer_docs_parse", base_dir)
 
 
 def product_docs_parse(spark: SparkSession, base_dir: str) -> DataFrame:

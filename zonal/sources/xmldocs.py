@@ -15,29 +15,44 @@ from pyspark.sql import functions as F
 CORRUPT = "_corrupt_record"
 
 
+PROLOGUE = r"(?s)^\s*((<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)\s*)*"
+
+
 def root_is(xml: str, root: str):
     """True when the text's root element is ``root``: only a declaration, a document type,
-    comments and blanks come before it, and only comments and blanks after it."""
-    before = r"(?s)^\s*((<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)\s*)*<" + root + r"[\s/>]"
-    after = r"(?s)(</" + root + r"\s*>|/>)\s*(<!--.*?-->\s*)*$"
-    return F.col(xml).rlike(before) & F.col(xml).rlike(after)
+    comments and blanks come before it, and only comments and blanks after its end."""
+    inside = r"""(\s([^>"']|"[^"]*"|'[^']*')*)?"""
+    after = r"\s*(<!--.*?-->\s*)*$"
+    return (F.col(xml).rlike(f"{PROLOGUE}<{root}{inside}/>{after}")
+            | F.col(xml).rlike(rf"{PROLOGUE}<{root}[\s>]") & F.col(xml).rlike(rf"(?s)</{root}\s*>{after}"))
+
+
+def number(text, kind: str):
+    """The text of a number field as ``kind``; blanks around it do not matter, and what is no number
+    is NULL."""
+    return F.trim(text).try_cast(kind)
 
 
 def parse_documents(docs: DataFrame, xml: str, root: str, schema: str) -> tuple[DataFrame, DataFrame]:
     """Split ``docs`` into (parsed, quarantine).
 
     ``parsed`` keeps every other column of ``docs`` plus ``doc`` (the struct parsed
-    with ``schema``); ``quarantine`` keeps the rejected rows with a ``reason``.
+    with ``schema``); ``quarantine`` keeps the rejected rows with a ``reason``.  The parser stops at
+    the end of the first element, so documents are parsed within another one, in which
+    exactly one root must stand.  A value that does not fit its type in ``schema`` rejects the
+    document: declare fields as STRING and read them with :func:`number` to keep it.
     """
-    full_schema = f"{schema}, {CORRUPT} STRING"
+    full_schema = f"{root} ARRAY<STRUCT<{schema}>>, {CORRUPT} STRING"
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "ignoreSurroundingSpaces": "false"}
-    parsed = docs.withColumn("doc", F.from_xml(F.col(xml), full_schema, opts))
+    body = F.concat(F.lit("<all>"), F.regexp_replace(xml, PROLOGUE, ""), F.lit("</all>"))
+    parsed = docs.withColumn("all", F.from_xml(body, full_schema, opts))
     reason = (
         F.when(F.col(xml).isNull(), F.lit("missing document"))
         .when(~root_is(xml, root), F.lit(f"root element is not {root}"))
-        .when(F.col("doc").isNull() | F.col(f"doc.{CORRUPT}").isNotNull(), F.lit("malformed XML"))
+        .when(F.col("all").isNull() | F.col(f"all.{CORRUPT}").isNotNull() | F.col(f"all.{root}").isNull(), F.lit("malformed XML"))
+        .when(F.size(f"all.{root}") != 1, F.lit("more than one root element"))
     )
     checked = parsed.withColumn("reason", reason)
-    good = checked.filter(F.col("reason").isNull()).drop("reason")
+    good = checked.filter(F.col("reason").isNull()).select(*docs.columns, F.col(f"all.{root}")[0].alias("doc"))
     bad = checked.filter(F.col("reason").isNotNull()).select(*docs.columns, "reason")
     return good, bad
