@@ -82,6 +82,9 @@ def test_profile(spark):
     df = spark.createDataFrame([(1, None), (1, 20), (3, 20)], "a int, b bigint")
     got = {r.column_name: tuple(r)[1:] for r in profile_table(df).collect()}
     assert got == {"a": (3, 0, 2, "1", "3"), "b": (3, 1, 1, "20", "20")}
+    df = spark.createDataFrame([(1.5, "x", 100.0), (-2e-7, "y", 1e9)], "a double, b string, c double").withColumn("d", F.col("a").cast("decimal(9,2)"))
+    got = {r.column_name: (r.min_value, r.max_value) for r in profile_table(df).collect()}
+    assert got == {"a": ("-0.0000002", "1.5"), "b": ("x", "y"), "c": ("100", "1000000000"), "d": ("0", "1.5")}
 
 
 def test_recorded_statistics(spark, sf0001, tmp_path):

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def moments(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -30,7 +31,7 @@ def population_stddev(df: DataFrame, value: str, by: Sequence[str] = (), out: st
 
 def profile_table(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per column: row count, NULL count, distinct non-null values, minimum and
-    maximum (as plain decimal text).  One aggregate over the table, then unpivoted."""
+    maximum (as text).  One aggregate over the table, then unpivoted."""
     columns = list(columns or df.columns)
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, c in enumerate(columns):
@@ -47,8 +48,8 @@ def profile_table(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
             F.lit(c).alias("column_name"),
             F.col(f"n{i}").cast("bigint").alias("nulls"),
             F.col(f"d{i}").cast("bigint").alias("distinct_values"),
-            _plain_text(F.col(f"lo{i}")).alias("min_value"),
-            _plain_text(F.col(f"hi{i}")).alias("max_value"),
+            _plain_text(F.col(f"lo{i}"), df.schema[c].dataType).alias("min_value"),
+            _plain_text(F.col(f"hi{i}"), df.schema[c].dataType).alias("max_value"),
         )
         for i, c in enumerate(columns)
     ])
@@ -57,6 +58,12 @@ def profile_table(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     )
 
 
-def _plain_text(c):
-    """Numbers as plain decimal text (no grouping, no exponent)."""
-    return c.cast("decimal(38,0)").cast("string")
+def _plain_text(c: Column, kind: T.DataType) -> Column:
+    """A value as text; numbers in plain decimals, without exponent or closing zeros, except fractions
+    too large for 38 digits."""
+    text = c.cast("string")
+    if isinstance(kind, (T.FloatType, T.DoubleType)):
+        text = F.coalesce(text.try_cast("decimal(38,15)").cast("string"), text)
+    if isinstance(kind, T.FractionalType):
+        text = F.when(text.rlike(r"^-?\d+\.\d+$"), F.regexp_replace(text, r"\.?0+$", "")).otherwise(text)
+    return text
