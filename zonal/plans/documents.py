@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonal.functions.columns import strict_date
+from zonal.sources.handover import fingerprint, read_xml_records, write_xml_records
 from zonal.sources.sinks import announce, new_result, publish, write_xml_elements
 from zonal.sources.tables import read_table
 from zonal.sources.xmldocs import number, parse_documents
@@ -19,10 +20,10 @@ CUSTOMER_SCHEMA = "_Cid: STRING, name: STRING, addr: ARRAY<STRUCT<city: STRING>>
 PRODUCT_SCHEMA = "_pid: STRING, description: STRUCT<name: STRING, price: STRING, weight: STRING>"
 
 
-def parse_orders(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    good, bad = parse_documents(docs, "xml", "PurchaseOrder", ORDER_SCHEMA)
-    typed = good.select(
-        "doc_id",
+def typed_orders(parsed: DataFrame) -> DataFrame:
+    """Orders with typed fields from ``doc``, the order as its document has it; other columns stay."""
+    return parsed.select(
+        *[c for c in parsed.columns if c != "doc"],
         F.col("doc._PoNum").alias("po_num"),
         strict_date(F.col("doc._OrderDate"), "yyyy-MM-dd").alias("order_date"),
         F.col("doc._Status").alias("status"),
@@ -32,7 +33,11 @@ def parse_orders(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
             number(i["price"], "decimal(18,2)").alias("price"))), F.array().cast(
             "array<struct<partid:string,quantity:bigint,price:decimal(18,2)>>")).alias("items"),
     )
-    return typed, bad
+
+
+def parse_orders(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    good, bad = parse_documents(docs, "xml", "PurchaseOrder", ORDER_SCHEMA)
+    return typed_orders(good.select("doc_id", "doc")), bad
 
 
 def parse_customers(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -189,3 +194,34 @@ def customer_order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     o = orders(spark, base_dir)
     return o.groupBy("status").agg(F.count_distinct("po_num").alias("orders"))
+
+
+def archive_orders(docs: DataFrame, target: str) -> DataFrame:
+    """Write the orders of ``docs`` as XML files of many orders each, by year, and return the orders
+    as those files have them.
+
+    ``target/archive`` has a folder for each year of the order date and one for orders without a
+    valid date, ``target/quarantine`` the malformed documents with the reason.  ValueError where
+    the files do not give back the same orders."""
+    good, bad = parse_documents(docs, "xml", "PurchaseOrder", ORDER_SCHEMA)
+    bad.write.parquet(f"{target}/quarantine")
+    year = F.year(strict_date(F.col("doc._OrderDate"), "yyyy-MM-dd"))
+    write_xml_records(good.select("doc.*", year.alias("year")), f"{target}/archive", "PurchaseOrders", "PurchaseOrder", "year")
+    found = read_xml_records(docs.sparkSession, f"{target}/archive", "PurchaseOrder", good.schema["doc"].dataType)
+    imported = typed_orders(found.select(F.struct("*").alias("doc")))
+    sent, back = fingerprint(typed_orders(good.select("doc"))), fingerprint(imported)
+    if sent != back:
+        raise ValueError(f"{sent['rows']} orders were archived, and the files hold {back['rows']} or other ones")
+    return imported
+
+
+def order_archive_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive all purchase orders in XML files by year and sum up what the files hold: orders, items
+    and ordered quantity for each year (NULL: no valid date)."""
+    target = new_result(spark, "order_archive_by_year", base_dir)
+    archived = archive_orders(read_table(spark, base_dir, "purchase_orders"), target)
+    announce(spark, target)
+    ordered = F.aggregate("items.quantity", F.lit(None).cast("bigint"), lambda total, q: F.coalesce(total + q, total, q))
+    return archived.groupBy(F.year("order_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(F.size("items")).cast("bigint").alias("items"),
+        F.sum(ordered).alias("quantity"))

@@ -18,6 +18,7 @@ from zonal.session import run_dir
 from zonal.sources.delimited import (
     ColumnSpec, LoadSpec, audit_frame, conform_columns, load_warnings, with_row_ids, write_typed,
 )
+from zonal.sources.handover import fingerprint, read_delimited_rows, write_delimited
 from zonal.sources.sinks import announce, export_csv, new_result, publish
 from zonal.sources.tables import read_table
 
@@ -98,6 +99,38 @@ def shipments_load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit_frame(read_table(spark, base_dir, "shipments"), SHIPMENT_SPEC)
 
 
+def hand_over(rows: DataFrame, target: str, by: str) -> DataFrame:
+    """Write ``rows`` as delimited files by ``by``, load those files again and return the loaded rows.
+
+    ``target/files`` has the files, ``target/loaded/fit=true`` the loaded rows, ``target/loaded/fit=false``
+    lines that do not fit, with the reason, and ``target/audit`` how many rows were written, loaded
+    and rejected.  ValueError where the loaded rows are not the written ones."""
+    spark = rows.sparkSession
+    write_delimited(rows, f"{target}/files", by)
+    found = read_delimited_rows(spark, f"{target}/files", rows.schema)
+    found.withColumn("fit", F.col("reason").isNull()).write.partitionBy("fit").parquet(f"{target}/loaded")
+    stored = spark.read.schema(found.withColumn("fit", F.lit(True)).schema).parquet(f"{target}/loaded")
+    loaded = stored.filter("fit").select(*rows.columns)
+    sent, back = fingerprint(rows), fingerprint(loaded)
+    rejected = stored.filter("NOT fit").count()
+    spark.createDataFrame([(sent["rows"], back["rows"], rejected)], "rows_written bigint, rows_loaded bigint, "
+                          "rows_rejected bigint").coalesce(1).write.parquet(f"{target}/audit")
+    if sent != back:
+        raise ValueError(f"{sent['rows']} rows were written; {back['rows']} were loaded, {rejected} rejected, and they differ")
+    return loaded
+
+
+def shipment_files_handover(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hand all shipments over as delimited files for each buyer state, and sum up what a reader of
+    those files gets: rows, dosage units and MME for each state."""
+    target = new_result(spark, "shipment_files_handover", base_dir)
+    loaded = hand_over(load_shipments(spark, base_dir), target, "buyer_state")
+    announce(spark, target)
+    return loaded.groupBy("buyer_state").agg(
+        F.count(F.lit(1)).alias("shipments"), F.sum("dosage_unit").cast("bigint").alias("dosage"),
+        F.sum("mme").cast("bigint").alias("mme"))
+
+
 def total_dosage_units(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sum of typed dosage units over every shipment row."""
     s = load_shipments(spark, base_dir)
