@@ -1,9 +1,11 @@
 """The text jobs against plain versions of themselves, on small rows with odd ones."""
 
+import itertools
 import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -214,20 +216,66 @@ def test_language_model_scores(docs):
 
 
 def test_license_expressions_and_phrases(docs):
+    # Each expression with the sets of licences that meet it.
     ok = {"MIT": {"mit"}, "MIT OR Apache-2.0 AND BSD": {"mit", "apache-2.0+bsd"}, "(MIT or A) and B": {"mit+b", "a+b"},
-          "GPL-2.0 WITH Classpath AND MIT": {"gpl-2.0 with classpath+mit"}}
+          "GPL-2.0 WITH Classpath AND MIT": {"gpl-2.0+mit"}}
     for text, want in ok.items():
-        assert licenses.choices(text) == {frozenset(w.split("+")) for w in want}
-    for text in ("", "MIT OR", "(MIT", "MIT)", "MIT Apache", "AND MIT", "MIT ; B", "()"):
+        parts = licenses.postfix(text)
+        names = sorted(set(licenses.licences(parts)))
+        assert names == sorted({n for w in want for n in w.split("+")})
+        for taken in itertools.product([False, True], repeat=len(names)):
+            have = {n for n, t in zip(names, taken) if t}
+            assert licenses.satisfied(parts, have.__contains__) == any(have >= set(w.split("+")) for w in want)
+    for text in ("", "MIT OR", "(MIT", "MIT)", "MIT Apache", "AND MIT", "MIT ; B", "()", "(A or B) with C", "A with B with C"):
         with pytest.raises(ValueError):
-            licenses.choices(text)
+            licenses.satisfied(licenses.postfix(text), bool)
     texts = ODD + ["Under the MIT\nLicense, or the\tApache-License; mit license", "summit license permit licenses",
                    "// SPDX-License-Identifier: (BSD-3-Clause OR MIT)\ncode", "Lesser General Public License"]
     got = licenses.license_mentions(docs(texts)).orderBy("doc_id").collect()[len(ODD):]
     assert [(r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels, r.labels) for r in got] == [
         (10, 3, 2, 8, "apache,mit", "apache,mit"), (4, 0, None, None, "", ""), (9, 0, None, None, "", "bsd,mit"),
         (4, 1, 1, 1, "gpl", "gpl,lgpl")]
-    assert got[2].offered == ["bsd-3-clause or mit"] and got[1].score == 0 < got[0].score < 1
+    assert got[2].expressions == ["(bsd-3-clause or mit)"] and got[1].score == 0 < got[0].score < 1
+    assert [r.permissive for r in got] == [None, None, True, None]
+
+
+def test_license_places_equal_a_plain_search():
+    r, scan = random.Random(4), licenses.Scanner()
+    words = ["mit", "license", "apache", "general", "public", "lesser", "é", "x"]
+    for _ in range(300):
+        text = "".join(r.choice(words) + r.choice([" ", "-", "\n", ", "]) for _ in range(r.randrange(60)))
+        split = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text)
+        places = [i for p in licenses.BASE for i in range(len(split)) if split[i:i + len(p.split())] == p.split()]
+        found = scan(text.encode())
+        assert (found["n_words"], found["n_base"], found["first_word"], found["last_word"]) == (
+            len(split), len(places), min(places, default=None), max(places, default=None))
+
+
+def test_license_tags():
+    scan = licenses.Scanner()
+    tag = b"SPDX-License-Identifier: "
+    assert scan(tag + b"NOASSERTION")["labels"] == scan(tag + b"see file")["labels"] == ""
+    both = scan(b"/* " + tag + b"GPL-2.0-only WITH Classpath-exception-2.0 */\r\nLicense-Expression: MIT\n")
+    assert (both["labels"], both["permissive"]) == ("gpl,mit", False)
+    assert both["expressions"] == ["gpl-2.0-only with classpath-exception-2.0", "mit"]
+
+
+def test_license_scan_of_hostile_texts_takes_linear_time():
+    # Made-up texts of many places, and of expressions with very many ways to meet them.
+    scan = licenses.Scanner()
+    start = time.perf_counter()
+    assert scan(b"mit license " * 200_000)["last_word"] == 399_998
+    assert scan(b"spdx-license-identifier: " + b" and ".join([b"(a or b)"] * 50_000))["labels"] == "a,b"
+    assert scan(b"spdx-license-identifier: mit\n" * 50_000)["permissive"]
+    assert time.perf_counter() - start < 20
+
+
+def test_long_branches_keep_few_partitions(spark):
+    # A made-up conversation of 200 turns beside short ones.
+    rows = [(1, i, "user" if i % 2 else "assistant", f"t{i}") for i in range(200)] + [(k, 0, "user", "x") for k in range(2, 9)]
+    paths = chat.branches(chat.turns_as_tree(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")))
+    assert paths.count() == len(rows)
+    assert paths.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_best_branches_come_back_whole(spark):

@@ -41,6 +41,7 @@ def branches(messages: DataFrame, best: int = 1) -> DataFrame:
     leaves = nodes.join(hops.select("tree", F.col("above").alias("message")), ["tree", "message"], "left_anti")
     paths = materialize(leaves.select("tree", F.col("message").alias("leaf"), "message", F.lit(0).cast("long").alias("up")))
     step, most = 1, nodes.count()
+    parts = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while True:
         higher = materialize(paths.join(hops, ["tree", "message"]).select(
             "tree", "leaf", F.col("above").alias("message"), (F.col("up") + step).alias("up")))
@@ -48,7 +49,7 @@ def branches(messages: DataFrame, best: int = 1) -> DataFrame:
             break
         if step > most:
             raise ValueError("messages answer each other in a circle")
-        paths = paths.unionByName(higher)
+        paths = paths.unionByName(higher).coalesce(parts)  # or each round would double their number
         hops = materialize(hops.join(hops.select("tree", F.col("message").alias("above"), F.col("above").alias("top")),
                                      ["tree", "above"]).select("tree", "message", F.col("top").alias("above")))
         step *= 2

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import ahocorasick
 import pyarrow as pa
@@ -32,11 +32,16 @@ NOTICES = {
     "all rights reserved": ("reserved", 0.6),
     "public domain": ("public-domain", 0.5),
 }
-TAG = "spdx license identifier"
+#: Tags that a licence expression follows, up to the end of the line.
+TAGS = ("spdx-license-identifier:", "license-expression:")
+#: Values of a tag that say that no licence is named.
+NO_LICENCE = {"none", "noassertion"}
+#: Families of licences that ask for little more than keeping the notice.
+PERMISSIVE = frozenset({"mit", "apache", "bsd", "isc", "zlib", "bsl", "cc0", "unlicense"})
 BASE_SURE = 0.8
 TAG_SURE = 0.99
 
-_TAG_LINE = re.compile(rb"spdx-license-identifier[ \t]*:[ \t]*([^\r\n]*)", re.I)
+_LINE = re.compile(rb"[^\r\n]*")
 _PARTS = re.compile(r"\(|\)|[A-Za-z0-9.+:-]+")
 _BINDING = {"or": 1, "and": 2, "with": 3}
 
@@ -79,90 +84,116 @@ def postfix(expression: str) -> list[str]:
     return out + waiting[::-1]
 
 
-def choices(expression: str) -> set[frozenset[str]]:
-    """The sets of licences that an expression lets a user choose from: each holds all that apply
-    together.  An exception is written with its licence (``gpl-2.0 with classpath``)."""
-    stack: list[set[frozenset[str]]] = []
-    for part in postfix(expression):
+def licences(parts: list[str]) -> list[str]:
+    """The licences in an expression in postfix order; an exception is none."""
+    return [part for part, after in zip(parts, [*parts[1:], ""]) if part not in _BINDING and after != "with"]
+
+
+def satisfied(parts: list[str], accepted: Callable[[str], bool]) -> bool:
+    """Whether someone who accepts only some licences can meet an expression in postfix order: both
+    sides of ``and``, one side of ``or``.  An exception leaves its licence's answer as it is.
+    ValueError where ``with`` joins more than one licence and one exception."""
+    stack: list[str | bool] = []
+    for part in parts:
         if part not in _BINDING:
-            stack.append({frozenset([part])})
+            stack.append(part)
             continue
         right, left = stack.pop(), stack.pop()
-        if part == "or":
-            stack.append(left | right)
-        elif part == "and":
-            stack.append({a | b for a in left for b in right})
-        else:
-            if len(left) != 1 or len(right) != 1 or len(min(left)) != 1 or len(min(right)) != 1:
+        if part == "with":
+            if isinstance(left, bool) or isinstance(right, bool):
                 raise ValueError("with joins one licence and one exception")
-            stack.append({frozenset([f"{min(min(left))} with {min(min(right))}"])})
-    return stack.pop()
+            stack.append(accepted(left))
+            continue
+        left, right = (accepted(x) if isinstance(x, str) else x for x in (left, right))
+        stack.append(left or right if part == "or" else left and right)
+    last = stack.pop()
+    return accepted(last) if isinstance(last, str) else last
 
 
-def _family(licence: str) -> str:
-    """``gpl-2.0-only with ...`` as ``gpl``; names without a version stay."""
-    return re.split(r"[ +]|-\d", licence)[0]
+def family(licence: str) -> str:
+    """``gpl-2.0-only`` as ``gpl``; names without a version stay."""
+    return re.split(r"[+]|-\d", licence)[0]
 
 
-def _automaton() -> ahocorasick.Automaton:
+def _automaton(words: Iterable[str]) -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
-    for phrase in {**BASE, **NOTICES, TAG: None}:
-        found.add_word(f" {phrase} ", phrase)
+    for word in words:
+        found.add_word(word, word)
     found.make_automaton()
     return found
 
 
-def scan(text: bytes, phrases: ahocorasick.Automaton, spaced: bytes) -> dict:
-    """What one text says.  ``spaced``: a table that lower-cases A-Z and blanks separators."""
-    split = text.translate(spaced).split()
-    plain = b" " + b" ".join(split) + b" "
-    places, sure, offered = [], {}, []
-    base: set[str] = set()
-    for end, phrase in phrases.iter(plain.decode("latin-1")):
-        if phrase == TAG:
-            continue
-        if phrase in BASE:
-            places.append(plain.count(b" ", 0, end - len(phrase)) - 1)
-            base.add(BASE[phrase])
-        label, weight = (BASE[phrase], BASE_SURE) if phrase in BASE else NOTICES[phrase]
-        sure[label] = max(weight, sure.get(label, 0))
-    if places or sure or b"spdx" in plain:
-        for line in _TAG_LINE.findall(text):
-            expression = line.decode(errors="replace").strip(" \t*/#->")
+class Scanner:
+    """Finds phrases and tags in one text after the other, in time that grows with its length."""
+
+    def __init__(self):
+        self.phrases = _automaton(f" {p} " for p in {**BASE, **NOTICES})
+        self.tags = _automaton(TAGS)
+        self.spaced = bytes(0x20 if PUNCTUATION[b] else b + 32 if 0x41 <= b < 0x5B else b for b in range(256))
+
+    def expressions(self, text: bytes) -> Iterator[tuple[str, list[str]]]:
+        """The well-formed expressions behind the tags, as written and in postfix order."""
+        lower = text.lower()
+        if b"license" not in lower:
+            return
+        for end, _ in self.tags.iter(lower.decode("latin-1")):
+            written = _LINE.match(lower, end + 1)[0].decode(errors="replace").strip(" \t*/#->").lower()
             try:
-                found = choices(expression)
+                parts = postfix(written)
+                satisfied(parts, bool)
             except ValueError:
                 continue  # a tag that names no licence
-            offered.append(" or ".join(sorted(" and ".join(sorted(c)) for c in found)))
-            sure |= {_family(x): TAG_SURE for c in found for x in c}
-    doubt = 1.0
-    for weight in sure.values():
-        doubt *= 1 - weight
-    return {"n_words": len(split), "n_base": len(places), "first_word": min(places, default=None),
-            "last_word": max(places, default=None), "base_labels": ",".join(sorted(base)),
-            "labels": ",".join(sorted(base | sure.keys())), "score": 1 - doubt, "offered": offered}
+            if not NO_LICENCE.intersection(parts):
+                yield written, parts
+
+    def __call__(self, text: bytes) -> dict:
+        split = text.translate(self.spaced).split()
+        plain = b" " + b" ".join(split) + b" "
+        places, sure, offered, permissive = [], {}, [], None
+        base: set[str] = set()
+        counted = words = 0  # words up to the end of the last place
+        for end, found in self.phrases.iter(plain.decode("latin-1")):
+            phrase = found.strip()
+            if phrase in BASE:
+                words += plain.count(b" ", counted, end)
+                counted = end
+                places.append(words - len(phrase.split()))
+                base.add(BASE[phrase])
+            label, weight = (BASE[phrase], BASE_SURE) if phrase in BASE else NOTICES[phrase]
+            sure[label] = max(weight, sure.get(label, 0))
+        for written, parts in self.expressions(text):
+            offered.append(written)
+            sure |= {family(x): TAG_SURE for x in licences(parts)}
+            permissive = permissive is not False and satisfied(parts, lambda x: family(x) in PERMISSIVE)
+        doubt = 1.0
+        for weight in sure.values():
+            doubt *= 1 - weight
+        return {"n_words": len(split), "n_base": len(places), "first_word": min(places, default=None),
+                "last_word": max(places, default=None), "base_labels": ",".join(sorted(base)),
+                "labels": ",".join(sorted(base | sure.keys())), "score": 1 - doubt, "expressions": offered,
+                "permissive": permissive}
 
 
 def license_mentions(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """For every document: ``n_words``, places of the ``BASE`` names (``n_base``, the first and
     last one's word number), ``base_labels`` and all ``labels`` (sorted, comma-joined),
-    ``score`` (how surely it names any licence) and ``offered`` (the choices that each
-    identifier tag gives).
+    ``score`` (how surely it names any licence), ``expressions`` (what the identifier tags say)
+    and ``permissive`` (whether all of them can be met with permissive licences alone; null
+    without a tag).
 
     Words are runs of ASCII letters, digits and non-ASCII characters, in lower case (A-Z).  A
     null text is empty: no words, places or labels, score 0.  Malformed tags are passed
     over; other columns are ignored."""
     schema = T.StructType([T.StructField("key", docs.schema[key].dataType)] + T.StructType.fromDDL(
         "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
-        "score double, offered array<string>").fields)
-    spaced = bytes(0x20 if PUNCTUATION[b] else b + 32 if 0x41 <= b < 0x5B else b for b in range(256))
+        "score double, expressions array<string>, permissive boolean").fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        phrases = _automaton()
-        kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64(), pa.list_(pa.string())]
+        scan = Scanner()
+        kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64(), pa.list_(pa.string()), pa.bool_()]
         for batch in batches:
             for part in slices(batch.column(1)):
-                found = [scan(part.text(i), phrases, spaced) for i in range(len(part))]
+                found = [scan(part.text(i)) for i in range(len(part))]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(part.first, len(part))]
                     + [pa.array([f[n] for f in found], k) for n, k in zip(schema.names[1:], kinds)], names=schema.names)
