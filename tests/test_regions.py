@@ -165,8 +165,9 @@ def test_written_merge_tables(spark, sf0001, tmp_path):
     pops = {r.zip: r.pop for r in spark.read.parquet(str(tmp_path / "a" / "populations")).collect()}
     report = {r.zip: r.pop for r in regions.absorb_small_neighbors_report(spark, sf0001).collect()}
     assert all(pops[z] == p for z, p in report.items())
-    lists = spark.read.parquet(str(tmp_path / "a" / "neighbors")).count()
-    assert lists == zones.zip_neighbor_lists(spark, sf0001).count()
+    lists = {r.zip: r.neighbors for r in spark.read.parquet(str(tmp_path / "a" / "neighbors")).collect()}
+    assert lists.keys() == pops.keys()
+    assert {z: n for z, n in lists.items() if n} == {r.zip: r.neighbors for r in zones.zip_neighbor_lists(spark, sf0001).collect()}
     rounds = regions.write_regions(spark, sf0001, str(tmp_path / "r"))
     assert spark.read.parquet(str(tmp_path / "r" / "run")).first().rounds == rounds >= 1
 

@@ -11,7 +11,7 @@ from zonal.functions.columns import make_point, zip5
 from zonal.operators.joins import surely_not_in
 from zonal.operators.keys import history_intervals, latest_per_key
 from zonal.operators.proximity import nearest_in_rounds, within_radius
-from zonal.sources.sinks import publish
+from zonal.sources.sinks import announce, earlier_result, new_result, publish
 from zonal.sources.tables import read_table
 
 HEADER_ID = "Facility ID"
@@ -64,15 +64,23 @@ def facilities_audit(rows: DataFrame) -> DataFrame:
     )
 
 
-def facilities_current(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """The current facility table; ``columns`` limits it (and the scan) to the
-    columns a job needs, since the latest version per key does not depend on the
-    other columns."""
-    rows = read_table(spark, base_dir, "facilities")
-    if columns:
-        keep = list(dict.fromkeys(["facility_id", *columns, "extracted_at"]))
-        return current_facilities(rows.select(*keep)).select(*dict.fromkeys(["facility_id", *columns]))
-    return current_facilities(rows)
+def latest_facilities(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
+    """``columns`` of each facility's latest version.  Only these are read, since which version is the
+    latest does not depend on the others."""
+    keep = list(dict.fromkeys(["facility_id", *columns]))
+    rows = read_table(spark, base_dir, "facilities").select(*dict.fromkeys([*keep, "extracted_at"]))
+    return current_facilities(rows).select(*keep)
+
+
+def facilities_current(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the register's extracts into the table of current facilities that the last run left, and
+    return the new table.  Its folder has the counts of read, skipped and deleted rows in ``audit``."""
+    target = new_result(spark, "facilities_current", base_dir)
+    earlier = earlier_result(spark, "facilities_current", base_dir)
+    audit = merge_extract(spark, earlier and f"{earlier}/table", read_table(spark, base_dir, "facilities"), f"{target}/table")
+    audit.coalesce(1).write.parquet(f"{target}/audit")
+    announce(spark, target)
+    return spark.read.parquet(f"{target}/table")
 
 
 def facilities_load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,22 +88,29 @@ def facilities_load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def facility_points(spark: SparkSession, base_dir: str) -> DataFrame:
-    cur = facilities_current(spark, base_dir, ["facility_name", "zip_code", "longitude", "latitude"])
+    cur = latest_facilities(spark, base_dir, ["facility_name", "zip_code", "longitude", "latitude"])
     points = cur.select("facility_id", "facility_name", "zip_code", make_point("longitude", "latitude").alias("geolocation"))
     return publish(points, "facility_points", base_dir)
 
 
 def facility_zip5(spark: SparkSession, base_dir: str) -> DataFrame:
-    cur = facilities_current(spark, base_dir, ["zip_code"])
+    cur = latest_facilities(spark, base_dir, ["zip_code"])
     return cur.select("facility_id", "zip_code", zip5("zip_code").alias("zip5"))
 
 
 def certifications_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct certification rows naming no facility of the register, set aside in a table."""
+    """Distinct certification rows naming no facility of the register, set aside in a table; ``report``
+    beside it has their number and that of the unknown facilities."""
     certs = read_table(spark, base_dir, "certifications")
     ids = facility_rows(spark, base_dir).select("facility_id")
     orphans = certs.join(ids, "facility_id", "left_anti").distinct().select(*certs.columns)
-    return publish(orphans, "certifications_orphans", base_dir)
+    target = new_result(spark, "certifications_orphans", base_dir)
+    orphans.write.parquet(f"{target}/table")
+    stored = spark.read.parquet(f"{target}/table")
+    stored.agg(F.count(F.lit(1)).alias("orphans"), F.count_distinct("facility_id").alias("unknown_facilities")) \
+        .write.parquet(f"{target}/report")
+    announce(spark, target)
+    return stored
 
 
 def er_facility_ids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -113,7 +128,7 @@ def facility_service_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum(F.when(beds, F.col("measure_value"))).alias("beds"),
         F.max(F.col("attribute_value") == ER_SERVICE).alias("has_er"),
     )
-    cur = facilities_current(spark, base_dir, ["facility_id"])
+    cur = latest_facilities(spark, base_dir, ["facility_id"])
     return cur.join(per, "facility_id", "left").select(
         "facility_id",
         F.coalesce("services", F.lit(0)).cast("bigint").alias("services"),
@@ -123,7 +138,7 @@ def facility_service_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def facilities_per_zip(spark: SparkSession, base_dir: str) -> DataFrame:
-    cur = facilities_current(spark, base_dir, ["zip_code"]).select("facility_id", zip5("zip_code").alias("zip5"))
+    cur = latest_facilities(spark, base_dir, ["zip_code"]).select("facility_id", zip5("zip_code").alias("zip5"))
     er = er_facility_ids(spark, base_dir).withColumn("is_er", F.lit(True))
     j = cur.filter(F.col("zip5").isNotNull()).join(er, "facility_id", "left")
     return j.groupBy("zip5").agg(
@@ -134,7 +149,7 @@ def facilities_per_zip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def er_facilities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current facilities with an emergency department and both coordinates."""
-    cur = facilities_current(spark, base_dir, ["facility_name", "longitude", "latitude"])
+    cur = latest_facilities(spark, base_dir, ["facility_name", "longitude", "latitude"])
     return (
         cur.join(er_facility_ids(spark, base_dir), "facility_id", "left_semi")
         .filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
@@ -205,8 +220,13 @@ def merge_history(spark: SparkSession, history_path: str | None, extract: DataFr
 
 
 def facilities_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every version of each facility with the interval during which it was current."""
-    return history_of(read_table(spark, base_dir, "facilities"))
+    """Every version of each facility with the interval during which it was current: the extracts
+    merged into the history that the last run left."""
+    target = new_result(spark, "facilities_history", base_dir)
+    earlier = earlier_result(spark, "facilities_history", base_dir)
+    merged = merge_history(spark, earlier and f"{earlier}/table", read_table(spark, base_dir, "facilities"), f"{target}/table")
+    announce(spark, target)
+    return merged
 
 
 CURRENT_FACILITIES_DUCKDB = """cur AS (
@@ -304,7 +324,7 @@ def zips_surely_without_er(spark: SparkSession, base_dir: str) -> DataFrame:
     """County and ZIP code of the places with health facilities that certainly have no emergency
     department.  A department whose county or ZIP code is unknown may be at any place that agrees
     with what is known of it."""
-    places = facilities_current(spark, base_dir, ["county", "zip_code"]).select("facility_id", "county", zip5("zip_code").alias("zip5"))
+    places = latest_facilities(spark, base_dir, ["county", "zip_code"]).select("facility_id", "county", zip5("zip_code").alias("zip5"))
     departments = places.join(er_facility_ids(spark, base_dir), "facility_id", "left_semi")
     return surely_not_in(places.select("county", "zip5").dropna().distinct(), departments, ["county", "zip5"])
 

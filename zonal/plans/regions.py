@@ -27,6 +27,7 @@ from zonal.operators.outlines import dissolved
 from zonal.plans.zones import KEY, neighbor_lists, zone_pop, zones
 from zonal.plans.zones import edges as zone_edges
 from zonal.session import RoundState, materialize
+from zonal.sources.sinks import announce, new_result
 from zonal.sources.tables import read_table
 
 
@@ -129,8 +130,12 @@ def _absorption(spark: SparkSession, base_dir: str):
 
 
 def absorb_small_neighbors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pairs (zip, absorbed): an active area and a touching area below average."""
-    return _absorption(spark, base_dir)[1]
+    """Pairs (zip, absorbed): an active area and a touching area below average.  The neighbour lists
+    and the merged populations are stored beside them."""
+    target = new_result(spark, "absorb_small_neighbors", base_dir)
+    write_absorption(spark, base_dir, target)
+    announce(spark, target)
+    return spark.read.parquet(f"{target}/pairs")
 
 
 def absorb_small_neighbors_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -202,8 +207,12 @@ def regions_of(spark: SparkSession, base_dir: str) -> tuple[DataFrame, int, int]
 
 
 def merge_regions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each area's region, the region's population and whether it passes."""
-    return regions_of(spark, base_dir)[0].select("zip", "region_id", "region_pop", "meets_threshold")
+    """Each area's region, the region's population and whether it passes.  The number of rounds that
+    the merge took is stored beside them."""
+    target = new_result(spark, "merge_regions", base_dir)
+    write_regions(spark, base_dir, target)
+    announce(spark, target)
+    return spark.read.parquet(f"{target}/regions").select("zip", "region_id", "region_pop", "meets_threshold")
 
 
 def region_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -227,7 +236,8 @@ def write_absorption(spark: SparkSession, base_dir: str, target: str) -> None:
     (``target/neighbors``), the pairs (``target/pairs``) and the area populations
     with the merged values written back by key (``target/populations``)."""
     state, pairs, e, T = _absorption(spark, base_dir)
-    neighbor_lists(e).write.mode("overwrite").parquet(f"{target}/neighbors")
+    lists = state.select("zip").join(neighbor_lists(e), "zip", "left")
+    lists.fillna("", "neighbors").write.mode("overwrite").parquet(f"{target}/neighbors")
     pairs.write.mode("overwrite").parquet(f"{target}/pairs")
     pops = state.select(F.col("zip").alias("absorbed"), F.col("pop").alias("bpop"))
     last = pairs.groupBy("zip").agg(F.max("absorbed").alias("absorbed")).join(pops, "absorbed")

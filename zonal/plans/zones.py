@@ -12,7 +12,7 @@ from zonal.operators.covering import greedy_cover
 from zonal.operators.graph import bfs_hops, connected_components
 from zonal.operators.polygons import adjacency_edges, grid_cells
 from zonal.operators.proximity import nearest_in_rounds
-from zonal.plans.facilities import er_facilities, er_facility_ids, facilities_current
+from zonal.plans.facilities import er_facilities, er_facility_ids, latest_facilities
 from zonal.plans.shipments import load_shipments
 from zonal.session import run_dir
 from zonal.sources.sinks import export_csv, publish
@@ -97,7 +97,7 @@ def zone_populations(spark: SparkSession, base_dir: str) -> DataFrame:
 def served_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """ZIP codes (five digits) of current facilities with an emergency department,
     whatever their coordinates."""
-    cur = facilities_current(spark, base_dir, ["zip_code"]).select("facility_id", zip5("zip_code").alias("code"))
+    cur = latest_facilities(spark, base_dir, ["zip_code"]).select("facility_id", zip5("zip_code").alias("code"))
     return cur.join(er_facility_ids(spark, base_dir), "facility_id", "left_semi") \
         .filter(F.col("code").isNotNull()).select("code").distinct()
 
@@ -114,7 +114,7 @@ def uncovered(spark: SparkSession, base_dir: str, candidates: DataFrame) -> Data
 def uncovered_facility_zips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Areas holding a current facility with no emergency department inside or in a
     touching area (membership by ZIP text)."""
-    codes = facilities_current(spark, base_dir, ["zip_code"]).select(zip5("zip_code").alias("code")).distinct()
+    codes = latest_facilities(spark, base_dir, ["zip_code"]).select(zip5("zip_code").alias("code")).distinct()
     z = zones(spark, base_dir).select(F.col(KEY).alias("zip"))
     cand = z.join(codes, z["zip"] == codes["code"], "left_semi")
     return publish(uncovered(spark, base_dir, cand), "uncovered_facility_zips", base_dir, export_csv)

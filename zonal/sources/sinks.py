@@ -6,6 +6,7 @@ import time
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +64,16 @@ def latest_result(spark: SparkSession, name: str, base_dir: str) -> str:
     return f"{job}/{spark.read.parquet(f'{job}/results').agg(F.max('result')).first()[0]}"
 
 
+def earlier_result(spark: SparkSession, name: str, base_dir: str) -> str | None:
+    """As :func:`latest_result`, but None where the job has no complete result yet."""
+    try:
+        return latest_result(spark, name, base_dir)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def publish(df: DataFrame, name: str, base_dir: str, export: Callable[[DataFrame, str], None] | None = None) -> DataFrame:
     """Store a job's result in a folder of its own under the work folder and return the stored
     table.  ``export`` writes it out once more in the form it is handed on in, to
