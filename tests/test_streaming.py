@@ -112,3 +112,19 @@ def test_streams_read_tables_of_many_files_and_resume(spark, sf0001, tmp_path):
     arrive(files[2:])
     rows = streams.call_stream_dedup(spark, str(tmp_path)).collect()
     assert len(rows) > first and set(map(tuple, rows)) == set(map(tuple, facilities.distinct_calls(spark, sf0001).collect()))
+
+
+def test_a_batch_opens_only_its_own_days(spark, tmp_path):
+    from zonal.streaming.common import first_deliveries, read_batches, stored_on
+    store = str(tmp_path / "store")
+
+    def batch(first, last):
+        return spark.range(first, last).withColumn("at", F.timestamp_seconds(F.col("id") * 86400))
+
+    assert first_deliveries(batch(0, 20), 0, store, "id", "at").count() == 20
+    assert [r.id for r in first_deliveries(batch(18, 22), 1, store, "id", "at").orderBy("id").collect()] == [20, 21]
+    stored = read_batches(spark, store, batch(0, 1).withColumn("arrival_day", F.to_date("at")).schema)
+    found = stored_on(stored, batch(18, 22), "at").select("id")
+    assert sorted(r.id for r in found.collect()) == [18, 19, 20, 21]
+    assert "PartitionFilters: [arrival_day" in found._jdf.queryExecution().executedPlan().toString()
+    assert stored_on(stored, batch(0, 0), "at").isEmpty()

@@ -28,6 +28,13 @@ def file_stream(spark: SparkSession, directory: str, schema: StructType, file_gl
     return r.parquet(directory)
 
 
+def stored_on(store: DataFrame, rows: DataFrame, arrived: str) -> DataFrame:
+    """The rows of ``store`` from the arrival days that occur in ``rows``.  The days, which are few however
+    many rows there are, go into the filter, so that files of other days are not opened."""
+    days = [r[0] for r in rows.select(F.to_date(arrived)).distinct().collect()]
+    return store.filter(F.col("arrival_day").isin(days))
+
+
 def first_deliveries(batch: DataFrame, batch_id: int, store: str, key: str, arrived: str) -> DataFrame:
     """Rows of a batch that no earlier batch brought, once each; they are kept in ``store``.
 
@@ -38,7 +45,7 @@ def first_deliveries(batch: DataFrame, batch_id: int, store: str, key: str, arri
     rows = batch.dropDuplicates([key]).withColumn("arrival_day", F.to_date(arrived))
     before = read_batches(spark, store, rows.schema).filter(F.col("batch_id") < batch_id)
     path = f"{store}/batch_id={batch_id}"
-    rows.join(before.select(key, "arrival_day"), [key, "arrival_day"], "left_anti") \
+    rows.join(stored_on(before, batch, arrived).select(key, "arrival_day"), [key, "arrival_day"], "left_anti") \
         .select(*rows.columns).write.mode("overwrite").partitionBy("arrival_day").parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select(*batch.columns)
 
