@@ -215,6 +215,63 @@ def test_language_model_scores(docs):
         assert all(s < 0 for s in own.values())
 
 
+def suffix_tree(texts, divergence=2.0):
+    """Next-word probabilities by the suffix tree of ``texts`` (token lists), written plainly."""
+    seen = Counter(tuple(t[i:i + n]) for t in texts for n in range(1, 5) for i in range(len(t) - n + 1))
+    total, size = sum(map(len, texts)), len({w for t in texts for w in t})
+    states = {}
+
+    def p(word, context):
+        if not context:
+            return (seen[(word,)] + 0.1) / (total + 0.1 * (size + 1))
+        share, own = states.get(context, (1, {}))
+        return own[word] if word in own else share * p(word, context[1:])
+
+    for n in (1, 2, 3):
+        lists = {}
+        for r, c in seen.items():
+            if len(r) == n + 1 and c >= 2:
+                lists.setdefault(r[:-1], {})[r[-1]] = c
+        made = {}
+        for context, nexts in lists.items():
+            own = {w: (c - 0.5) / seen[context] for w, c in nexts.items()}
+            below = {w: p(w, context[1:]) for w in nexts}
+            share = max(1 - sum(own.values()), 1e-12) / max(1 - sum(below.values()), 1e-12)
+            gain = sum(c * math.log(own[w] / below[w]) for w, c in nexts.items())
+            if gain + (seen[context] - sum(nexts.values())) * math.log(share) >= divergence * len(nexts):
+                made[context] = share, own
+        states.update(made)
+    return p
+
+
+def test_language_model_equals_a_plain_suffix_tree(docs):
+    """Whether runs are looked up in the tasks or by a join, and probabilities add up to 1."""
+    texts = [None, ""] + some_texts(60, 21, 40) + [f"once upon a time {t}" for t in some_texts(20, 22, 9)]
+    split = [WORD.findall(t or "") + [None] for t in texts]
+    p = suffix_tree(split)
+    vocabulary = {w for t in split for w in t}
+    for context in ((), ("once",), ("once", "upon"), ("the", "the", "the"), ("upon", "a", "time")):
+        assert sum(p(w, context) for w in [*vocabulary, "unheard"]) == pytest.approx(1)
+    new = texts + ["upon a time once upon a unheard time the the"]
+    want = [sum(math.log10(p(w, tuple(t[max(0, i - 3):i]))) for i, w in enumerate(t))
+            for t in split + [WORD.findall(new[-1]) + [None]]]
+    counts = language_model.word_counts(docs(texts)).persist()
+    for share in (language_model.COMMON_SHARE, 0.01, 2.0):
+        tree = language_model.fit(docs(texts), counts, common_share=share)
+        got = language_model.score_texts(docs(new), tree, counts).orderBy("doc_id").collect()
+        assert [x.score for x in got] == pytest.approx(want)
+
+
+def test_language_model_keeps_rare_runs_of_a_large_corpus(docs):
+    """A sentence that stands twice among three million other words is still learnt."""
+    told = "seven grey herons crossed our frozen harbour"
+    texts = [told, told, "harbour frozen our crossed herons grey seven"] + ["the " * 150_000] * 20
+    counts = language_model.word_counts(docs(texts)).persist()
+    got = language_model.score_texts(docs(texts[1:3]), language_model.fit(docs(texts), counts), counts).orderBy("doc_id").collect()
+    assert got[0].base_score == pytest.approx(got[1].base_score)
+    assert got[0].score > got[0].base_score + 20 and got[0].score > got[1].score + 20
+
+
 def test_license_expressions_and_phrases(docs):
     # Each expression with the sets of licences that meet it.
     ok = {"MIT": {"mit"}, "MIT OR Apache-2.0 AND BSD": {"mit", "apache-2.0+bsd"}, "(MIT or A) and B": {"mit+b", "a+b"},

@@ -1,7 +1,7 @@
 """A probabilistic suffix tree over words: how likely texts are, given the corpus.
 
 The next word's distribution depends on the longest run of preceding words that the tree
-holds.  A run gets a state if it is frequent enough and its distribution diverges from that
+holds.  A run gets a state if it occurs more than once and its distribution diverges from that
 of the run without its first word.  What a state has not often seen is left to the next
 shorter one, down to plain word frequencies.
 """
@@ -11,14 +11,15 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonal.llm.tables import bucket_counts, per_text_sum
-from zonal.llm.words import Hasher, Slice, grams, slices, within, words
+from zonal.llm.tables import bit_filter, passes, per_text_sum
+from zonal.llm.words import Hasher, Slice, mix, slices, within, words
 from zonal.session import materialize
 from zonal.sources.tables import read_table
 
@@ -27,11 +28,13 @@ ADDED = 0.1
 DISCOUNT = 0.5
 #: States are runs of up to so many words ...
 DEPTH = 3
-#: ... that make up this share of all tokens at least, so there are at most 2**20 a length.
-LEAST_SHARE = 2.0 ** -20
-#: Words at least this frequent are looked up in the tasks, rarer ones by a join.
-COMMON_SHARE = 2.0 ** -21
-BUCKET_BITS = 23
+#: ... that occur so often at least, however large the corpus is.
+LEAST = 2
+#: Words and runs that make up this share of all tokens are looked up in the tasks, rarer ones
+#: by a join.  There are at most 2**20 of each length.
+COMMON_SHARE = 2.0 ** -20
+#: Size of the filters that keep most runs without a part in the tree out of the shuffles.
+FILTER_BITS = 26
 
 
 def tokens(part: Slice) -> tuple[np.ndarray, np.ndarray]:
@@ -59,43 +62,41 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(text).mapInArrow(run, "word long, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
-def _runs(part: Slice) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For 2 words and more: the run, the run without its last, and without its first word."""
-    seen, counts = tokens(part)
-    out, shorter = [], grams(seen, 1)
-    for n in range(2, DEPTH + 2):
-        runs, whole = grams(seen, n), within(counts, n)
-        out.append((runs[whole], shorter[:len(runs)][whole], shorter[1:len(runs) + 1][whole]))
-        shorter = runs
-    return out
+def joined(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Hashes of runs, from those of the runs without their last and without their first word."""
+    return mix(mix(context) + suffix)
 
 
-def frequent_runs(docs: DataFrame, least: int, text: str = "text") -> DataFrame:
-    """Runs of 2 to ``DEPTH`` + 1 tokens that occur ``least`` times: ``size``, ``run``,
-    ``context`` (without the last), ``suffix`` (without the first) and ``c``.
-
-    A first pass counts runs by hash bucket.  Only runs in buckets that reach ``least`` can
-    reach it themselves, and only those are counted one by one."""
-    open_buckets = bucket_counts(docs, lambda part: np.concatenate([r for r, _, _ in _runs(part)]), BUCKET_BITS, text,
-                                 lambda counts: np.packbits(counts >= least, bitorder="little"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def frequent_runs(docs: DataFrame, size: int, shorter: np.ndarray, text: str = "text") -> DataFrame:
+    """Runs of ``size`` tokens that occur ``LEAST`` times: ``run``, ``context`` (without the
+    last), ``suffix`` (without the first) and ``c``.  Both parts occur as often as the run at
+    least, so only runs whose parts pass ``shorter``, the filter of those, are counted."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: list[list] = [[] for _ in range(DEPTH)]
+            found = []
             for part in slices(batch.column(0)):
-                for n, columns in enumerate(_runs(part)):
-                    bucket = columns[0] & np.uint64((1 << BUCKET_BITS) - 1)
-                    may = open_buckets[bucket >> np.uint64(3)] >> (bucket & np.uint64(7)).astype(np.uint8) & 1 != 0
-                    found[n].append([c[may] for c in columns])
-            for n, parts in enumerate(found):
-                if parts:
-                    out = _counted([np.concatenate(c) for c in zip(*parts)], ["run", "context", "suffix", "c"])
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(out), n + 2, np.int32)), *out.columns],
-                                                     names=["size", *out.schema.names])
+                runs, lengths = tokens(part)
+                for _ in range(size - 2):
+                    runs = joined(runs[:-1], runs[1:])
+                whole = within(lengths, size)
+                context, suffix = runs[:-1][whole], runs[1:][whole]
+                at = passes(shorter, context)
+                at = at[passes(shorter, suffix[at])]
+                found.append((context[at], suffix[at]))
+            if found:
+                context, suffix = (np.concatenate(c) for c in zip(*found))
+                yield _counted([joined(context, suffix), context, suffix],
+                               ["run", "context", "suffix", "c"]).select(["context", "suffix", "c"])
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            run = joined(*(batch.column(k).to_numpy().view(np.uint64) for k in range(2)))
+            yield pa.RecordBatch.from_arrays([pa.array(run.view(np.int64)), *batch.columns],
+                                             names=["run", *batch.schema.names])
 
-    rows = docs.select(text).mapInArrow(run, "size int, run long, context long, suffix long, c long")
-    return (rows.groupBy("size", "run").agg(F.first("context").alias("context"), F.first("suffix").alias("suffix"),
-                                            F.sum("c").alias("c")).filter(F.col("c") >= least))
+    return (docs.select(text).mapInArrow(count, "context long, suffix long, c long")
+            .groupBy("context", "suffix").agg(F.sum("c").alias("c")).filter(F.col("c") >= LEAST)
+            .mapInArrow(name, "run long, context long, suffix long, c long"))
 
 
 class Table:
@@ -119,64 +120,67 @@ class Table:
 
 @dataclass
 class SuffixTree:
-    """``common``: counts of frequent words.  For each context length: ``states``, context to
-    log10 of the share it leaves to the shorter context, and ``nexts``, run to log10 of the
-    last word's probability."""
+    """The score of a text is that by word frequencies and a ``step`` (log10) for each run in it.
+
+    ``words`` has the counts and ``runs`` the steps of what is common.  ``rare`` is the table of
+    all other steps (``h``, ``step``), and ``seen`` the filter of its runs."""
 
     tokens: int
     vocabulary: int
-    common: Table
-    states: list[Table]
-    nexts: list[Table]
+    words: Table
+    runs: Table
+    rare: DataFrame
+    seen: np.ndarray
 
     @property
     def log_total(self) -> float:
         return math.log10(self.tokens + ADDED * (self.vocabulary + 1))
 
 
-def grow(runs: pa.Table, common: Table, total: int, vocabulary: int, divergence: float) -> SuffixTree:
-    """Build the tree from frequent runs, shortest contexts first.
-
-    A context stays if the texts are likelier with it than with the next shorter one, by
-    ``divergence`` (natural log) for each next word that it lists."""
-    col = {n: runs.column(n).to_numpy() for n in runs.schema.names}
-    ids = grams(common.keys, 1)
-    order = np.argsort(ids)
-    known, counts = ids[order], common.values[0][order].astype(float)
-    shorter = (counts + ADDED) / (total + ADDED * (vocabulary + 1))  # of each known run's last word
-    tree = SuffixTree(total, vocabulary, common, [], [])
-    for size in range(2, DEPTH + 2):
-        here = col["size"] == size
-        run, context, suffix = (col[n][here].view(np.uint64) for n in ("run", "context", "suffix"))
-        c = col["c"][here].astype(float)
-        if not len(run):
-            tree.states.append(Table(run, c))
-            tree.nexts.append(Table(run, c))
-            known, counts, shorter = run, c, c
-            continue
-        states, state = np.unique(context, return_inverse=True)
-        seen = counts[np.searchsorted(known, states)]
-        below = shorter[np.searchsorted(known, suffix)]
-        own = (c - DISCOUNT) / seen[state]
-        left = np.maximum(1 - np.bincount(state, own), 1e-12)
-        share = left / np.maximum(1 - np.bincount(state, below), 1e-12)
-        gain = np.bincount(state, c * np.log(own / below)) + (seen - np.bincount(state, c)) * np.log(share)
-        kept = gain >= divergence * np.bincount(state)
-        tree.states.append(Table(states[kept], np.log10(share[kept])))
-        tree.nexts.append(Table(run[kept[state]], np.log10(own[kept[state]])))
-        order = np.argsort(run)
-        known, counts, shorter = run[order], c[order], np.where(kept[state], own, below)[order]
-    return tree
-
-
-def fit(docs: DataFrame, counts: DataFrame, text: str = "text", divergence: float = 2.0) -> SuffixTree:
-    """The suffix tree of ``docs``, whose ``word_counts`` are ``counts``.  What reaches the
-    driver is bounded: 2**21 words and 2**20 runs of each length at most."""
+def grow(runs: DataFrame, shorter: DataFrame, divergence: float) -> DataFrame:
+    """Choose the contexts of one length: ``runs`` with ``p``, the probability of their last
+    word, and for those whose context stays ``own`` over ``below`` and the context's ``share``.
+
+    ``shorter`` has the count ``c`` and ``p`` of the runs one word shorter.  A context stays if
+    the texts are likelier with it than with the next shorter one, by ``divergence`` (natural
+    log) for each next word that it lists.  ``share`` scales what it leaves to the shorter one."""
+    def total(value: Column) -> Column:
+        return F.sum(value).over(Window.partitionBy("context"))
+
+    own, below, c, seen, share = (F.col(n) for n in ("own", "below", "c", "seen", "share"))
+    gain = total(c * F.log(own / below)) + (seen - total(c)) * F.log(share)
+    return (runs.join(shorter.select(F.col("run").alias("suffix"), F.col("p").alias("below")), "suffix")
+            .join(shorter.select(F.col("run").alias("context"), F.col("c").alias("seen")), "context")
+            .withColumn("own", (c - DISCOUNT) / seen)
+            .withColumn("share", F.greatest(1 - total(own), F.lit(1e-12)) / F.greatest(1 - total(below), F.lit(1e-12)))
+            .withColumn("kept", gain >= divergence * total(F.lit(1)))
+            .select("run", "context", "c", "seen", F.when(F.col("kept"), own).otherwise(below).alias("p"),
+                    F.when(F.col("kept"), F.log10(own / below / share)).alias("step"),
+                    F.when(F.col("kept"), F.log10(share)).alias("share")))
+
+
+def fit(docs: DataFrame, counts: DataFrame, text: str = "text", divergence: float = 2.0,
+        common_share: float = COMMON_SHARE) -> SuffixTree:
+    """The suffix tree of ``docs``, whose ``word_counts`` are ``counts``.  It grows with the
+    texts and stays in a table; what reaches the driver is bounded by ``common_share``."""
     total, vocabulary = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
-    found = counts.filter(F.col("c") >= max(2, total * COMMON_SHARE)).toArrow()
-    common = Table(found.column("word").to_numpy().view(np.uint64), found.column("c").to_numpy())
-    runs = frequent_runs(docs, max(2, math.ceil(total * LEAST_SHARE)), text).toArrow()
-    return grow(runs, common, total, vocabulary, divergence)
+    common = F.col("c") >= max(LEAST, total * common_share)
+    known = counts.filter(F.col("c") >= LEAST).select(
+        F.col("word").alias("run"), "c", ((F.col("c") + ADDED) / (total + ADDED * (vocabulary + 1))).alias("p"))
+    steps = []
+    for size in range(2, DEPTH + 2):
+        parts = bit_filter(known.select(F.col("run").alias("h")), FILTER_BITS)
+        known = materialize(grow(frequent_runs(docs, size, parts, text), known, divergence))
+        kept = known.filter(F.col("step").isNotNull())
+        # Every occurrence of a context has a next word, so its share counts once for each.
+        steps += [kept.select(F.col("run").alias("h"), "c", "step"),
+                  kept.groupBy(F.col("context").alias("h")).agg(F.first("seen").alias("c"), F.first("share").alias("step"))]
+    table = materialize(reduce(DataFrame.union, steps).groupBy("h").agg(F.first("c").alias("c"), F.sum("step").alias("step")))
+    words, runs = counts.filter(common).toArrow(), table.filter(common).toArrow()
+    rare = table.filter(~common).select("h", "step")
+    return SuffixTree(total, vocabulary, Table(words.column("word").to_numpy().view(np.uint64), words.column("c").to_numpy()),
+                      Table(runs.column("h").to_numpy().view(np.uint64), runs.column("step").to_numpy()),
+                      rare, bit_filter(rare.select("h"), FILTER_BITS))
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame, key: str = "doc_id", text: str = "text",
@@ -186,31 +190,37 @@ def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame, key: str =
     log10 probabilities of the whole text.
 
     Null and empty texts are one token, the end.  Repeated rows score alike."""
+    words, common, seen, log_total = tree.words, tree.runs, tree.seen, tree.log_total
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(1)):
-                seen, lengths = tokens(part)
+                runs, lengths = tokens(part)
                 ends = np.concatenate([[0], np.cumsum(lengths)])
-                base = np.full(len(seen), -tree.log_total)
-                at, place = tree.common.find(seen)
-                base[at] += np.log10(tree.common.values[0][place] + ADDED)
-                rare = np.ones(len(seen), bool)
+                base = np.full(len(runs), math.log10(ADDED) - log_total)
+                at, place = words.find(runs)
+                base[at] = np.log10(words.values[0][place] + ADDED) - log_total
+                rare = np.ones(len(runs), bool)
                 rare[at] = False
-                score, shorter = base.copy(), grams(seen, 1)
-                for n, (states, nexts) in enumerate(zip(tree.states, tree.nexts), 2):
-                    runs = grams(seen, n)
-                    at, place = states.find(shorter[:len(runs)])
-                    whole = within(lengths, n)[at]
-                    at, place = at[whole], place[whole]
-                    score[at + n - 1] += states.values[0][place]
-                    hit, place = nexts.find(runs[at])
-                    score[at[hit] + n - 1] = nexts.values[0][place]
-                    shorter = runs
+                score, owner = base.copy(), np.repeat(np.arange(len(part)), lengths)
+                asked, rows = [runs[rare]], [owner[rare]]
+                for n in range(1, DEPTH + 2):
+                    whole = np.flatnonzero(within(lengths, n))
+                    at, place = common.find(runs[whole])
+                    score[whole[at]] += common.values[0][place]
+                    if n > 1:
+                        whole = np.delete(whole, at)
+                        whole = whole[passes(seen, runs[whole])]
+                        asked.append(runs[whole])
+                        rows.append(owner[whole])
+                    runs = joined(runs[:-1], runs[1:])
+                rows = np.concatenate(rows)
+                asked = np.concatenate(asked)[np.argsort(rows, kind="stable")]
+                firsts = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=len(part)))])
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(part.first, len(part)), pa.array(lengths.astype(np.int64)),
                     pa.array(per_text_sum(~rare, ends)), pa.array(per_text_sum(base, ends)), pa.array(per_text_sum(score, ends)),
-                    pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(per_text_sum(rare, ends))]), pa.int32()),
-                                             pa.array(seen[rare].view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), pa.array(asked.view(np.int64))),
                 ], names=["row", "n_tokens", "n_known", "base_score", "score", "rare"])
 
     numbered = docs.select(F.struct(F.col(key).alias("key"), *(keep or [])).alias("row"), text)
@@ -218,15 +228,16 @@ def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame, key: str =
     scored = materialize(numbered.mapInArrow(
         run, f"row {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>")
         .withColumn("id", F.monotonically_increasing_id()))
-    words_of = scored.select("id", F.explode("rare").alias("word")).groupBy("word", "id").agg(F.count(F.lit(1)).alias("n"))
-    extra = (words_of.join(counts, "word", "left").groupBy("id")
-             .agg(F.sum(F.col("n") * F.log10(F.coalesce("c", F.lit(0)) + ADDED)).alias("more"),
-                  F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("known")))
-    more = F.coalesce("more", F.lit(0.0))
+    values = (counts.select(F.col("word").alias("h"), F.log10((F.col("c") + ADDED) / ADDED).alias("word"), F.lit(0.0).alias("step"))
+              .union(tree.rare.select("h", F.lit(None).cast("double"), "step")))
+    extra = (scored.select("id", F.explode("rare").alias("h")).join(values, "h").groupBy("id")
+             .agg(F.coalesce(F.sum("word"), F.lit(0.0)).alias("base"), F.sum("step").alias("steps"),
+                  F.count("word").alias("known")))
+    base, steps, known = (F.coalesce(n, F.lit(0)) for n in ("base", "steps", "known"))
     return scored.join(extra, "id", "left").select(
-        F.col("row.key").alias(key), "row.*", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
+        F.col("row.key").alias(key), "row.*", "n_tokens", (F.col("n_known") + known).alias("n_known"),
         F.lit(tree.tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + more).alias("base_score"), (F.col("score") + more).alias("score")).drop("key")
+        (F.col("base_score") + base).alias("base_score"), (F.col("score") + base + steps).alias("score")).drop("key")
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
