@@ -8,12 +8,15 @@ import re
 import time
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from zonal.llm import boilerplate, chat, decontamination, language_model, licenses, packing, quality, sharding, toxicity
+from zonal.llm import boilerplate, chat, dealt, decontamination, language_model, licenses, packing, quality, sharding, toxicity
+from zonal.llm.words import mix, unmix
+from zonal.session import work_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " \n\t", "A", "é  É\x0b x", "a b a b a b", "same line\nother\nsame line\n\n", "#1 *2* $& |<>|", "x" * 50_000]
@@ -262,6 +265,31 @@ def test_language_model_equals_a_plain_suffix_tree(docs):
         assert [x.score for x in got] == pytest.approx(want)
 
 
+def test_language_model_leaves_little_on_disk(spark, docs):
+    """Only the steps of the tree and sums for each text stay in the work folder: at most twice
+    the size of the texts, even where all runs of words occur again."""
+    r = random.Random(21)
+    words = [f"word{i}" for i in range(20_000)]
+    texts = [" ".join(r.choices(words, k=200)) for _ in range(500)]
+    texts += [f"{a} {b}" for a, b in zip(texts, texts[1:])]
+    table = docs(texts)
+    folder = Path(work_dir(spark).removeprefix("file:"))
+    size = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    counts, before = language_model.word_counts(table).persist(), size()
+    scores = language_model.score_texts(table, language_model.fit(table, counts), counts)
+    assert scores.filter("score > base_score").count() == 999
+    assert size() - before < 2 * sum(map(len, texts))
+
+
+def test_dealt_columns_come_back_whole():
+    keys = np.random.default_rng(5).integers(0, 2 ** 64, 1000, dtype=np.uint64).repeat(2)
+    assert (unmix(mix(keys)) == keys).all()
+    batch = dealt.deal(3, 8, keys, np.arange(2000.0))
+    assert batch.column("part").to_pylist() == list(range(8))
+    found = dealt.take([batch])[3]
+    assert (keys[found[1].view(np.float64).astype(int)] == found[0]).all() and len(set(found[1])) == 2000
+
+
 def test_language_model_keeps_rare_runs_of_a_large_corpus(docs):
     """A sentence that stands twice among three million other words is still learnt."""
     told = "seven grey herons crossed our frozen harbour"

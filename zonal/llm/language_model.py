@@ -10,17 +10,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonal.llm.tables import bit_filter, passes, per_text_sum
-from zonal.llm.words import Hasher, Slice, mix, slices, within, words
-from zonal.session import materialize
+from zonal.llm.dealt import SCHEMA, Filter, deal, filter_of, may_hold, per_part, take
+from zonal.llm.tables import per_text_sum
+from zonal.llm.words import Hasher, Slice, mix, slices, unmix, within, words
+from zonal.session import shuffles_released, stored, stored_for_now
 from zonal.sources.tables import read_table
 
 END = np.uint64(0x5851F42D4C957F2D)  # closes every text
@@ -33,8 +35,17 @@ LEAST = 2
 #: Words and runs that make up this share of all tokens are looked up in the tasks, rarer ones
 #: by a join.  There are at most 2**20 of each length.
 COMMON_SHARE = 2.0 ** -20
-#: Size of the filters that keep most runs without a part in the tree out of the shuffles.
-FILTER_BITS = 26
+#: Texts are scored by runs of these sizes at a time, which halves the disk that it takes.
+PASSES = ((1, 2), (3, 4))
+#: Rows are dealt to one task for each so many tokens of the corpus.
+PART_TOKENS = 1 << 20
+#: Rows that a task gathers before it deals them out.
+GATHERED = 1 << 22
+#: Largest size of the filters that keep most runs without a part in the tree out of the shuffles.
+FILTER_BITS = 27
+
+# Tables that are dealt together.  STEPS + n has the steps of runs of n words.
+KNOWN, RUNS, COMMON, WORDS, ASKED, TEXTS, SUMS, STEPS = range(8)
 
 
 def tokens(part: Slice) -> tuple[np.ndarray, np.ndarray]:
@@ -45,10 +56,12 @@ def tokens(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     return out, found.counts + 1
 
 
-def _counted(columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
-    """Distinct rows, told apart by the first column, and how often each occurs."""
-    _, first, n = np.unique(columns[0], return_index=True, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(c[first].view(np.int64)) for c in columns] + [pa.array(n)], names=names)
+def summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct keys, where one of each is, and the sums of their values."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1]]))
+    return keys[first], order[first], *(np.add.reduceat(v[order], first) if len(first) else v for v in values)
 
 
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -57,7 +70,9 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
         for batch in batches:
             found = [tokens(part)[0] for part in slices(batch.column(0))]
             if found:
-                yield _counted([np.concatenate(found)], ["word", "c"])
+                found = np.concatenate(found)
+                word, _, n = summed(found, np.ones(len(found), np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], names=["word", "c"])
 
     return docs.select(text).mapInArrow(run, "word long, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
@@ -67,36 +82,56 @@ def joined(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
     return mix(mix(context) + suffix)
 
 
-def frequent_runs(docs: DataFrame, size: int, shorter: np.ndarray, text: str = "text") -> DataFrame:
-    """Runs of ``size`` tokens that occur ``LEAST`` times: ``run``, ``context`` (without the
-    last), ``suffix`` (without the first) and ``c``.  Both parts occur as often as the run at
-    least, so only runs whose parts pass ``shorter``, the filter of those, are counted."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def gathered(found: Iterator[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
+    """Columns that come in pieces, put together to about ``GATHERED`` rows."""
+    waiting, held = [], 0
+    for columns in found:
+        waiting.append(columns)
+        held += len(columns[0])
+        if held >= GATHERED:
+            yield [np.concatenate(c) for c in zip(*waiting)]
+            waiting, held = [], 0
+    if held:
+        yield [np.concatenate(c) for c in zip(*waiting)]
+
+
+def dealt_words(counts: DataFrame, kind: int, parts: int, value: Column) -> DataFrame:
+    """``counts`` dealt by word, with ``c`` and ``value``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in gathered(tuple(c.to_numpy() for c in batch.columns) for batch in batches):
+            yield deal(kind, parts, *columns)
+
+    return counts.select("word", F.col("c").cast("double"), value.cast("double").alias("value")).mapInArrow(run, SCHEMA)
+
+
+def repeated_runs(docs: DataFrame, size: int, shorter: Filter, parts: int, text: str = "text") -> DataFrame:
+    """Runs of ``size`` tokens that occur ``LEAST`` times, dealt by their suffix (without the
+    first token), with their context (without the last) and count.  Both parts occur as often
+    as the run at least, so only runs whose parts pass ``shorter``, the filter of those, are counted."""
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        marks = shorter.marks()
         for batch in batches:
-            found = []
             for part in slices(batch.column(0)):
                 runs, lengths = tokens(part)
                 for _ in range(size - 2):
                     runs = joined(runs[:-1], runs[1:])
-                whole = within(lengths, size)
-                context, suffix = runs[:-1][whole], runs[1:][whole]
-                at = passes(shorter, context)
-                at = at[passes(shorter, suffix[at])]
-                found.append((context[at], suffix[at]))
-            if found:
-                context, suffix = (np.concatenate(c) for c in zip(*found))
-                yield _counted([joined(context, suffix), context, suffix],
-                               ["run", "context", "suffix", "c"]).select(["context", "suffix", "c"])
+                may = may_hold(marks, runs)
+                at = np.flatnonzero(within(lengths, size) & may[:-1] & may[1:])
+                yield joined(runs[at], runs[at + 1]), runs[at]
 
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            run = joined(*(batch.column(k).to_numpy().view(np.uint64) for k in range(2)))
-            yield pa.RecordBatch.from_arrays([pa.array(run.view(np.int64)), *batch.columns],
-                                             names=["run", *batch.schema.names])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run, context in gathered(candidates(batches)):
+            run, first, n = summed(run, np.ones(len(run)))
+            yield deal(RUNS, parts, run, context[first], n)
+
+    def choose(found: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        run, context, n = found[RUNS]
+        run, first, n = summed(run, n.view(np.float64))
+        kept = n >= LEAST
+        context = context[first[kept]]
+        yield deal(RUNS, parts, unmix(run[kept]) - mix(context), context, n[kept])
 
-    return (docs.select(text).mapInArrow(count, "context long, suffix long, c long")
-            .groupBy("context", "suffix").agg(F.sum("c").alias("c")).filter(F.col("c") >= LEAST)
-            .mapInArrow(name, "run long, context long, suffix long, c long"))
+    return per_part(docs.select(text).mapInArrow(count, SCHEMA), parts, choose)
 
 
 class Table:
@@ -118,69 +153,158 @@ class Table:
         return may[same], at[same]
 
 
+def table_of(columns: np.ndarray) -> Table:
+    return Table(columns[0], *columns[1:].view(np.float64))
+
+
 @dataclass
 class SuffixTree:
-    """The score of a text is that by word frequencies and a ``step`` (log10) for each run in it.
+    """The score of a text is that by word frequencies and a step (log10) for each run in it.
 
-    ``words`` has the counts and ``runs`` the steps of what is common.  ``rare`` is the table of
-    all other steps (``h``, ``step``), and ``seen`` the filter of its runs."""
+    ``words`` has the counts and ``runs`` the steps of what occurs ``common`` times at least.
+    ``rare`` is the table of all other steps, dealt by run to ``parts`` tasks."""
 
     tokens: int
     vocabulary: int
+    common: float
     words: Table
     runs: Table
     rare: DataFrame
-    seen: np.ndarray
+    parts: int
 
     @property
     def log_total(self) -> float:
         return math.log10(self.tokens + ADDED * (self.vocabulary + 1))
 
 
-def grow(runs: DataFrame, shorter: DataFrame, divergence: float) -> DataFrame:
-    """Choose the contexts of one length: ``runs`` with ``p``, the probability of their last
-    word, and for those whose context stays ``own`` over ``below`` and the context's ``share``.
-
-    ``shorter`` has the count ``c`` and ``p`` of the runs one word shorter.  A context stays if
-    the texts are likelier with it than with the next shorter one, by ``divergence`` (natural
-    log) for each next word that it lists.  ``share`` scales what it leaves to the shorter one."""
-    def total(value: Column) -> Column:
-        return F.sum(value).over(Window.partitionBy("context"))
-
-    own, below, c, seen, share = (F.col(n) for n in ("own", "below", "c", "seen", "share"))
-    gain = total(c * F.log(own / below)) + (seen - total(c)) * F.log(share)
-    return (runs.join(shorter.select(F.col("run").alias("suffix"), F.col("p").alias("below")), "suffix")
-            .join(shorter.select(F.col("run").alias("context"), F.col("c").alias("seen")), "context")
-            .withColumn("own", (c - DISCOUNT) / seen)
-            .withColumn("share", F.greatest(1 - total(own), F.lit(1e-12)) / F.greatest(1 - total(below), F.lit(1e-12)))
-            .withColumn("kept", gain >= divergence * total(F.lit(1)))
-            .select("run", "context", "c", "seen", F.when(F.col("kept"), own).otherwise(below).alias("p"),
-                    F.when(F.col("kept"), F.log10(own / below / share)).alias("step"),
-                    F.when(F.col("kept"), F.log10(share)).alias("share")))
+def filter_bits(total: int) -> int:
+    return min(FILTER_BITS, total.bit_length() + 4)
+
+
+def grow(runs: DataFrame, shorter: DataFrame, size: int, parts: int, divergence: float, common: float) -> DataFrame:
+    """Choose the contexts of one length, from the ``repeated_runs`` of ``size`` tokens and the
+    ``KNOWN`` runs that are one token ``shorter``.  Gives the ``KNOWN`` runs of this size, with
+    count and probability of their last word, and the steps of the contexts that stay.
+
+    A context stays if the texts are likelier with it than with the next shorter one, by
+    ``divergence`` (natural log) for each next word that it lists.  Its share scales what it
+    leaves to the shorter one.  Every occurrence of a context has a next word, so its share
+    counts once for each."""
+    def look_below(found: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        if RUNS in found:
+            suffix, context, c = found[RUNS]
+            known = table_of(found[KNOWN])
+            at, place = known.find(suffix)
+            yield deal(RUNS, parts, context[at], joined(context[at], suffix[at]), c[at], known.values[1][place])
+
+    def choose(found: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        if RUNS not in found:
+            return
+        columns = found[RUNS][:, np.argsort(found[RUNS][0])]
+        run, (c, below) = columns[1], columns[2:].view(np.float64)
+        context, first, sizes = np.unique(columns[0], return_index=True, return_counts=True)
+        known = table_of(found[KNOWN])
+        seen = known.values[0][known.find(context)[1]]
+        own = (c - DISCOUNT) / np.repeat(seen, sizes)
+        share = np.maximum(1 - np.add.reduceat(own, first), 1e-12) / np.maximum(1 - np.add.reduceat(below, first), 1e-12)
+        gain = np.add.reduceat(c * np.log(own / below), first) + (seen - np.add.reduceat(c, first)) * np.log(share)
+        stays = gain >= divergence * sizes
+        kept = np.repeat(stays, sizes)
+        if size <= DEPTH:
+            yield deal(KNOWN, parts, run, c, np.where(kept, own, below))
+        for n, keys, counts, steps in ((size, run[kept], c[kept], np.log10(own / below / np.repeat(share, sizes))[kept]),
+                                       (size - 1, context[stays], seen[stays], np.log10(share[stays]))):
+            often = counts >= common
+            yield deal(COMMON, parts, keys[often], steps[often])
+            yield deal(STEPS + n, parts, keys[~often], steps[~often])
+
+    return per_part(per_part(runs.union(shorter), parts, look_below).union(shorter), parts, choose)
 
 
 def fit(docs: DataFrame, counts: DataFrame, text: str = "text", divergence: float = 2.0,
         common_share: float = COMMON_SHARE) -> SuffixTree:
     """The suffix tree of ``docs``, whose ``word_counts`` are ``counts``.  It grows with the
     texts and stays in a table; what reaches the driver is bounded by ``common_share``."""
-    total, vocabulary = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
-    common = F.col("c") >= max(LEAST, total * common_share)
-    known = counts.filter(F.col("c") >= LEAST).select(
-        F.col("word").alias("run"), "c", ((F.col("c") + ADDED) / (total + ADDED * (vocabulary + 1))).alias("p"))
-    steps = []
-    for size in range(2, DEPTH + 2):
-        parts = bit_filter(known.select(F.col("run").alias("h")), FILTER_BITS)
-        known = materialize(grow(frequent_runs(docs, size, parts, text), known, divergence))
-        kept = known.filter(F.col("step").isNotNull())
-        # Every occurrence of a context has a next word, so its share counts once for each.
-        steps += [kept.select(F.col("run").alias("h"), "c", "step"),
-                  kept.groupBy(F.col("context").alias("h")).agg(F.first("seen").alias("c"), F.first("share").alias("step"))]
-    table = materialize(reduce(DataFrame.union, steps).groupBy("h").agg(F.first("c").alias("c"), F.sum("step").alias("step")))
-    words, runs = counts.filter(common).toArrow(), table.filter(common).toArrow()
-    rare = table.filter(~common).select("h", "step")
-    return SuffixTree(total, vocabulary, Table(words.column("word").to_numpy().view(np.uint64), words.column("c").to_numpy()),
-                      Table(runs.column("h").to_numpy().view(np.uint64), runs.column("step").to_numpy()),
-                      rare, bit_filter(rare.select("h"), FILTER_BITS))
+    with shuffles_released(docs.sparkSession):
+        total, vocabulary = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
+        common, parts = max(LEAST, total * common_share), 1 << (total // PART_TOKENS).bit_length()
+        known = dealt_words(counts.filter(F.col("c") >= LEAST), KNOWN, parts,
+                            (F.col("c") + ADDED) / (total + ADDED * (vocabulary + 1)))
+        steps, held = [], ExitStack()
+        for size in range(2, DEPTH + 2):
+            shorter = filter_of(known, parts, filter_bits(total))
+            made = ExitStack()
+            with stored_for_now(repeated_runs(docs, size, shorter, parts, text), "runs") as runs:
+                level = made.enter_context(stored_for_now(grow(runs, known, size, parts, divergence, common), "level"))
+            held.close()  # the shorter runs are not needed any more
+            held, known = made, level.filter(F.col("kind") == KNOWN)
+            steps.append(stored(level.filter(F.col("kind") != KNOWN), "tree"))
+        held.close()
+        steps = reduce(DataFrame.union, steps)
+        found = take(steps.filter(F.col("kind") == COMMON).toArrow().to_batches()).get(COMMON, np.zeros((2, 0), np.uint64))
+        runs, _, step = summed(found[0], found[1].view(np.float64))
+        words = counts.filter(F.col("c") >= common).toArrow()
+    return SuffixTree(total, vocabulary, common,
+                      Table(words.column("word").to_numpy().view(np.uint64), words.column("c").to_numpy()),
+                      Table(runs, step), steps.filter(F.col("kind") > STEPS), parts)
+
+
+def rare_scores(docs: DataFrame, tree: SuffixTree, counts: DataFrame, sizes: tuple[int, ...], text: str) -> DataFrame:
+    """What rare runs of ``sizes`` tokens add to the scores of each distinct text: ``hash`` (of
+    the text), ``base``, ``known`` and ``steps``."""
+    parts = tree.parts
+    rare = tree.rare.filter((F.col("kind") - STEPS).isin(*sizes))
+    if 1 in sizes:
+        rare = rare.union(dealt_words(counts.filter(F.col("c") < tree.common), WORDS, parts, F.log10((F.col("c") + ADDED) / ADDED)))
+    seen = filter_of(rare, parts, filter_bits(tree.tokens))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, marks = [], seen.marks()
+
+        def runs_of_texts() -> Iterator[tuple[np.ndarray, ...]]:
+            for batch in batches:
+                ids, hashes = (batch.column(k).to_numpy().view(np.uint64) for k in range(2))
+                texts.append((mix(ids), hashes))
+                for part in slices(batch.column(2)):
+                    runs, lengths = tokens(part)
+                    owner = np.repeat(ids[part.first:part.first + len(part)], lengths)
+                    for n in range(1, max(sizes) + 1):
+                        if n in sizes:
+                            at = np.flatnonzero(within(lengths, n) & may_hold(marks, runs))
+                            yield runs[at], owner[at]
+                        runs = joined(runs[:-1], runs[1:])
+
+        for columns in gathered(runs_of_texts()):
+            yield deal(ASKED, parts, *columns)
+        if texts:
+            yield deal(TEXTS, parts, *(np.concatenate(c) for c in zip(*texts)))
+
+    def answer(found: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        if TEXTS in found:
+            yield deal(TEXTS, parts, *found[TEXTS])
+        if ASKED in found:
+            asked, owner = found[ASKED]
+            words = table_of(found.get(WORDS, np.zeros((3, 0), np.uint64)))
+            keys, values = np.concatenate([np.zeros((2, 0), np.uint64), *(c for kind, c in found.items() if kind > STEPS)], axis=1)
+            keys, _, values = summed(keys, values.view(np.float64))
+            (known, word), (at, place) = words.find(asked), Table(keys).find(asked)
+            owner, _, base, n, step = summed(
+                owner[np.concatenate([known, at])], np.concatenate([words.values[1][word], np.zeros(len(at))]),
+                np.repeat([1.0, 0.0], [len(known), len(at)]), np.concatenate([np.zeros(len(known)), values[place]]))
+            yield deal(SUMS, parts, mix(owner), base, n, step)
+
+    def collect(found: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        texts = Table(*found[TEXTS])
+        sums = found.get(SUMS, np.zeros((4, 0), np.uint64))
+        at, place = texts.find(sums[0])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(texts.values[0].view(np.int64)),
+             *(pa.array(np.bincount(place, v[at], len(texts.keys)).astype(np.float64)) for v in sums[1:].view(np.float64))],
+            names=["hash", "base", "known", "steps"])
+
+    asked = docs.select(F.monotonically_increasing_id().alias("id"), F.xxhash64(text).alias("hash"), text).mapInArrow(ask, SCHEMA)
+    sums = per_part(per_part(asked.union(rare), parts, answer), parts, collect, "hash long, base double, known double, steps double")
+    return sums.groupBy("hash").agg(*(F.first(n).alias(n) for n in ("base", "known", "steps")))
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame, key: str = "doc_id", text: str = "text",
@@ -190,54 +314,39 @@ def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame, key: str =
     log10 probabilities of the whole text.
 
     Null and empty texts are one token, the end.  Repeated rows score alike."""
-    words, common, seen, log_total = tree.words, tree.runs, tree.seen, tree.log_total
+    words, common, log_total = tree.words, tree.runs, tree.log_total
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(1)):
+            for part in slices(batch.column(2)):
                 runs, lengths = tokens(part)
                 ends = np.concatenate([[0], np.cumsum(lengths)])
                 base = np.full(len(runs), math.log10(ADDED) - log_total)
                 at, place = words.find(runs)
                 base[at] = np.log10(words.values[0][place] + ADDED) - log_total
-                rare = np.ones(len(runs), bool)
-                rare[at] = False
-                score, owner = base.copy(), np.repeat(np.arange(len(part)), lengths)
-                asked, rows = [runs[rare]], [owner[rare]]
+                known = np.zeros(len(runs), bool)
+                known[at] = True
+                score = base.copy()
                 for n in range(1, DEPTH + 2):
                     whole = np.flatnonzero(within(lengths, n))
                     at, place = common.find(runs[whole])
                     score[whole[at]] += common.values[0][place]
-                    if n > 1:
-                        whole = np.delete(whole, at)
-                        whole = whole[passes(seen, runs[whole])]
-                        asked.append(runs[whole])
-                        rows.append(owner[whole])
                     runs = joined(runs[:-1], runs[1:])
-                rows = np.concatenate(rows)
-                asked = np.concatenate(asked)[np.argsort(rows, kind="stable")]
-                firsts = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=len(part)))])
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(part.first, len(part)), pa.array(lengths.astype(np.int64)),
-                    pa.array(per_text_sum(~rare, ends)), pa.array(per_text_sum(base, ends)), pa.array(per_text_sum(score, ends)),
-                    pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), pa.array(asked.view(np.int64))),
-                ], names=["row", "n_tokens", "n_known", "base_score", "score", "rare"])
-
-    numbered = docs.select(F.struct(F.col(key).alias("key"), *(keep or [])).alias("row"), text)
-    kind = numbered.schema["row"].dataType.simpleString()
-    scored = materialize(numbered.mapInArrow(
-        run, f"row {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>")
-        .withColumn("id", F.monotonically_increasing_id()))
-    values = (counts.select(F.col("word").alias("h"), F.log10((F.col("c") + ADDED) / ADDED).alias("word"), F.lit(0.0).alias("step"))
-              .union(tree.rare.select("h", F.lit(None).cast("double"), "step")))
-    extra = (scored.select("id", F.explode("rare").alias("h")).join(values, "h").groupBy("id")
-             .agg(F.coalesce(F.sum("word"), F.lit(0.0)).alias("base"), F.sum("step").alias("steps"),
-                  F.count("word").alias("known")))
-    base, steps, known = (F.coalesce(n, F.lit(0)) for n in ("base", "steps", "known"))
-    return scored.join(extra, "id", "left").select(
-        F.col("row.key").alias(key), "row.*", "n_tokens", (F.col("n_known") + known).alias("n_known"),
-        F.lit(tree.tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + base).alias("base_score"), (F.col("score") + base + steps).alias("score")).drop("key")
+                    *(batch.column(k).slice(part.first, len(part)) for k in range(2)), pa.array(lengths.astype(np.int64)),
+                    *(pa.array(per_text_sum(v, ends)) for v in (known, base, score)),
+                ], names=["row", "hash", "n_tokens", "n_known", "base_score", "score"])
+
+    with shuffles_released(docs.sparkSession):
+        rare = reduce(DataFrame.union, [stored(rare_scores(docs, tree, counts, sizes, text), "scores") for sizes in PASSES])
+    rare = rare.groupBy("hash").agg(*(F.sum(n).alias(n) for n in ("base", "known", "steps")))
+    rows = docs.select(F.struct(F.col(key).alias("key"), *(keep or [])).alias("row"), F.xxhash64(text).alias("hash"), text)
+    kind = rows.schema["row"].dataType.simpleString()
+    scored = rows.mapInArrow(run, f"row {kind}, hash long, n_tokens long, n_known long, base_score double, score double")
+    return stored(scored, "scores").join(rare, "hash").select(
+        F.col("row.key").alias(key), "row.*", "n_tokens", (F.col("n_known") + F.col("known").cast("long")).alias("n_known"),
+        F.lit(tree.tokens).cast("long").alias("train_tokens"), (F.col("base_score") + F.col("base")).alias("base_score"),
+        (F.col("score") + F.col("base") + F.col("steps")).alias("score")).drop("key")
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -246,5 +355,5 @@ def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     known = docs.filter(~held_out)
-    counts = materialize(word_counts(known))
+    counts = stored(word_counts(known), "words")
     return score_texts(docs, fit(known, counts), counts, keep=[held_out.alias("held_out")])

@@ -59,6 +59,16 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
+def unmix(h: np.ndarray) -> np.ndarray:
+    """The hashes that :func:`mix` made ``h`` of."""
+    h = h ^ (h >> np.uint64(31)) ^ (h >> np.uint64(62))
+    h *= np.uint64(pow(0x94D049BB133111EB, -1, 1 << 64))
+    h ^= (h >> np.uint64(27)) ^ (h >> np.uint64(54))
+    h *= np.uint64(pow(0xBF58476D1CE4E5B9, -1, 1 << 64))
+    h ^= (h >> np.uint64(30)) ^ (h >> np.uint64(60))
+    return h
+
+
 @dataclass
 class Slice:
     """Some consecutive texts of a batch: ``first`` is the first one's row, ``data``

@@ -6,10 +6,13 @@ import os
 import tempfile
 import uuid
 import zlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "zonal",
@@ -103,6 +106,47 @@ def materialize(df):
     return out
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Queries run herein remove their shuffle files when they end, not when the session
+    happens to collect garbage."""
+    before = spark.conf.get(CLEANUP_KEY, None)
+    spark.conf.set(CLEANUP_KEY, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(CLEANUP_KEY)
+        else:
+            spark.conf.set(CLEANUP_KEY, before)
+
+
+def _written(df, name: str):
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    with shuffles_released(spark):
+        df.write.parquet(path)
+    return path, spark.read.schema(df.schema).parquet(path)
+
+
+def stored(df, name: str):
+    """``df`` written to a new folder under the work folder, to be read from there.  It takes
+    less disk than :func:`materialize`: the table is compressed and its shuffles are removed."""
+    return _written(df, name)[1]
+
+
+@contextmanager
+def stored_for_now(df, name: str):
+    """Like :func:`stored`, for a table that is needed herein only: its folder is removed."""
+    path, out = _written(df, name)
+    try:
+        yield out
+    finally:
+        context = df.sparkSession.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 class RoundState:
     """Keeps the state of an iterative job across rounds.
 
