@@ -1,10 +1,12 @@
 """Tables written to files for others come back as they were."""
 
+import uuid
 import xml.etree.ElementTree as ET
 from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from zonal.plans.documents import archive_orders, order_archive_by_year, orders
 from zonal.plans.shipments import hand_over, load_shipments, shipment_files_handover
@@ -27,6 +29,13 @@ def test_rows_come_back_from_delimited_files(spark, tmp_path):
     assert files and all(f.read_text().startswith("state,note,n,x,day\n") for f in files)
 
 
+def test_rows_are_computed_once(spark, tmp_path):
+    fresh = F.udf(lambda: uuid.uuid4().hex).asNondeterministic()
+    rows = spark.range(40).select((F.col("id") % 3).cast("string").alias("state"), fresh().alias("note"))
+    loaded = hand_over(rows, str(tmp_path / "out"), "state")
+    assert loaded.select("note").distinct().count() == 40
+
+
 def test_no_rows(spark, tmp_path):
     assert hand_over(spark.createDataFrame([], SCHEMA), str(tmp_path / "out"), "state").collect() == []
 

@@ -106,12 +106,12 @@ def hand_over(rows: DataFrame, target: str, by: str) -> DataFrame:
     lines that do not fit, with the reason, and ``target/audit`` how many rows were written, loaded
     and rejected.  ValueError where the loaded rows are not the written ones."""
     spark = rows.sparkSession
-    write_delimited(rows, f"{target}/files", by)
-    found = read_delimited_rows(spark, f"{target}/files", rows.schema)
-    found.withColumn("fit", F.col("reason").isNull()).write.partitionBy("fit").parquet(f"{target}/loaded")
-    stored = spark.read.schema(found.withColumn("fit", F.lit(True)).schema).parquet(f"{target}/loaded")
+    sent = write_delimited(rows, f"{target}/files", by)
+    found = read_delimited_rows(spark, f"{target}/files", rows.schema).withColumn("fit", F.col("reason").isNull())
+    back = fingerprint(found, rows.columns, F.col("fit"),
+                       write=lambda x: x.write.partitionBy("fit").parquet(f"{target}/loaded"))
+    stored = spark.read.schema(found.schema).parquet(f"{target}/loaded")
     loaded = stored.filter("fit").select(*rows.columns)
-    sent, back = fingerprint(rows), fingerprint(loaded)
     rejected = stored.filter("NOT fit").count()
     spark.createDataFrame([(sent["rows"], back["rows"], rejected)], "rows_written bigint, rows_loaded bigint, "
                           "rows_rejected bigint").coalesce(1).write.parquet(f"{target}/audit")

@@ -8,7 +8,9 @@ files can be read in parts, and empty text, ``NULL`` and blanks stay what they a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,13 +36,15 @@ def _decoded(text: Column) -> Column:
     return F.when(text != MISSING, plain)
 
 
-def write_delimited(rows: DataFrame, path: str, by: str) -> None:
+def write_delimited(rows: DataFrame, path: str, by: str) -> Row:
     """Write ``rows`` (of plain values, no nested ones) to the new folder ``path`` as comma-delimited
     files with a header row, each value of ``by`` in a folder of its own.  A value that many
-    rows share is spread over several files."""
-    coded = rows.select(*[_coded(F.col(c)).alias(c) for c in rows.columns], F.col(by).alias(f"of_{by}"))
-    (coded.hint("rebalance", F.col(f"of_{by}")).write.partitionBy(f"of_{by}")
-     .options(header="true", **_FORMAT).csv(path))
+    rows share is spread over several files.  Returns the :func:`fingerprint` of what was written."""
+    def write(spread: DataFrame) -> None:
+        coded = spread.select(*[_coded(F.col(c)).alias(c) for c in rows.columns], F.col(by).alias(f"of_{by}"))
+        coded.write.partitionBy(f"of_{by}").options(header="true", **_FORMAT).csv(path)
+
+    return fingerprint(rows.hint("rebalance", F.col(by)), write=write)
 
 
 def read_delimited_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -68,13 +72,24 @@ def read_delimited_rows(spark: SparkSession, path: str, schema: T.StructType) ->
     return plain.select(*values, reason.alias("reason"), F.when(reason.isNotNull(), F.coalesce(LINE, whole)).alias("line"))
 
 
-def fingerprint(rows: DataFrame) -> Row:
+def fingerprint(rows: DataFrame, columns: list[str] | None = None, where: Column | None = None,
+                write: Callable[[DataFrame], None] | None = None) -> Row:
     """The number of rows and two sums of row hashes.  Tables with the same rows, each as often, have
     the same fingerprint in whatever order they stand; others differ but for a chance of about
-    2**-128.  No row is moved for it."""
-    text = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
-    hashes = [F.xxhash64(F.lit(seed), text).cast("decimal(20,0)") for seed in (1, 2)]
-    return rows.agg(F.count(F.lit(1)).alias("rows"), *[F.sum(h).alias(f"sum{i}") for i, h in enumerate(hashes)]).first()
+    2**-128.  No row is moved for it.  Only ``columns`` and the rows for which ``where`` is true count.
+
+    ``write`` stores the rows it is given; they are then counted on their way there and not computed
+    again.  It must not shuffle them: tasks before a shuffle can run twice, and would count twice."""
+    text = F.to_json(F.struct(*(columns or rows.columns)), {"ignoreNullFields": "false"})
+    counted = F.lit(True) if where is None else where
+    # Multiplied, not chosen by a condition: behind one, Spark would make the text once for each hash.
+    hashes = [(F.xxhash64(F.lit(seed), text) * counted.cast("bigint")).cast("decimal(20,0)") for seed in (1, 2)]
+    marks = [F.count_if(counted).alias("rows"), *[F.sum(h).alias(f"sum{i}") for i, h in enumerate(hashes)]]
+    if write is None:
+        return rows.agg(*marks).first()
+    seen = Observation()
+    write(rows.observe(seen, *marks))
+    return Row(**seen.get)
 
 
 def write_xml_records(records: DataFrame, path: str, root: str, record: str, by: str) -> None:
