@@ -1,6 +1,7 @@
 """Typing rules of the bulk loads and their audits, on small built tables."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -48,6 +49,24 @@ def test_shipment_audit_and_warnings(spark):
     assert w == {("dosage_unit", "nulled"), ("buyer_zip", "cut"), ("drug_code", "cut")}
 
 
+def test_audit_of_no_rows_and_of_null_and_empty_values(spark):
+    assert tuple(audit_frame(spark.createDataFrame([], RAW42), shipments.SHIPMENT_SPEC).first()) == (0,) * 8
+    rows = [shipment_row(), shipment_row(**dict.fromkeys(shipments.SHIPMENT_COLUMNS, ""))] * 2
+    assert tuple(audit_frame(spark.createDataFrame(rows, RAW42), shipments.SHIPMENT_SPEC).first()) == (4, 0, 4, 0, 0, 4, 0, 0)
+
+
+def test_audit_of_wide_rows_is_compiled(spark, tables, capsys):
+    """The JVM compiles no method of over 8,000 bytes."""
+    base = tables(shipments=([shipment_row(mme="1")], RAW42))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        shipments.shipments_load_audit(spark, base).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
+
+
 def test_bulk_load_writes_table_warnings_audit(spark, tmp_path):
     raw = spark.createDataFrame([shipment_row(dosage_unit="7", buyer_zip="1234567")] * 2, RAW42)
     raw_dir = tmp_path / "raw"

Load audit counts each column apart, so that the JVM compiles it

Symptom: shipments_load_audit spent far more CPU time on each row than typing and counting need, so its cost rose steeply once rows outweighed start-up.
Evidence: one sum over 42 columns became a method of 8,727 bytes; the JVM compiles none over 8,000 and interpreted it for every row. 511 CPU seconds a GB on 1.16 million rows (0.05 GB).
Fix: nulled and cut values are counted by one aggregate for each column, which Spark puts into methods of their own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 417 -> 202 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2066 -> 758 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 2.79 GB, longest task 64 -> 29 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 430 -> 205 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 38 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -135,20 +135,20 @@ def audit_counts(spark: SparkSession, read: int, skipped: int, rejected: int, de
     return spark.createDataFrame([tuple(int(v) for v in cols.values())], schema)
 
 
-def issue_counts(raw: DataFrame, spec: LoadSpec) -> DataFrame:
-    """Typed columns plus per-row counts ``_nulled`` and ``_cut`` of value issues,
-    as plain arithmetic (cheaper than building the warning array)."""
-    typed, nulled, cut = [], [], []
-    for c in spec.columns:
-        r = F.col(c.name)
-        t = typed_value(r, c)
-        typed.append(t.alias(c.name))
-        flag = value_issue(r, t, c).isNotNull().cast("int")
-        (cut if c.kind == "text" else nulled).append(flag)
+def issue_counts(spec: LoadSpec) -> tuple[Column, Column]:
+    """Aggregates counting the nulled and the cut values of rows that hold each typed column and,
+    as ``_text_<name>``, the text it was made of.
 
-    def total(xs):
-        return sum(xs[1:], xs[0]) if xs else F.lit(0)
-    return raw.select(*typed, total(nulled).alias("_nulled"), total(cut).alias("_cut"))
+    Each column has a count of its own, which Spark compiles apart.  One sum over a wide row's
+    values makes a method of over 8,000 bytes, which the JVM never compiles but interprets for every row."""
+    nulled, cut = F.lit(0), F.lit(0)
+    for c in spec.columns:
+        found = F.count(value_issue(F.col(f"_text_{c.name}"), F.col(c.name), c))
+        if c.kind == "text":
+            cut = cut + found
+        else:
+            nulled = nulled + found
+    return nulled.cast("bigint"), cut.cast("bigint")
 
 
 def audit_frame(raw: DataFrame, spec: LoadSpec, skipped: Column | None = None) -> DataFrame:
@@ -156,12 +156,15 @@ def audit_frame(raw: DataFrame, spec: LoadSpec, skipped: Column | None = None) -
     ``skipped`` marks rows that are headers loaded as data."""
     skipped = skipped if skipped is not None else F.lit(False)
     rejected = required_missing(spec) & ~skipped
-    agg = issue_counts(raw, spec).agg(
+    rows = raw.select(*[typed_value(F.col(c.name), c).alias(c.name) for c in spec.columns],
+                      *[F.col(c.name).alias(f"_text_{c.name}") for c in spec.columns])
+    nulled, cut = issue_counts(spec)
+    agg = rows.agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(skipped).alias("rows_skipped"),
         F.count_if(rejected).alias("rows_rejected"),
-        F.sum("_nulled").alias("values_nulled"),
-        F.sum("_cut").alias("values_cut"),
+        nulled.alias("values_nulled"),
+        cut.alias("values_cut"),
     )
     return agg.select(
         "rows_read",
@@ -170,8 +173,8 @@ def audit_frame(raw: DataFrame, spec: LoadSpec, skipped: Column | None = None) -
         "rows_rejected",
         F.lit(0).cast("bigint").alias("rows_deleted"),
         F.col("rows_read").alias("rows_committed"),
-        F.coalesce(F.col("values_nulled"), F.lit(0)).cast("bigint").alias("values_nulled"),
-        F.coalesce(F.col("values_cut"), F.lit(0)).cast("bigint").alias("values_cut"),
+        "values_nulled",
+        "values_cut",
     )
 
 
