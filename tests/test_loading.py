@@ -197,6 +197,24 @@ def test_clustered_copy_prunes(spark, sf001, tmp_path):
         assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
 
 
+def test_clustered_copy_shuffles_typed_columns_only(spark):
+    typed = shipments.typed_shipments(spark.createDataFrame([shipment_row()], RAW42))
+    plan = shipments.laid_out(typed)._jdf.queryExecution().optimizedPlan().toString()
+    above, _, below = plan.partition("RepartitionByExpression")
+    assert "transaction_month" in above and below and "transaction_month" not in below
+
+
+def test_clustered_copy_keeps_repeated_rows_and_rows_without_date_or_zip(spark, tmp_path):
+    days = ["01312012", "02012012", "02302012", "", None]
+    rows = [shipment_row(transaction_date=d, buyer_zip=z, mme="1") for d in days for z in ("10001", "", None)] * 2
+    typed = shipments.typed_shipments(spark.createDataFrame(rows, RAW42))
+    shipments.write_clustered(typed, str(tmp_path / "copy"))
+    back = shipments.read_clustered(spark, str(tmp_path / "copy"))
+    assert sorted(map(repr, back.select(*typed.columns).collect())) == sorted(map(repr, typed.collect()))
+    folders = {f.name.partition("=")[2] for f in tmp_path.glob("copy/transaction_month=*")}
+    assert folders == {"201201", "201202", "__HIVE_DEFAULT_PARTITION__"}
+
+
 def test_history_merge(spark, sf001, tmp_path):
     rows = spark.read.parquet(f"{sf001}/facilities.parquet")
     times = sorted({r.extracted_at for r in rows.select("extracted_at").distinct().collect()})

@@ -256,23 +256,30 @@ def approx_dosage_quantiles_by_drug(spark: SparkSession, base_dir: str, accuracy
 CLUSTERED_COLUMNS = ["buyer_zip", "transaction_date", "buyer_dea_no", "drug_name", "dosage_unit", "mme"]
 
 
-def write_clustered(typed: DataFrame, path: str, files_per_month: int = 4) -> None:
-    """Write the typed shipments laid out for date and ZIP filters.
+def laid_out(typed: DataFrame) -> DataFrame:
+    """The typed shipments by transaction month, buyer ZIP and date, with the column
+    ``transaction_month``.  It is made after the shuffle, which carries the typed columns only.
 
-    Rows are stored in one folder per transaction month (partition pruning for date
-    ranges) and sorted by buyer ZIP then date inside each file, so Parquet row-group
-    statistics let a ZIP filter skip the pieces that cannot match.  The range
-    partitioning ends in a row hash, so a ZIP holding a large share of all rows is
+    The range partitioning ends in a row hash, so a ZIP holding a large share of all rows is
     still spread over several tasks instead of one.
     """
-    laid = (
-        typed.withColumn("transaction_month", month_key("transaction_date"))
-        .repartitionByRange(
-            "transaction_month", "buyer_zip", "transaction_date", F.xxhash64(*typed.columns)
+    return (
+        typed.repartitionByRange(
+            F.trunc("transaction_date", "month"), "buyer_zip", "transaction_date", F.xxhash64(*typed.columns)
         )
+        .withColumn("transaction_month", month_key("transaction_date"))
         .sortWithinPartitions("transaction_month", "buyer_zip", "transaction_date")
     )
-    (laid.write.mode("overwrite").option("compression", "zstd")
+
+
+def write_clustered(typed: DataFrame, path: str, files_per_month: int = 4) -> None:
+    """Write the typed shipments laid out for date and ZIP filters.
+
+    Rows are stored in one folder per transaction month (partition pruning for date
+    ranges) and sorted by buyer ZIP then date inside each file, so Parquet row-group
+    statistics let a ZIP filter skip the pieces that cannot match.
+    """
+    (laid_out(typed).write.mode("overwrite").option("compression", "zstd")
      .partitionBy("transaction_month").parquet(path))
 
 
